@@ -118,3 +118,35 @@ def file_hour_of(log_file: Column | str) -> Column:
             F.lit("UTC"),
         ),
     )
+
+
+def _sql_time_pattern() -> str:
+    return TIME_PATTERN.replace("'", "''")
+
+
+# DuckDB: line fields of the kept requests (needs REQUESTS_SQL before it).
+REQUEST_LINE_FIELDS_SQL = f"""
+req AS (
+  SELECT *,
+    CASE WHEN starts_with(url, '/thread-') THEN (CASE WHEN rtrim(url, '-') = '' THEN NULL
+              ELSE string_split(rtrim(url, '-'), '-')[2] END)
+         WHEN starts_with(url, '/forum.php?mod=viewthread') AND contains(url, 'tid=')
+         THEN split_part(substr(url, instr(url, 'tid=') + 4), '&', 1) END AS thread_id,
+    try_strptime(regexp_extract(line, '{_sql_time_pattern()}', 1), '%d/%b/%Y:%H:%M:%S %z') AS request_time,
+    CASE WHEN regexp_full_match(string_split(rtrim(line, ' '), ' ')[9], '[0-9]{{3}}')
+         THEN string_split(rtrim(line, ' '), ' ')[9] END AS status_code,
+    CASE WHEN regexp_full_match(string_split(rtrim(line, ' '), ' ')[10], '[0-9]{{1,18}}')
+         THEN CAST(string_split(rtrim(line, ' '), ' ')[10] AS BIGINT) END AS bytes,
+    CASE WHEN len(string_split(line, '"')) >= 5 THEN string_split(line, '"')[4] END AS referrer,
+    CASE WHEN len(string_split(line, '"')) >= 7 THEN string_split(line, '"')[6] END AS agent
+  FROM requests
+),
+reqt AS (
+  SELECT *, CAST(timezone('UTC', request_time) + INTERVAL 8 HOUR AS DATE) AS day,
+         date_trunc('hour', timezone('UTC', request_time)) AS hour_start,
+         CASE WHEN contains(referrer, '://') THEN translate(regexp_extract(referrer, '://([^/:?#]*)', 1),
+              'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS host
+  FROM req
+),
+timed AS (SELECT * FROM reqt WHERE request_time IS NOT NULL)
+"""

@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.operators import approx as A
+from logloom.operators import catalog as C
+from logloom.operators import delivery as D
 from logloom.operators import parse as P
 from logloom.operators import reports as R
+from logloom.operators import search as S
+from logloom.operators import sessions as SS
+from logloom.operators import traffic as T
 from logloom.plans import jobs as J
-from logloom.sources.tables import read_access_log
+from logloom.sources.tables import read_access_log, read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +144,168 @@ def report_suite_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forum_hits_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sort_report(R.forum_hits(_log(spark, data_dir)), "forum_id")
+
+
+# --- request-table metrics (one row per kept (log_file, line_no)) ----------
+
+
+def _requests(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    return P.ingested_requests(read_access_log(spark, data_dir), *extra)
+
+
+def _timed(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    return P.timed_requests(read_access_log(spark, data_dir), *extra)
+
+
+def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.status_code_counts(_requests(spark, data_dir, "status_code"))
+
+
+def bytes_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.bytes_by_section(_requests(spark, data_dir, "bytes"))
+
+
+def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.referrer_hosts(_requests(spark, data_dir, "referrer"))
+
+
+def user_agent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.user_agent_hits(_requests(spark, data_dir, "agent"))
+
+
+def broken_links_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.broken_links_report(_requests(spark, data_dir, "status_code", "referrer"))
+
+
+def ip_prefix_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.ip_prefix_hits(_requests(spark, data_dir))
+
+
+def heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.heavy_hitter_ips(_requests(spark, data_dir))
+
+
+def admin_probe_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.admin_probe_ips(_requests(spark, data_dir))
+
+
+def thread_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.thread_popularity(_requests(spark, data_dir))
+
+
+def labeled_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "ip_labels")
+    return T.labeled_traffic_share(_requests(spark, data_dir), labels)
+
+
+def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.daily_traffic(_timed(spark, data_dir))
+
+
+def hourly_section_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.hourly_section_hits(_timed(spark, data_dir))
+
+
+def board_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.board_daily_hits(_timed(spark, data_dir))
+
+
+def visitor_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.visitor_activity_span(_timed(spark, data_dir))
+
+
+def new_visitors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.new_visitors_per_day(_timed(spark, data_dir))
+
+
+def section_day_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.section_day_cube(_timed(spark, data_dir))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SS.visitor_sessions(_timed(spark, data_dir))
+
+
+def session_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SS.session_bounce_rate(SS.visitor_sessions(_timed(spark, data_dir)))
+
+
+def section_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SS.section_transitions(_timed(spark, data_dir))
+
+
+def stale_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.stale_request_lines(_timed(spark, data_dir))
+
+
+def log_file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.log_file_completeness(read_access_log(spark, data_dir))
+
+
+def late_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.late_file_arrivals(read_access_log(spark, data_dir))
+
+
+# --- catalog enrichments -----------------------------------------------------
+
+
+def forum_boards_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    boards = read_table(spark, data_dir, "boards")
+    return C.forum_boards_named(R.forum_hits(_log(spark, data_dir)), boards)
+
+
+def board_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    boards = read_table(spark, data_dir, "boards")
+    return C.board_category_rollup(R.forum_hits(_log(spark, data_dir)), boards)
+
+
+def profile_hits_with_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = read_table(spark, data_dir, "members")
+    return C.profile_hits_with_members(R.space_hits(_log(spark, data_dir)), members)
+
+
+def personal_blog_owner_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    members = read_table(spark, data_dir, "members")
+    return C.personal_blog_owner_hits(_log(spark, data_dir), members)
+
+
+# --- search terms ---------------------------------------------------------------
+
+
+def search_term_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.search_term_visitors(_log(spark, data_dir))
+
+
+def top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.top_search_terms(R.search_term_counts(_log(spark, data_dir)))
+
+
+def search_terms_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.search_terms_normalized(R.search_term_counts(_log(spark, data_dir)))
+
+
+def approx_top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.approx_top_search_terms(_log(spark, data_dir))
+
+
+# --- approximate answers ------------------------------------------------------------
+
+
+def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_ips(_log(spark, data_dir))
+
+
+def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_daily_unique_visitors(_timed(spark, data_dir))
+
+
+def approx_hits_per_ip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_hits_per_ip_quantiles(_requests(spark, data_dir))
+
+
+def approx_bytes_quantiles_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_bytes_quantiles_by_section(_requests(spark, data_dir, "bytes"))
+
+
+def sampled_section_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.sampled_section_share(_requests(spark, data_dir))
