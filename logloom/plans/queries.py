@@ -18,6 +18,7 @@ from logloom.operators import reports as R
 from logloom.operators import search as S
 from logloom.operators import sessions as SS
 from logloom.operators import traffic as T
+from logloom.plans import ingest as I
 from logloom.plans import jobs as J
 from logloom.sources.tables import read_access_log, read_table
 
@@ -309,3 +310,34 @@ def approx_bytes_quantiles_by_section(spark: SparkSession, data_dir: str) -> Dat
 
 def sampled_section_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.sampled_section_share(_requests(spark, data_dir))
+
+
+# --- ingestion ------------------------------------------------------------------------
+
+INCREMENTAL_BATCHES = 4
+
+
+def partitioned_request_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports to a fresh folder under the checkpoint folder; returns the
+    per-day row counts read back from the written files."""
+    requests = _requests(spark, data_dir, "request_time")
+    return I.export_requests_by_day(requests, I.fresh_folder(spark, "requests-by-day"))
+
+
+def incremental_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingests the log in arrival-ordered batches into a fresh folder and
+    returns the stored request table."""
+    log = read_access_log(spark, data_dir)
+    cuts = I.arrival_cut_points(log, INCREMENTAL_BATCHES)
+    return I.ingest_incrementally(spark, log, I.fresh_folder(spark, "incremental-ingest"), cuts)
+
+
+def upsert_daily_section_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintains the (day, section) summary over arrival-ordered batches in a
+    fresh folder and returns the final summary."""
+    log = read_access_log(spark, data_dir)
+    job = I.DailySectionSummary(spark, I.fresh_folder(spark, "daily-section-summary"))
+    for cut in I.arrival_cut_points(log, INCREMENTAL_BATCHES):
+        job.run(log, upto=cut)
+    job.run(log)
+    return job.summary()
