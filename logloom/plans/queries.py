@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from logloom.operators import approx as A
 from logloom.operators import catalog as C
 from logloom.operators import delivery as D
+from logloom.operators import graph as G
+from logloom.operators import models as M
 from logloom.operators import parse as P
 from logloom.operators import reports as R
 from logloom.operators import search as S
@@ -341,3 +343,27 @@ def upsert_daily_section_summary(spark: SparkSession, data_dir: str) -> DataFram
         job.run(log, upto=cut)
     job.run(log)
     return job.summary()
+
+
+# --- models and graphs ---------------------------------------------------------------
+
+
+def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = _requests(spark, data_dir, "request_time", "status_code", "referrer", "agent")
+    return M.crawler_classifier(requests, read_table(spark, data_dir, "ip_labels"))
+
+
+def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.hourly_traffic_forecast(_timed(spark, data_dir))
+
+
+def anomalous_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.anomalous_traffic_hours(_timed(spark, data_dir))
+
+
+def visitor_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.visitor_segments_kmeans(_requests(spark, data_dir))
+
+
+def internal_link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.pagerank(G.internal_link_edges(_requests(spark, data_dir, "referrer")))
