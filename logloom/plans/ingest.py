@@ -140,28 +140,26 @@ class IncrementalIngest:
             return None
         return self.spark.read.parquet(path).where(F.col("batch") <= done)
 
-    def _stored_keys(self, done: int) -> DataFrame | None:
+    def _stored_keys(self, before: int) -> DataFrame | None:
+        """Positions stored by batches numbered below ``before``."""
         frames = [
             f.select("log_file", "line_no")
-            for f in (self._committed(self.requests_path, done), self._committed(self.quarantine_path, done))
+            for f in (
+                self._committed(self.requests_path, before - 1),
+                self._committed(self.quarantine_path, before - 1),
+            )
             if f is not None
         ]
         if not frames:
             return None
         return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
-    def write_batch(self, access_log: DataFrame, upto=None) -> tuple[int, object]:
-        """Write the next batch's data (not its progress).  Returns (batch
-        number, arrival time it covers up to)."""
-        done, since = self.progress()
-        batch = done + 1
-        rows = access_log
-        if since is not None:
-            rows = rows.where(F.col("arrived_at") > F.lit(since))
-        if upto is not None:
-            rows = rows.where(F.col("arrived_at") <= F.lit(upto))
+    def write_rows(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store ``rows`` (raw log rows) as batch ``batch``: keep the earliest
+        copy per position, drop positions stored by earlier batches, and
+        replace this batch's partitions.  Returns the kept rows written."""
         kept = _kept_with_rejects(rows, *self.extra)
-        stored = self._stored_keys(done)
+        stored = self._stored_keys(batch)
         if stored is not None:
             kept = kept.join(stored, ["log_file", "line_no"], "left_anti")
         kept = kept.withColumn("batch", F.lit(batch)).checkpoint(eager=True)
@@ -170,9 +168,21 @@ class IncrementalIngest:
             kept.where(ok).select(*REQUEST_TABLE_COLUMNS, *self.extra, "batch"), self.requests_path, "batch"
         )
         _overwrite_partitions(kept.where(~ok).select(*QUARANTINE_COLUMNS, "batch"), self.quarantine_path, "batch")
+        return kept
+
+    def write_batch(self, access_log: DataFrame, upto=None) -> tuple[int, object]:
+        """Write the next batch's data (not its progress).  Returns (batch
+        number, arrival time it covers up to)."""
+        done, since = self.progress()
+        rows = access_log
+        if since is not None:
+            rows = rows.where(F.col("arrived_at") > F.lit(since))
+        if upto is not None:
+            rows = rows.where(F.col("arrived_at") <= F.lit(upto))
+        self.write_rows(rows, done + 1)
         if upto is None:
             upto = rows.agg(F.max("arrived_at")).first()[0] or since
-        return batch, upto
+        return done + 1, upto
 
     def commit(self, batch: int, upto) -> None:
         """Record durably that ``batch`` covers arrivals up to ``upto``."""
