@@ -30,3 +30,11 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="logloom-run-")
+
+
+@pytest.fixture(scope="session")
+def sf001_log(spark):
+    from logloom.sources.tables import read_access_log
+    from tests.oracle import sf_dir
+
+    return read_access_log(spark, sf_dir("0.001"))
