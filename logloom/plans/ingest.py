@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.fields import REQUEST_LINE_FIELDS_SQL, site_day_of
 from logloom.functions.tokens import REQUESTS_SQL
-from logloom.operators.parse import REQUEST_TABLE_COLUMNS, STATUS_OK, kept_lines
+from logloom.operators.parse import LINE_FIELDS, REQUEST_TABLE_COLUMNS, STATUS_OK, kept_lines
 
 QUARANTINE_COLUMNS = ("log_file", "line_no", "arrived_at", "line", "status")
 
@@ -52,14 +52,22 @@ def _kept_with_rejects(access_log: DataFrame, *extra: str) -> DataFrame:
 
 
 def run_batch_ingest(
-    spark: SparkSession, access_log: DataFrame, table_path: str, quarantine_path: str
+    spark: SparkSession,
+    access_log: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    extra: tuple[str, ...] = tuple(LINE_FIELDS),
 ) -> DataFrame:
     """Write the request table and the quarantine; return (status, n_lines)
-    over the kept rows.  Reruns overwrite both tables."""
-    kept = _kept_with_rejects(access_log).checkpoint(eager=True)
-    kept.where(F.col("status") == STATUS_OK).select(*REQUEST_TABLE_COLUMNS).write.mode("overwrite").parquet(
-        table_path
-    )
+    over the kept rows.  Reruns overwrite both tables.
+
+    The request table also carries the ``extra`` line fields (request time,
+    status code, bytes, referrer, agent by default), so the traffic metrics
+    can run from it without parsing or de-duplicating the raw log again."""
+    kept = _kept_with_rejects(access_log, *extra).checkpoint(eager=True)
+    kept.where(F.col("status") == STATUS_OK).select(*REQUEST_TABLE_COLUMNS, *extra).write.mode(
+        "overwrite"
+    ).parquet(table_path)
     kept.where(F.col("status") != STATUS_OK).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
         quarantine_path
     )
