@@ -5,9 +5,9 @@
 section; ``ingested_requests`` additionally drops redelivered copies, keeping
 one row per (log_file, line_no), the earliest arrival.
 
-The line is split once per row: the two tokens every job reads (ip, url) are
-produced by a generator, which also stops the optimizer from copying the
-split into the status filter above it.
+The line is split once per row: the two tokens every job reads (ip, url)
+come from one bounded split and are produced by a generator, which also
+stops the optimizer from copying the split into the status filter above it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from logloom.functions.tokens import (
     PARSED_LINES_SQL,
     forum_id_of,
     parse_status,
-    piece,
     search_term_of,
     section_of,
     space_uid_of,
@@ -54,8 +53,22 @@ LINE_FIELDS: dict[str, callable] = {
 
 
 def _tokens(df: DataFrame, line: str) -> DataFrame:
-    pair = F.struct(piece(line, " ", 0).alias("ip"), piece(line, " ", 6).alias("url"))
-    return df.select("*", F.inline(F.array(pair)))
+    """Add ip (token 0) and url (token 6), splitting each line once.
+
+    One split, bounded at eight pieces, feeds both tokens: the pieces before
+    the bound are exactly those of a full split once trailing spaces are
+    trimmed.  Token 0 of an empty line is '' and of an all-space line NULL.
+    """
+    raw = F.col(line)
+    split_once = df.select("*", F.split(F.rtrim(raw, F.lit(" ")), " ", 8).alias("_tokens"))
+    first = F.get(F.col("_tokens"), 0)
+    ip = (
+        F.when(raw == "", F.lit(""))
+        .when((F.size("_tokens") == 1) & (first == ""), F.lit(None).cast("string"))
+        .otherwise(first)
+    )
+    pair = F.struct(ip.alias("ip"), F.get(F.col("_tokens"), 6).alias("url"))
+    return split_once.select(*df.columns, F.inline(F.array(pair)))
 
 
 def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -121,6 +121,6 @@ def test_parse_plan_has_no_python_and_reads_only_the_line(spark):
     path_plan = accepted_requests(df).groupBy("forum_id").count()
     text = path_plan._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    # The raw line is split once for token 0 and once for token 6, inside
-    # the generator; filters above it only re-split the short URL.
-    assert text.count("split(rtrim(line") == 2
+    # The raw line is split once, below the generator; filters above it
+    # only re-split the short URL.
+    assert text.count("split(rtrim(line") == 1
