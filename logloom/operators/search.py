@@ -3,10 +3,12 @@ and a bounded-memory heavy-hitter summary."""
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -87,6 +89,11 @@ def approx_top_search_terms(
     return merged.where(F.col("est_hits") > F.lit(report_share) * total)
 
 
+# The Python helpers above run inside Spark tasks; shipping this module's
+# functions by value means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 # --- DuckDB oracle SQL ------------------------------------------------------
 
 _TERMS = "WITH " + PARSED_LINES_SQL + ", terms AS (SELECT search_term, ip FROM accepted WHERE search_term IS NOT NULL)\n"
