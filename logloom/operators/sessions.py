@@ -48,9 +48,9 @@ def _section_name(code: Column) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in _SECTION_NAMES + [NO_SECTION]]), code + 1)
 
 
-def fragments(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Per (ip, hour bucket, fragment): start, end, hits, mask, first_code,
-    last_code, plus ``starts_session`` and ``session_start``."""
+def _in_bucket(timed: DataFrame, gap_seconds: int) -> DataFrame:
+    """Rows with their neighbours inside the (ip, hour) bucket: previous
+    time and section code, fragment cut flags and fragment number."""
     gap = F.lit(gap_seconds * 1_000_000)
     rows = timed.select(
         "ip",
@@ -62,17 +62,26 @@ def fragments(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     )
     in_bucket = Window.partitionBy("ip", "bucket").orderBy("t", "log_file", "line_no")
     prev_t, next_t = F.lag("t").over(in_bucket), F.lead("t").over(in_bucket)
-    cut_before = prev_t.isNull() | (F.unix_micros(F.col("t")) - F.unix_micros(prev_t) > gap)
-    cut_after = next_t.isNull() | (F.unix_micros(next_t) - F.unix_micros(F.col("t")) > gap)
-    marked = rows.withColumns({"first": cut_before, "last": cut_after})
-    numbered = marked.withColumn(
+    marked = rows.withColumns(
+        {
+            "prev_t": prev_t,
+            "prev_code": F.lag("code").over(in_bucket),
+            "first": prev_t.isNull() | (_micros("t") - F.unix_micros(prev_t) > gap),
+            "last": next_t.isNull() | (F.unix_micros(next_t) - _micros("t") > gap),
+        }
+    )
+    return marked.withColumn(
         "frag",
-        F.sum(F.when(F.col("first") & F.lag("t").over(in_bucket).isNotNull(), 1).otherwise(0)).over(
+        F.sum(F.when(F.col("first") & F.col("prev_t").isNotNull(), 1).otherwise(0)).over(
             in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
+
+
+def _fragments(windowed: DataFrame, gap_seconds: int) -> DataFrame:
+    gap = F.lit(gap_seconds * 1_000_000)
     has_section = F.col("code") < _NONE_CODE
-    frags = numbered.groupBy("ip", "bucket", "frag").agg(
+    frags = windowed.groupBy("ip", "bucket", "frag").agg(
         F.min("t").alias("start"),
         F.max("t").alias("end"),
         F.count(F.lit(1)).alias("hits"),
@@ -92,6 +101,12 @@ def fragments(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     )
 
 
+def fragments(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per (ip, hour bucket, fragment): start, end, hits, mask, first_code,
+    last_code, plus ``starts_session`` and ``session_start``."""
+    return _fragments(_in_bucket(timed, gap_seconds), gap_seconds)
+
+
 def visitor_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """(ip, session_start, session_end, hits, sections) per session."""
     frags = fragments(timed, gap_seconds)
@@ -116,24 +131,15 @@ def session_bounce_rate(sessions: DataFrame) -> DataFrame:
 
 def section_transitions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """(from_section, to_section, transitions) between consecutive requests
-    of one session; a missing section is written 'none'."""
+    of one session; a missing section is written 'none'.  Pairs inside an
+    hour bucket come from the bucket window; pairs across an hour edge come
+    from consecutive fragments.  Both read the same windowed rows."""
     gap = F.lit(gap_seconds * 1_000_000)
-    rows = timed.select(
-        "ip",
-        "log_file",
-        "line_no",
-        F.col("request_time").alias("t"),
-        hour_start_of("request_time").alias("bucket"),
-        _section_code(F.col("section")).alias("code"),
+    windowed = _in_bucket(timed, gap_seconds)
+    inner = windowed.where(F.col("prev_t").isNotNull() & (_micros("t") - _micros("prev_t") <= gap)).select(
+        F.col("prev_code").alias("a"), F.col("code").alias("b")
     )
-    in_bucket = Window.partitionBy("ip", "bucket").orderBy("t", "log_file", "line_no")
-    prev_t = F.lag("t").over(in_bucket)
-    inner = (
-        rows.withColumns({"prev_t": prev_t, "prev_code": F.lag("code").over(in_bucket)})
-        .where(F.col("prev_t").isNotNull() & (_micros("t") - _micros("prev_t") <= gap))
-        .select(F.col("prev_code").alias("a"), F.col("code").alias("b"))
-    )
-    frags = fragments(timed, gap_seconds)
+    frags = _fragments(windowed, gap_seconds)
     across = frags.where((F.col("frag") == 0) & ~F.col("starts_session")).select(
         F.col("prev_code").alias("a"), F.col("first_code").alias("b")
     )

@@ -67,10 +67,14 @@ class BatchTable:
         df = self.spark.read.parquet(self.path)
         return df if below is None else df.where(F.col("batch") < below)
 
-    def latest(self, keys: list[str], below: int | None = None) -> DataFrame:
-        """Each key's row from the newest batch that wrote it."""
+    def latest(self, keys: list[str], below: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the newest batch that wrote it; ``only`` keeps
+        the keys present in that frame (joined on its columns) first."""
+        rows = self.rows(below)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
         newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-        ranked = self.rows(below).withColumn("_n", F.row_number().over(newest))
+        ranked = rows.withColumn("_n", F.row_number().over(newest))
         return ranked.where(F.col("_n") == 1).drop("_n", "batch")
 
 
@@ -206,7 +210,7 @@ def stream_visitor_profile_upsert(
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         cell_table.write(batch_df, batch_id)
         touched = batch_df.select("ip").distinct()
-        current = cell_table.latest(["ip", "day"], below=batch_id + 1).join(touched, "ip", "left_semi")
+        current = cell_table.latest(["ip", "day"], below=batch_id + 1, only=touched)
         profile = current.groupBy("ip").agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
