@@ -93,6 +93,29 @@ def thread_popularity(requests: DataFrame) -> DataFrame:
     )
 
 
+# Query parameter that carries the words typed into an external search engine.
+SEARCH_REFERRER_PATTERN = r"[?&]q=([^&#]*)"
+SITE_HOST = "bbs.forum.example"
+
+
+def referrer_search_terms(requests: DataFrame, site_host: str = SITE_HOST) -> DataFrame:
+    """(host, term, hits, distinct_ips): raw ``q`` values of referrers from
+    other hosts, i.e. what visitors searched for elsewhere before arriving."""
+    host = referrer_host_of("referrer")
+    term = F.regexp_extract("referrer", SEARCH_REFERRER_PATTERN, 1)
+    external = requests.where(
+        host.isNotNull() & (host != site_host) & F.col("referrer").rlike(SEARCH_REFERRER_PATTERN)
+    )
+    return external.groupBy(host.alias("host"), term.alias("term")).agg(
+        F.count("*").alias("hits"), F.count_distinct("ip").alias("distinct_ips")
+    )
+
+
+def status_code_by_section(requests: DataFrame) -> DataFrame:
+    """(section, status_code, hits): response codes per site area, NULLs kept."""
+    return requests.groupBy("section", "status_code").agg(F.count("*").alias("hits"))
+
+
 # --- time-based ---------------------------------------------------------------
 
 
@@ -110,6 +133,16 @@ def daily_traffic(timed: DataFrame) -> DataFrame:
     )
 
 
+def daily_search_volume(timed: DataFrame) -> DataFrame:
+    """Per site day: searches, distinct raw terms and distinct searching ips."""
+    searches = with_time(timed).where(F.col("search_term").isNotNull())
+    return searches.groupBy("day").agg(
+        F.count("*").alias("searches"),
+        F.count_distinct("search_term").alias("distinct_terms"),
+        F.count_distinct("ip").alias("searching_ips"),
+    )
+
+
 def hourly_section_hits(timed: DataFrame) -> DataFrame:
     return with_time(timed).groupBy("hour_start", "section").agg(F.count("*").alias("hits"))
 
@@ -240,3 +273,15 @@ LABELED_TRAFFIC_SHARE_SQL = _W + (
     "count(*) / (SELECT count(*) FROM reqt) AS share "
     "FROM reqt r LEFT JOIN ip_labels l ON r.ip = l.ip GROUP BY l.label"
 )
+REFERRER_SEARCH_TERMS_SQL = _W + (
+    "SELECT host, regexp_extract(referrer, '[?&]q=([^&#]*)', 1) AS term, count(*) AS hits, "
+    "count(DISTINCT ip) AS distinct_ips FROM reqt WHERE host IS NOT NULL AND host <> 'bbs.forum.example' "
+    "AND regexp_matches(referrer, '[?&]q=([^&#]*)') GROUP BY 1, 2"
+)
+STATUS_CODE_BY_SECTION_SQL = _W + (
+    "SELECT section, status_code, count(*) AS hits FROM reqt GROUP BY section, status_code"
+)
+DAILY_SEARCH_VOLUME_SQL = _W + (
+    "SELECT day, count(*) AS searches, count(DISTINCT search_term) AS distinct_terms, "
+    "count(DISTINCT ip) AS searching_ips FROM timed WHERE search_term IS NOT NULL GROUP BY day"
+)

@@ -201,6 +201,18 @@ def labeled_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.labeled_traffic_share(_requests(spark, data_dir), labels)
 
 
+def referrer_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.referrer_search_terms(_requests(spark, data_dir, "referrer"))
+
+
+def status_code_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.status_code_by_section(_requests(spark, data_dir, "status_code"))
+
+
+def daily_search_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.daily_search_volume(_timed(spark, data_dir))
+
+
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.daily_traffic(_timed(spark, data_dir))
 
