@@ -58,15 +58,19 @@ def search_terms_normalized(term_counts: DataFrame) -> DataFrame:
 
 def _misra_gries(batches, capacity: int):
     """Fold Arrow batches of raw terms into at most ``capacity`` counters.
-    Each count is under-estimated by at most (rows seen) / (capacity + 1)."""
+    Each count is under-estimated by at most (rows seen) / (capacity + 1).
+    A last row with a NULL term carries the number of rows seen."""
     counters = pd.Series(dtype="int64")
+    seen = 0
     for batch in batches:
+        seen += len(batch)
         counts = batch["search_term"].value_counts()
         counters = counters.add(counts, fill_value=0).astype("int64")
         if len(counters) > capacity:
             cut = counters.nlargest(capacity + 1).iloc[-1]
             counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"search_term": counters.index.astype(object), "est_hits": counters.values})
+    terms = list(counters.index.astype(object)) + [None]
+    yield pd.DataFrame({"search_term": terms, "est_hits": list(counters.values) + [seen]})
 
 
 def approx_top_search_terms(
@@ -74,8 +78,9 @@ def approx_top_search_terms(
 ) -> DataFrame:
     """Heavy hitters among raw search terms in one pass with bounded memory.
 
-    Every task keeps a Misra-Gries summary of at most ``capacity`` counters;
-    summaries are summed across tasks.  With S searches, each estimate is
+    Every task keeps a Misra-Gries summary of at most ``capacity`` counters
+    and its row count; summaries are summed across tasks, so the log is read
+    once.  With S searches, each estimate is
     low by at most S / (capacity + 1) (0.05% of S by default).  Terms whose
     estimate exceeds ``report_share`` of S are reported: every term over 1%
     is, no term at or under 0.5% is.
@@ -85,8 +90,8 @@ def approx_top_search_terms(
         lambda it: _misra_gries(it, capacity), "search_term string, est_hits bigint"
     )
     merged = summaries.groupBy("search_term").agg(F.sum("est_hits").cast("bigint").alias("est_hits"))
-    total = terms.agg(F.count("*")).scalar()
-    return merged.where(F.col("est_hits") > F.lit(report_share) * total)
+    total = merged.where(F.col("search_term").isNull()).agg(F.sum("est_hits")).scalar()
+    return merged.where(F.col("search_term").isNotNull() & (F.col("est_hits") > F.lit(report_share) * total))
 
 
 # The Python helpers above run inside Spark tasks; shipping this module's

@@ -64,9 +64,10 @@ def ip_prefix_hits(requests: DataFrame) -> DataFrame:
 
 def heavy_hitter_ips(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Ips with at least ``min_share`` of all requests.  The total is a scalar
-    subquery, evaluated once, not a join or a single-partition window."""
-    total = requests.agg(F.count("*")).scalar()
+    subquery over the per-ip counts (whose shuffle it shares), not a join or
+    a single-partition window."""
     per_ip = requests.groupBy("ip").agg(F.count("*").alias("hits"))
+    total = per_ip.agg(F.sum("hits")).scalar()
     return per_ip.where(F.col("hits") >= F.lit(min_share) * total).withColumn(
         "share", F.col("hits") / total
     )
@@ -199,14 +200,15 @@ def section_day_cube(timed: DataFrame) -> DataFrame:
 
 def labeled_traffic_share(requests: DataFrame, ip_labels: DataFrame) -> DataFrame:
     """Traffic by reviewed label.  Requests are reduced to one row per ip
-    before the join, so the join sees distinct ips, not requests."""
+    before the join, so the join sees distinct ips, not requests; the share
+    is a window over the (at most three) label rows."""
     per_ip = requests.groupBy("ip").agg(F.count("*").alias("hits"))
     labels = ip_labels.select("ip", "label")
     joined = per_ip.join(labels, "ip", "left")
-    total = requests.agg(F.count("*")).scalar()
-    return joined.groupBy("label").agg(
+    per_label = joined.groupBy("label").agg(
         F.sum("hits").cast("bigint").alias("hits"), F.count("*").alias("distinct_ips")
-    ).withColumn("share", F.col("hits") / total)
+    )
+    return per_label.withColumn("share", F.col("hits") / F.sum("hits").over(Window.partitionBy()))
 
 
 # --- DuckDB oracle SQL ------------------------------------------------------
