@@ -101,12 +101,13 @@ def crawler_classifier(requests: DataFrame, ip_labels: DataFrame, folds: int = 5
 
     Labeled ips are scored out of fold: the ip's fold is a hash of the ip,
     and its score comes from a model trained on the other folds only.
-    Unlabeled ips are scored by a model trained on every label.
+    Unlabeled ips are scored by a model trained on every label.  The
+    per-ip features are checkpointed once; the six fits read them from
+    there instead of re-running the request pipeline.
     """
-    feats = crawler_features(requests).na.fill(0.0)
+    feats = crawler_features(requests).na.fill(0.0).checkpoint(eager=True)
     labels = ip_labels.select("ip", (F.col("label") == "crawler").cast("double").alias("y"))
     labeled = feats.join(labels, "ip").withColumn("fold", F.pmod(F.xxhash64("ip"), F.lit(folds)))
-    labeled = labeled.checkpoint(eager=True)
     unlabeled = feats.join(labels, "ip", "left_anti")
     parts = [_fit_score(labeled.where(F.col("fold") != f), labeled.where(F.col("fold") == f)) for f in range(folds)]
     parts.append(_fit_score(labeled, unlabeled))
@@ -122,7 +123,9 @@ HOURS_PER_WEEK = 168
 def hourly_series(timed: DataFrame) -> DataFrame:
     """(hour_start, actual) for every hour from the first to the last hour
     with a timed request, 0 where there were none.  The hour grid is one
-    generated row per hour of the span; counts are joined onto it."""
+    generated row per hour of the span; counts are joined onto it.  Callers
+    that read the series several times checkpoint it: it has one row per
+    hour, so it stays small whatever the log size."""
     counts = timed.groupBy(hour_start_of("request_time").alias("hour_start")).agg(F.count("*").alias("actual"))
     span = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
@@ -137,7 +140,7 @@ def hourly_traffic_forecast(timed: DataFrame, horizon: int = HOURS_PER_WEEK, hal
     scaled by the ratio of the last training week's volume to the weighted
     mean weekly volume.  Nothing from the horizon is used.
     """
-    series = hourly_series(timed)
+    series = hourly_series(timed).checkpoint(eager=True)
     first = series.agg(F.min(F.unix_micros("hour_start"))).scalar()
     series = series.withColumn("idx", F.floor((F.unix_micros("hour_start") - first) / F.lit(3_600_000_000)))
     n = series.agg(F.max("idx") + 1).scalar()
@@ -167,7 +170,7 @@ def anomalous_traffic_hours(timed: DataFrame, threshold: float = 3.5) -> DataFra
     expected is the median, spread is 1.4826 times the median absolute
     deviation, and |hits - expected| / spread above ``threshold`` flags it.
     """
-    series = hourly_series(timed).withColumn("hod", _site_hour("hour_start"))
+    series = hourly_series(timed).checkpoint(eager=True).withColumn("hod", _site_hour("hour_start"))
     med = series.groupBy("hod").agg(F.percentile_approx("actual", 0.5, 10_000).alias("expected"))
     dev = series.join(med, "hod").withColumn("dev", F.abs(F.col("actual") - F.col("expected")))
     mad = dev.groupBy("hod").agg((F.percentile_approx("dev", 0.5, 10_000) * 1.4826).alias("spread"))
@@ -201,7 +204,8 @@ def visitor_segments_kmeans(log: DataFrame, k: int = 6, seed: int = 7) -> DataFr
     )
     cols = ["s_none"] + [f"s_{s}" for s in SEGMENT_SECTIONS]
     vec = VectorAssembler(inputCols=cols + ["log_hits"], outputCol="features")
-    data = vec.transform(profile.withColumn("log_hits", F.log1p("hits") / F.lit(10.0)))
+    profile = profile.withColumn("log_hits", F.log1p("hits") / F.lit(10.0)).checkpoint(eager=True)
+    data = vec.transform(profile)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(data)
     out = model.transform(data)
     top = F.greatest(*[F.struct(F.col(c).alias("v"), F.lit(c[2:]).alias("name")) for c in cols]).getField("name")
