@@ -110,11 +110,27 @@ def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
     )
 
 
+# The UTC day named in a log file's name (access-YYYYMMDDHH.log); copies of a
+# position always share it, so stored positions can be looked up by day.
+FILE_DAY_PATTERN = r"access-([0-9]{8})[0-9]{2}[.]log"
+NO_FILE_DAY = "none"
+
+
+def file_day_of(log_file: str = "log_file") -> F.Column:
+    day = F.regexp_extract(F.col(log_file), FILE_DAY_PATTERN, 1)
+    return F.when(day == "", F.lit(NO_FILE_DAY)).otherwise(day)
+
+
 @dataclass
 class IncrementalIngest:
-    """Arrival-ordered ingestion into ``root``: ``requests/``, ``quarantine/``
-    and ``progress/``, each partitioned by batch number.  ``extra`` names line
-    fields (see ``LINE_FIELDS``) stored alongside the request columns."""
+    """Arrival-ordered ingestion into ``root``: ``requests/`` and
+    ``quarantine/`` partitioned by (file_day, batch), and ``progress/``.
+    ``extra`` names line fields (see ``LINE_FIELDS``) stored alongside the
+    request columns.
+
+    A batch only needs the stored positions of the file days it touches:
+    the handful of days is collected and used as a partition filter, so
+    the look-up reads those days, not the whole history."""
 
     spark: SparkSession
     root: str
@@ -148,10 +164,11 @@ class IncrementalIngest:
             return None
         return self.spark.read.parquet(path).where(F.col("batch") <= done)
 
-    def _stored_keys(self, before: int) -> DataFrame | None:
-        """Positions stored by batches numbered below ``before``."""
+    def _stored_keys(self, before: int, days: list[str]) -> DataFrame | None:
+        """Positions stored by batches numbered below ``before`` in files of
+        the given file days."""
         frames = [
-            f.select("log_file", "line_no")
+            f.where(F.col("file_day").cast("string").isin(days)).select("log_file", "line_no")
             for f in (
                 self._committed(self.requests_path, before - 1),
                 self._committed(self.quarantine_path, before - 1),
@@ -166,16 +183,18 @@ class IncrementalIngest:
         """Store ``rows`` (raw log rows) as batch ``batch``: keep the earliest
         copy per position, drop positions stored by earlier batches, and
         replace this batch's partitions.  Returns the kept rows written."""
+        days = [r[0] for r in rows.select(file_day_of().alias("d")).distinct().collect()]
         kept = _kept_with_rejects(rows, *self.extra)
-        stored = self._stored_keys(batch)
+        stored = self._stored_keys(batch, days)
         if stored is not None:
             kept = kept.join(stored, ["log_file", "line_no"], "left_anti")
-        kept = kept.withColumn("batch", F.lit(batch)).checkpoint(eager=True)
+        kept = kept.withColumns({"file_day": file_day_of(), "batch": F.lit(batch)}).checkpoint(eager=True)
         ok = F.col("status") == STATUS_OK
+        parts = ("file_day", "batch")
         _overwrite_partitions(
-            kept.where(ok).select(*REQUEST_TABLE_COLUMNS, *self.extra, "batch"), self.requests_path, "batch"
+            kept.where(ok).select(*REQUEST_TABLE_COLUMNS, *self.extra, *parts), self.requests_path, *parts
         )
-        _overwrite_partitions(kept.where(~ok).select(*QUARANTINE_COLUMNS, "batch"), self.quarantine_path, "batch")
+        _overwrite_partitions(kept.where(~ok).select(*QUARANTINE_COLUMNS, *parts), self.quarantine_path, *parts)
         return kept
 
     def write_batch(self, access_log: DataFrame, upto=None) -> tuple[int, object]:
