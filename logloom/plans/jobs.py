@@ -135,6 +135,24 @@ def report_suite(lines: DataFrame) -> DataFrame:
     return with_bounces(tallied.where(F.col("report") != REJECTED))
 
 
+def report_frame(tallied: DataFrame, job: str) -> DataFrame:
+    """The rows of one job's report, with the job's own column names, from
+    an aggregated (report, key, hits) table."""
+    spec = JOBS[job]
+    rows = _rows(tallied, *spec.reports)
+    if job == "visitors":
+        return rows.select(F.col("key").alias("ip"))
+    if job == "bounce":
+        return rows.agg(
+            F.count_if(F.col("hits") == 1).cast("bigint").alias("bounced_ips"),
+            F.count(F.lit(1)).alias("total_ips"),
+        ).withColumn("rate", F.try_divide(F.col("bounced_ips").cast("double"), F.col("total_ips")))
+    if spec.layout == "split":
+        return rows.select(F.col("report").alias("section"), F.col("key").alias("ip"), "hits")
+    key = KEYED_REPORTS.get(job, "ip")
+    return rows.select(F.col("key").alias(key), "hits")
+
+
 # --- writing ---------------------------------------------------------------
 
 

@@ -47,90 +47,108 @@ def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- the classic reports -----------------------------------------------------
+#
+# Each report query runs the whole job: one read of the log, rejected lines
+# counted, the text report written to a fresh folder under the checkpoint
+# folder, and the report rows returned from the job's checkpointed tally.
 
 
-def visitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.distinct_ips(_log(spark, data_dir))
-
-
-def distinct_ip_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.distinct_ip_count(_log(spark, data_dir))
+def _report_job(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    tallied, _ = J.run_report_job(spark, job, data_dir, I.fresh_folder(spark, f"report-{job}"))
+    return J.report_frame(tallied, job)
 
 
-def bounce_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.bounce_ips(_log(spark, data_dir))
+def visitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report_job(spark, data_dir, "visitors")
 
 
 def bounce_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.bounce_rate(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "bounce")
 
 
 def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.search_term_counts(_log(spark, data_dir))
-
-
-def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.search_total(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "search")
 
 
 def forum_board_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.forum_hits(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "forum")
 
 
 def space_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.space_hits(_log(spark, data_dir))
-
-
-def space_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.space_total(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "space")
 
 
 def admin_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.admin_hits_by_ip(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "admin")
 
 
 def wechat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.wechat_hits_by_ip(_log(spark, data_dir))
-
-
-def wechat_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.wechat_total(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "wechat")
 
 
 def picword_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.picword_hits_by_ip(_log(spark, data_dir))
-
-
-def picword_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.picword_total(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "picword")
 
 
 def guide_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.guide_hits_by_ip(_log(spark, data_dir))
-
-
-def guide_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.guide_total(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "guide")
 
 
 def ranklist_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.ranklist_hits_by_ip(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "ranklist")
 
 
 def share_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.share_hits_by_ip(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "share")
 
 
 def blog_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.blog_hits_by_ip(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "blog")
 
 
 def group_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.group_hits_by_ip(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "group")
 
 
 def broadcast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.broadcast_hits_by_ip(_log(spark, data_dir))
+    return _report_job(spark, data_dir, "broadcast")
+
+
+def report_suite_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fourteen reports written from one read; returns the long result."""
+    long, _ = J.run_report_suite(spark, data_dir, I.fresh_folder(spark, "report-suite"))
+    return long
+
+
+# --- report rows as plain DataFrame plans (no files written) -----------------
+
+
+def distinct_ip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.distinct_ip_count(_log(spark, data_dir))
+
+
+def bounce_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.bounce_ips(_log(spark, data_dir))
+
+
+def search_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.search_total(_log(spark, data_dir))
+
+
+def space_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.space_total(_log(spark, data_dir))
+
+
+def wechat_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.wechat_total(_log(spark, data_dir))
+
+
+def picword_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.picword_total(_log(spark, data_dir))
+
+
+def guide_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.guide_total(_log(spark, data_dir))
 
 
 def section_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +159,6 @@ def visitor_section_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.visitor_section_usage(_log(spark, data_dir))
 
 
-def report_suite_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.report_suite(read_access_log(spark, data_dir).select("line"))
-
-
 def forum_hits_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sort_report(R.forum_hits(_log(spark, data_dir)), "forum_id")
 
