@@ -123,10 +123,14 @@ def file_day_of(log_file: str = "log_file") -> F.Column:
 
 @dataclass
 class IncrementalIngest:
-    """Arrival-ordered ingestion into ``root``: ``requests/`` and
-    ``quarantine/`` partitioned by (file_day, batch), and ``progress/``.
-    ``extra`` names line fields (see ``LINE_FIELDS``) stored alongside the
-    request columns.
+    """Arrival-ordered ingestion into ``root``.
+
+    Kept positions go to ``root/positions``, one dataset partitioned by
+    (kind, file_day, batch): kind ``request`` holds the request table rows,
+    kind ``quarantine`` the rejected lines with their text.  Each batch is
+    written once, in one job, replacing exactly its own partitions; its
+    progress goes to ``root/progress`` afterwards.  ``extra`` names line
+    fields (see ``LINE_FIELDS``) stored with the request rows.
 
     A batch only needs the stored positions of the file days it touches:
     the handful of days is collected and used as a partition filter, so
@@ -137,12 +141,8 @@ class IncrementalIngest:
     extra: tuple[str, ...] = ()
 
     @property
-    def requests_path(self) -> str:
-        return f"{self.root}/requests"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
+    def positions_path(self) -> str:
+        return f"{self.root}/positions"
 
     @property
     def progress_path(self) -> str:
@@ -159,43 +159,37 @@ class IncrementalIngest:
         )
         return (row["batch"] or 0), row["upto"]
 
-    def _committed(self, path: str, done: int) -> DataFrame | None:
-        if done == 0 or not _exists(self.spark, path):
+    def _positions(self, upto_batch: int) -> DataFrame | None:
+        if upto_batch <= 0 or not _exists(self.spark, self.positions_path):
             return None
-        return self.spark.read.parquet(path).where(F.col("batch") <= done)
+        return self.spark.read.parquet(self.positions_path).where(F.col("batch") <= upto_batch)
 
     def _stored_keys(self, before: int, days: list[str]) -> DataFrame | None:
         """Positions stored by batches numbered below ``before`` in files of
         the given file days."""
-        frames = [
-            f.where(F.col("file_day").cast("string").isin(days)).select("log_file", "line_no")
-            for f in (
-                self._committed(self.requests_path, before - 1),
-                self._committed(self.quarantine_path, before - 1),
-            )
-            if f is not None
-        ]
-        if not frames:
+        stored = self._positions(before - 1)
+        if stored is None:
             return None
-        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+        return stored.where(F.col("file_day").cast("string").isin(days)).select("log_file", "line_no")
 
-    def write_rows(self, rows: DataFrame, batch: int) -> DataFrame:
+    def write_rows(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` (raw log rows) as batch ``batch``: keep the earliest
         copy per position, drop positions stored by earlier batches, and
-        replace this batch's partitions.  Returns the kept rows written."""
+        replace this batch's partitions in one write."""
         days = [r[0] for r in rows.select(file_day_of().alias("d")).distinct().collect()]
         kept = _kept_with_rejects(rows, *self.extra)
         stored = self._stored_keys(batch, days)
         if stored is not None:
             kept = kept.join(stored, ["log_file", "line_no"], "left_anti")
-        kept = kept.withColumns({"file_day": file_day_of(), "batch": F.lit(batch)}).checkpoint(eager=True)
-        ok = F.col("status") == STATUS_OK
-        parts = ("file_day", "batch")
-        _overwrite_partitions(
-            kept.where(ok).select(*REQUEST_TABLE_COLUMNS, *self.extra, *parts), self.requests_path, *parts
+        kind = F.when(F.col("status") == STATUS_OK, F.lit("request")).otherwise(F.lit("quarantine"))
+        out = kept.select(
+            *QUARANTINE_COLUMNS,
+            *[c for c in REQUEST_TABLE_COLUMNS + tuple(self.extra) if c not in QUARANTINE_COLUMNS],
+            kind.alias("kind"),
+            file_day_of().alias("file_day"),
+            F.lit(batch).alias("batch"),
         )
-        _overwrite_partitions(kept.where(~ok).select(*QUARANTINE_COLUMNS, *parts), self.quarantine_path, *parts)
-        return kept
+        _overwrite_partitions(out, self.positions_path, "kind", "file_day", "batch")
 
     def write_batch(self, access_log: DataFrame, upto=None) -> tuple[int, object]:
         """Write the next batch's data (not its progress).  Returns (batch
@@ -223,23 +217,29 @@ class IncrementalIngest:
         self.commit(batch, covered)
         return batch
 
+    def stored_requests(self, upto_batch: int) -> DataFrame:
+        """Request rows (with ``extra`` fields and ``batch``) of batches up to
+        ``upto_batch``, committed or not."""
+        rows = self._positions(upto_batch)
+        if rows is None:
+            raise RuntimeError("nothing has been ingested yet")
+        return rows.where(F.col("kind") == "request")
+
     def batch_requests(self, batch: int) -> DataFrame:
-        return self.spark.read.parquet(self.requests_path).where(F.col("batch") == batch)
+        return self.stored_requests(batch).where(F.col("batch") == batch)
 
     def requests(self) -> DataFrame:
         """The stored request table (committed batches only)."""
         done, _ = self.progress()
-        rows = self._committed(self.requests_path, done)
-        if rows is None:
-            raise RuntimeError("nothing has been ingested yet")
-        return rows.select(*REQUEST_TABLE_COLUMNS)
+        return self.stored_requests(done).select(*REQUEST_TABLE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
+        """Rejected lines of committed batches, each position once."""
         done, _ = self.progress()
-        rows = self._committed(self.quarantine_path, done)
+        rows = self._positions(done)
         if rows is None:
             raise RuntimeError("nothing has been ingested yet")
-        return rows.select(*QUARANTINE_COLUMNS)
+        return rows.where(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def arrival_cut_points(access_log: DataFrame, n_batches: int) -> list:

@@ -238,9 +238,9 @@ def stream_visitor_sessions(
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         store = IncrementalIngest(spark, f"{root}/store", extra=("request_time",))
         batch = batch_id + 1
-        kept = store.write_rows(batch_df, batch)
-        touched = kept.where(F.col("status") == STATUS_OK).select("ip").distinct()
-        stored = spark.read.parquet(store.requests_path).where(F.col("batch") <= batch)
+        store.write_rows(batch_df, batch)
+        stored = store.stored_requests(batch)
+        touched = stored.where(F.col("batch") == batch).select("ip").distinct()
         timed = stored.where(F.col("request_time").isNotNull()).join(touched, "ip", "left_semi")
         sessions.write(visitor_sessions(timed), batch)
         store.commit(batch, batch_df.agg(F.max("arrived_at")).first()[0])
