@@ -28,8 +28,8 @@ from pyspark.sql.utils import AnalysisException
 
 from logloom.functions.fields import hour_start_of, request_time_of, site_day_of
 from logloom.operators.parse import STATUS_OK, _with_request_fields, parse_access_log
-from logloom.operators.sessions import visitor_sessions
 from logloom.plans.ingest import IncrementalIngest, _exists, _overwrite_partitions
+from logloom.streaming.sessions import SessionStore
 
 ACCESS_LOG_SCHEMA = "log_file string, line_no bigint, arrived_at timestamp, line string"
 POSITION = ["log_file", "line_no"]
@@ -229,30 +229,32 @@ def visitor_profiles(spark: SparkSession, root: str) -> DataFrame:
 def stream_visitor_sessions(
     stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Stores each micro-batch's new positions, then rebuilds the sessions
-    of the ips that batch touched from all their stored requests, so a late
-    row that bridges or splits sessions is reflected exactly."""
+    """Stores each micro-batch's new positions, then folds its timed
+    requests into the session tables (see ``logloom.streaming.sessions``):
+    only sessions within the gap of a new request are rebuilt, so a late row
+    that bridges or splits sessions is reflected exactly and a busy address
+    does not make every batch re-read its whole history."""
     spark = stream.sparkSession
-    sessions = BatchTable(spark, f"{root}/sessions")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         store = IncrementalIngest(spark, f"{root}/store", extra=("request_time",))
         batch = batch_id + 1
         store.write_rows(batch_df, batch)
-        stored = store.stored_requests(batch)
-        touched = stored.where(F.col("batch") == batch).select("ip").distinct()
-        timed = stored.where(F.col("request_time").isNotNull()).join(touched, "ip", "left_semi")
-        sessions.write(visitor_sessions(timed), batch)
+        new = store.batch_requests(batch).where(F.col("request_time").isNotNull())
+        SessionStore(spark, f"{root}/sessions").apply(new, batch)
         store.commit(batch, batch_df.agg(F.max("arrived_at")).first()[0])
 
     return _start(stream, checkpoint, handle, mode="append", trigger=trigger)
 
 
 def visitor_sessions_current(spark: SparkSession, root: str) -> DataFrame:
-    """Each ip's sessions as rebuilt by the newest batch that touched it."""
-    rows = BatchTable(spark, f"{root}/sessions").rows()
-    newest = rows.groupBy("ip").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["ip", "batch"]).drop("batch")
+    """The live sessions after every batch so far."""
+    live = SessionStore(spark, f"{root}/sessions").current()
+    if live is None:
+        return spark.createDataFrame(
+            [], "ip string, session_start timestamp, session_end timestamp, hits bigint, sections bigint"
+        )
+    return live
 
 
 ALERT_WINDOW = "10 minutes"

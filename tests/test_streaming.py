@@ -114,3 +114,31 @@ def test_admin_alert_counts_late_rows_once(spark, scratch_dir):
     assert got == [("10.7.7.7", dt.datetime(2024, 3, 5, 10, 0), 25)]
     raised = S.BatchTable(spark, os.path.join(out, "alerts")).rows().collect()
     assert len(raised) == 1 and raised[0]["hits_when_raised"] == 22
+
+
+def test_session_store_matches_full_recount_after_every_batch(spark, scratch_dir):
+    # Made-up requests for a few addresses, delivered in shuffled batches so
+    # late rows bridge, extend and split sessions already stored.
+    import datetime as dt
+    import random
+
+    from logloom.streaming.sessions import SessionStore
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 5, 22, 0)
+    rows = []
+    for ip in ("10.1.0.1", "10.1.0.2", "10.1.0.3"):
+        t = base
+        for n in range(60):
+            t += dt.timedelta(minutes=rnd.choice([3, 20, 30, 31, 50, 200]))
+            rows.append((ip, "f", len(rows), t, rnd.choice([None, "admin", "guide"])))
+    rnd.shuffle(rows)
+    schema = "ip string, log_file string, line_no bigint, request_time timestamp, section string"
+    store = SessionStore(spark, os.path.join(scratch_dir, "sessions"))
+    seen = []
+    for batch, start in enumerate(range(0, len(rows), 30), start=1):
+        chunk = rows[start : start + 30]
+        seen += chunk
+        store.apply(spark.createDataFrame(chunk, schema), batch)
+        want = SS.visitor_sessions(spark.createDataFrame(seen, schema))
+        _same(store.current(), want)
