@@ -33,7 +33,6 @@ from logloom.functions.tokens import (
 )
 
 STATUS_OK = "ok"
-REJECT_STATUSES = ("bad_ip", "short_line", "bad_url")
 
 # Columns added for every accepted request, in order.
 REQUEST_FIELDS = ("ip", "url", "search_term", "forum_id", "space_uid", "section")
@@ -106,11 +105,6 @@ def rejected_line_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def status_counts(lines: DataFrame, line: str = "line") -> DataFrame:
-    """(status, n_lines) for every status, ok included."""
-    return parse_access_log(lines, line).groupBy("status").agg(F.count(F.lit(1)).alias("n_lines"))
-
-
 def _line_field(name: str, line: str) -> Column:
     try:
         return LINE_FIELDS[name](line).alias(name)

@@ -8,7 +8,6 @@ in ``logloom.operators``.  Nothing here collects data to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logloom.operators import approx as A
 from logloom.operators import catalog as C
@@ -159,10 +158,6 @@ def visitor_section_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.visitor_section_usage(_log(spark, data_dir))
 
 
-def forum_hits_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sort_report(R.forum_hits(_log(spark, data_dir)), "forum_id")
-
-
 # --- request-table metrics (one row per kept (log_file, line_no)) ----------
 
 

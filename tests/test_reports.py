@@ -94,3 +94,8 @@ def test_suite_equals_single_reports(spark, sf001_log):
 def test_report_aggregates_partially_before_the_shuffle(spark, sf001_log):
     plan = R.forum_hits(accepted_requests(sf001_log))._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_sort_report_orders_keys_by_bytes(spark):
+    log = accepted_requests(golden_log(spark))
+    assert [r[0] for r in R.sort_report(R.forum_hits(log), "forum_id").collect()] == ["10", "2"]
