@@ -2,7 +2,10 @@
 returns a DataFrame, reading the tables it needs from ``data_dir``.
 
 These are the entry points a scheduler or notebook calls; the logic lives
-in ``logloom.operators``.  Nothing here collects data to the driver.
+in ``logloom.operators`` and ``logloom.plans``.  Nothing here collects data
+to the driver.  Queries that are whole jobs (the text reports, exports and
+incremental ingestion) write their output to a fresh folder under the
+session's checkpoint folder and return the rows they produced.
 """
 
 from __future__ import annotations

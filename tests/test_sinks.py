@@ -110,3 +110,11 @@ def test_read_log_lines(spark, scratch_dir):
         f.write(b"\xff\xfe\n")
     got = sorted(r[0] for r in read_log_lines(spark, folder).collect())
     assert got == sorted(["a", "", "b", "c", "zipped", "��"])
+
+
+def test_command_line_report(spark, golden_dir, scratch_dir):
+    from logloom.plans.cli import main
+
+    out = os.path.join(scratch_dir, "cli-forum")
+    main(["report", "forum", "--data", golden_dir, "--out", out])
+    assert _read_text(out) == "10\t2\n2\t1\n"
