@@ -3,9 +3,9 @@ referrers: a request for page v whose referrer is page u of the forum's
 own host is a weighted edge u -> v.
 
 The power iteration runs as DataFrame joins and aggregates; edges are
-materialised once, and the rank vector is checkpointed to the cluster's
-checkpoint folder every few iterations so lineage stays short and a lost
-executor costs at most those iterations.
+checkpointed once, and every iteration's rank vector is written to a
+run-owned folder under the cluster's checkpoint folder and read back, so
+lineage stays one iteration long.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.fields import referrer_host_of
+from logloom.sources.scratch import fresh_folder
 
 SITE_HOST = "bbs.forum.example"
 DAMPING = 0.85
@@ -33,14 +34,21 @@ def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 1e-10,
-    max_iterations: int = 200,
-    checkpoint_every: int = 5,
+    max_iterations: int = 300,
 ) -> DataFrame:
     """(page, rank) for every node of a weighted edge list (src, dst, weight).
 
     r = (1 - d)/N + d (sum over u->v of r(u) w(u,v)/W(u) + dangling mass / N),
     iterated until the L1 change is below ``tolerance``.
+
+    Each iteration writes the rank vector (one row per node) as Parquet to
+    one of two run-owned folders under the checkpoint folder, alternating,
+    and the next iteration reads it back: lineage never grows, storage stays
+    at two vectors, and a lost executor costs at most one iteration.  One
+    aggregate over the written vector gives both the L1 change and the next
+    dangling mass.
     """
+    spark = edges.sparkSession
     nodes = (
         edges.select(F.col("src").alias("page"))
         .unionByName(edges.select(F.col("dst").alias("page")))
@@ -59,34 +67,30 @@ def pagerank(
     has_out = out_weight.select(F.col("src").alias("page"), F.lit(True).alias("has_out"))
     base = nodes.join(has_out, "page", "left").select(
         "page", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint(eager=True)
-    ranks = base.withColumn("rank", F.lit(1.0 / n))
+    )
+    run = fresh_folder(spark, "pagerank")
+    folders = (f"{run}/a", f"{run}/b")
+    base.select("page", "has_out", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("old")).write.parquet(
+        folders[0]
+    )
+    ranks = spark.read.parquet(folders[0])
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     teleport = (1.0 - damping) / n
     for i in range(1, max_iterations + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         flow = (
             ranks.join(links, ranks["page"] == links["src"])
             .groupBy(F.col("dst").alias("page"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        new = (
-            ranks.select("page", "has_out", F.col("rank").alias("old"))
-            .join(flow, "page", "left")
-            .select(
-                "page",
-                "has_out",
-                "old",
-                (F.lit(teleport) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias(
-                    "rank"
-                ),
-            )
-        )
-        if i % checkpoint_every == 0 or i == max_iterations:
-            new = new.checkpoint(eager=True)
-            change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            ranks = new.drop("old")
-            if change is not None and change < tolerance:
-                break
-        else:
-            ranks = new.drop("old")
+        rank = F.lit(teleport) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))
+        new = ranks.select("page", "has_out", F.col("rank").alias("old")).join(flow, "page", "left")
+        target = folders[i % 2]
+        new.select("page", "has_out", rank.alias("rank"), "old").write.mode("overwrite").parquet(target)
+        ranks = spark.read.parquet(target)
+        change, dangling = ranks.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        if change is not None and change < tolerance:
+            break
     return ranks.select("page", "rank")

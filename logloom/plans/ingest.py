@@ -18,7 +18,6 @@ Paths are folders any Spark file system can reach.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,24 +25,12 @@ from pyspark.sql import functions as F
 
 from logloom.functions.fields import REQUEST_LINE_FIELDS_SQL, site_day_of
 from logloom.functions.tokens import REQUESTS_SQL
+from logloom.sources.scratch import checkpoint_folder, fresh_folder
 from logloom.operators.parse import LINE_FIELDS, REQUEST_TABLE_COLUMNS, STATUS_OK, kept_lines
 
 QUARANTINE_COLUMNS = ("log_file", "line_no", "arrived_at", "line", "status")
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder.rstrip("/")
-
-
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint folder for one run's output."""
-    return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def _kept_with_rejects(access_log: DataFrame, *extra: str) -> DataFrame:
     """Kept rows with the raw line only where the line was rejected, so the
     de-duplication shuffle carries text for the few quarantined rows only."""
