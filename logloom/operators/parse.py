@@ -88,6 +88,31 @@ def _with_request_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
+def filter_valid_requests(parsed: DataFrame) -> DataFrame:
+    """Rows of ``parse_access_log`` whose status is ok."""
+    return parsed.where(F.col("status") == STATUS_OK)
+
+
+def extract_search_terms(df: DataFrame) -> DataFrame:
+    """Add ``search_term`` from ``url`` (NULL for non-search URLs)."""
+    return df.withColumn("search_term", search_term_of("url"))
+
+
+def extract_forum_ids(df: DataFrame) -> DataFrame:
+    """Add ``forum_id`` from ``url`` (NULL for non-board URLs)."""
+    return df.withColumn("forum_id", forum_id_of("url"))
+
+
+def extract_space_uids(df: DataFrame) -> DataFrame:
+    """Add ``space_uid`` from ``url`` (NULL for non-profile URLs)."""
+    return df.withColumn("space_uid", space_uid_of("url"))
+
+
+def classify_sections(df: DataFrame, rules=None) -> DataFrame:
+    """Add ``section``: the name of the prefix rule ``url`` matches."""
+    return df.withColumn("section", section_of("url") if rules is None else section_of("url", rules))
+
+
 def accepted_requests(lines: DataFrame, line: str = "line") -> DataFrame:
     """Accepted lines (status ok) with ip, url, search_term, forum_id,
     space_uid and section.  Every delivered row counts, repeats included."""
@@ -165,3 +190,18 @@ INGEST_ACCESS_LOG_SQL = (
     + "SELECT log_file, line_no, arrived_at, ip, url, search_term, forum_id, space_uid, section "
     "FROM requests"
 )
+
+_STEP = "WITH " + PARSED_LINES_SQL
+
+# DuckDB: accepted lines with their two tokens.
+FILTER_VALID_REQUESTS_SQL = _STEP + "SELECT log_file, line_no, ip, url FROM accepted"
+# DuckDB: accepted lines with a search term.
+EXTRACT_SEARCH_TERMS_SQL = _STEP + (
+    "SELECT log_file, line_no, search_term FROM accepted WHERE search_term IS NOT NULL"
+)
+# DuckDB: accepted lines with a board id.
+EXTRACT_FORUM_IDS_SQL = _STEP + "SELECT log_file, line_no, forum_id FROM accepted WHERE forum_id IS NOT NULL"
+# DuckDB: accepted lines with a profile uid.
+EXTRACT_SPACE_UIDS_SQL = _STEP + "SELECT log_file, line_no, space_uid FROM accepted WHERE space_uid IS NOT NULL"
+# DuckDB: accepted lines with a section.
+CLASSIFY_SECTIONS_SQL = _STEP + "SELECT log_file, line_no, section FROM accepted WHERE section IS NOT NULL"

@@ -48,6 +48,37 @@ def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.ingested_requests(read_access_log(spark, data_dir))
 
 
+# --- parse steps, one column at a time -----------------------------------------
+
+
+def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.filter_valid_requests(P.parse_access_log(read_access_log(spark, data_dir)))
+
+
+def filter_valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _valid(spark, data_dir).select("log_file", "line_no", "ip", "url")
+
+
+def extract_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = P.extract_search_terms(_valid(spark, data_dir))
+    return rows.where(rows.search_term.isNotNull()).select("log_file", "line_no", "search_term")
+
+
+def extract_forum_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = P.extract_forum_ids(_valid(spark, data_dir))
+    return rows.where(rows.forum_id.isNotNull()).select("log_file", "line_no", "forum_id")
+
+
+def extract_space_uids(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = P.extract_space_uids(_valid(spark, data_dir))
+    return rows.where(rows.space_uid.isNotNull()).select("log_file", "line_no", "space_uid")
+
+
+def classify_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = P.classify_sections(_valid(spark, data_dir))
+    return rows.where(rows.section.isNotNull()).select("log_file", "line_no", "section")
+
+
 # --- the classic reports -----------------------------------------------------
 #
 # Each report query runs the whole job: one read of the log, rejected lines
@@ -125,6 +156,62 @@ def report_suite_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- report rows as plain DataFrame plans (no files written) -----------------
 
 
+def distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.distinct_ips(_log(spark, data_dir))
+
+
+def bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.bounce_rate(_log(spark, data_dir))
+
+
+def search_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.search_term_counts(_log(spark, data_dir))
+
+
+def forum_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.forum_hits(_log(spark, data_dir))
+
+
+def space_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.space_hits(_log(spark, data_dir))
+
+
+def admin_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.admin_hits_by_ip(_log(spark, data_dir))
+
+
+def wechat_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.wechat_hits_by_ip(_log(spark, data_dir))
+
+
+def picword_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.picword_hits_by_ip(_log(spark, data_dir))
+
+
+def guide_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.guide_hits_by_ip(_log(spark, data_dir))
+
+
+def ranklist_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.ranklist_hits_by_ip(_log(spark, data_dir))
+
+
+def share_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.share_hits_by_ip(_log(spark, data_dir))
+
+
+def blog_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.blog_hits_by_ip(_log(spark, data_dir))
+
+
+def group_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.group_hits_by_ip(_log(spark, data_dir))
+
+
+def broadcast_hits_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.broadcast_hits_by_ip(_log(spark, data_dir))
+
+
 def distinct_ip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.distinct_ip_count(_log(spark, data_dir))
 
