@@ -96,6 +96,13 @@ def _fit_score(train: DataFrame, score: DataFrame) -> DataFrame:
     return scored.select("ip", vector_to_array("probability").getItem(1).alias("crawler_score"))
 
 
+def _rule_score(features: DataFrame) -> DataFrame:
+    """Label-free fallback when a training set lacks one of the classes:
+    self-declared bot agents and robots.txt readers score high."""
+    score = F.greatest(F.col("bot_agent"), F.col("robots") * F.lit(0.75))
+    return features.select("ip", score.cast("double").alias("crawler_score"))
+
+
 def crawler_classifier(requests: DataFrame, ip_labels: DataFrame, folds: int = 5) -> DataFrame:
     """(ip, crawler_score, is_crawler) for every request ip.
 
@@ -103,14 +110,28 @@ def crawler_classifier(requests: DataFrame, ip_labels: DataFrame, folds: int = 5
     and its score comes from a model trained on the other folds only.
     Unlabeled ips are scored by a model trained on every label.  The
     per-ip features are checkpointed once; the six fits read them from
-    there instead of re-running the request pipeline.
+    there instead of re-running the request pipeline.  A training set that
+    lacks one class falls back to a label-free rule score.
     """
     feats = crawler_features(requests).na.fill(0.0).checkpoint(eager=True)
     labels = ip_labels.select("ip", (F.col("label") == "crawler").cast("double").alias("y"))
     labeled = feats.join(labels, "ip").withColumn("fold", F.pmod(F.xxhash64("ip"), F.lit(folds)))
     unlabeled = feats.join(labels, "ip", "left_anti")
-    parts = [_fit_score(labeled.where(F.col("fold") != f), labeled.where(F.col("fold") == f)) for f in range(folds)]
-    parts.append(_fit_score(labeled, unlabeled))
+    # Class counts per fold: a handful of numbers, enough to see which
+    # training sets can fit a model at all.
+    counts = {(r["fold"], r["y"]): r["n"] for r in labeled.groupBy("fold", "y").agg(F.count("*").alias("n")).collect()}
+
+    def trainable(excluded: int | None) -> bool:
+        classes = {y for (f, y), n in counts.items() if n > 0 and f != excluded}
+        return classes == {0.0, 1.0}
+
+    def score(train: DataFrame, target: DataFrame, ok: bool) -> DataFrame:
+        return _fit_score(train, target) if ok else _rule_score(target)
+
+    parts = [
+        score(labeled.where(F.col("fold") != f), labeled.where(F.col("fold") == f), trainable(f)) for f in range(folds)
+    ]
+    parts.append(score(labeled, unlabeled, trainable(None)))
     scored = reduce(DataFrame.unionByName, parts)
     return scored.select("ip", "crawler_score", (F.col("crawler_score") >= 0.5).alias("is_crawler"))
 

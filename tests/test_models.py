@@ -61,3 +61,16 @@ def test_segments_and_anomalies_cover_every_ip_and_hour(spark):
     assert segs.count() == Q.ingest_access_log(spark, d).select("ip").distinct().count()
     hours = Q.anomalous_traffic_hours(spark, d)
     assert hours.count() == hours.select("hour_start").distinct().count()
+
+
+def test_crawler_classifier_with_one_labeled_class(spark):
+    from logloom.operators.models import crawler_classifier
+    from logloom.operators.parse import ingested_requests
+    from logloom.sources.tables import read_access_log
+
+    d = sf_dir("0.001")
+    requests = ingested_requests(read_access_log(spark, d), "request_time", "status_code", "referrer", "agent")
+    labels = spark.read.parquet(f"{d}/ip_labels.parquet").where("label = 'crawler'")
+    scored = crawler_classifier(requests, labels)
+    assert scored.count() == requests.select("ip").distinct().count()
+    assert scored.where("crawler_score < 0 or crawler_score > 1").count() == 0
