@@ -142,7 +142,8 @@ def kept_lines(access_log: DataFrame, *extra: str, keep_line: bool = False) -> D
     parsed, with its status.  ``extra`` names fields of ``LINE_FIELDS``.
 
     The line is parsed before the shuffle and only the narrow parsed fields
-    are shuffled; ``keep_line`` also carries the raw text (quarantine).
+    are shuffled; ``keep_line`` also carries the raw text of rejected rows
+    (for a quarantine), and NULL for accepted ones.
     Copies with equal (log_file, line_no, arrived_at) are identical rows,
     so the minimum over (arrived_at, fields...) picks the earliest copy.
     """
@@ -150,7 +151,7 @@ def kept_lines(access_log: DataFrame, *extra: str, keep_line: bool = False) -> D
     payload = ["arrived_at", "status", *REQUEST_FIELDS]
     cols = [F.col(c) for c in payload] + [_line_field(n, "line") for n in extra]
     if keep_line:
-        cols.append(F.col("line"))
+        cols.append(F.when(F.col("status") != STATUS_OK, F.col("line")).alias("line"))
     first = (
         parsed.select("log_file", "line_no", F.struct(*cols).alias("row"))
         .groupBy("log_file", "line_no")

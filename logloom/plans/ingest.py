@@ -34,8 +34,7 @@ QUARANTINE_COLUMNS = ("log_file", "line_no", "arrived_at", "line", "status")
 def _kept_with_rejects(access_log: DataFrame, *extra: str) -> DataFrame:
     """Kept rows with the raw line only where the line was rejected, so the
     de-duplication shuffle carries text for the few quarantined rows only."""
-    kept = kept_lines(access_log, *extra, keep_line=True)
-    return kept.withColumn("line", F.when(F.col("status") != STATUS_OK, F.col("line")))
+    return kept_lines(access_log, *extra, keep_line=True)
 
 
 def run_batch_ingest(
