@@ -1,8 +1,8 @@
 """Tokenising and validating raw access-log lines.
 
-A line is read the way the original log jobs read it: split on every single
-space (U+0020), trailing empty pieces dropped, token 0 is the client address
-and token 6 the request target.  Nothing is trimmed or decoded.
+A line is read by one fixed rule: split on every single space (U+0020),
+trailing empty pieces dropped, token 0 is the client address and token 6
+the request target.  Nothing is trimmed or decoded.
 
 Everything here returns a Spark ``Column`` built from JVM-side functions, so
 the parse runs inside whole-stage codegen with no Python on the executors.

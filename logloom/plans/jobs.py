@@ -7,7 +7,7 @@ report row and the rejection counters together.  That small aggregated
 table is checkpointed to the cluster's checkpoint folder, and each text
 report is written from it, never from the raw log again.
 
-Reports and their layout (labels are the original report texts):
+Reports and their layout (labels are the fixed report texts):
 
 ==========  =====================================================  ===========
 report      key                                                    extra lines
@@ -38,7 +38,7 @@ from logloom.sources.reports import (
 )
 from logloom.sources.tables import read_access_log
 
-# Report texts, exactly as the original jobs print them.
+# Report texts, exactly as every report has always printed them.
 VISITORS_FOOTER = "总数:"
 BOUNCE_HEADER = "跳出IP为："
 BOUNCE_FOOTER = "跳出率:"
