@@ -262,8 +262,8 @@ class DailySectionSummary:
 
     Each batch adds its new requests' (day, section, ip) tallies to a
     ``cells`` table partitioned by (day, batch), then recounts only the
-    days that batch touched (the join on the partition column prunes the
-    other days) and replaces those days of the ``summary`` table.  The
+    days that batch touched (a handful of dates, used as a partition
+    filter) and replaces those days of the ``summary`` table.  The
     ingest progress is committed last, so a stopped run is redone whole.
     """
 
@@ -290,12 +290,13 @@ class DailySectionSummary:
             F.count("*").alias("hits")
         )
         _overwrite_partitions(cells.withColumn("batch", F.lit(batch)), self.cells_path, "day", "batch")
-        touched = cells.select("day").distinct()
-        if _exists(self.spark, self.cells_path):
-            stored = self.spark.read.parquet(self.cells_path).where(F.col("batch") <= batch)
+        touched = [r[0] for r in cells.select("day").distinct().collect()]
+        if touched:
+            stored = self.spark.read.parquet(self.cells_path).where(
+                (F.col("batch") <= batch) & F.col("day").isin(touched)
+            )
             recount = (
-                stored.join(touched, "day", "left_semi")
-                .groupBy("day", "section", "ip")
+                stored.groupBy("day", "section", "ip")
                 .agg(F.sum("hits").alias("hits"))
                 .groupBy("day", "section")
                 .agg(F.sum("hits").cast("bigint").alias("hits"), F.count("*").alias("distinct_ips"))
