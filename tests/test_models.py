@@ -74,3 +74,24 @@ def test_crawler_classifier_with_one_labeled_class(spark):
     scored = crawler_classifier(requests, labels)
     assert scored.count() == requests.select("ip").distinct().count()
     assert scored.where("crawler_score < 0 or crawler_score > 1").count() == 0
+
+
+def test_anomalous_hours_match_brute_force(spark):
+    import math
+
+    d = sf_dir("0.001")
+    got = Q.anomalous_traffic_hours(spark, d).toPandas().set_index("hour_start")
+    series = Q.M.hourly_series(Q._timed(spark, d)).toPandas()
+    series["hod"] = (series.hour_start + pd.Timedelta(hours=8)).dt.hour
+
+    def lower_median(values):
+        ordered = sorted(values)
+        return ordered[max(math.ceil(0.5 * len(ordered)) - 1, 0)]
+
+    for hod, group in series.groupby("hod"):
+        expected = lower_median(group.actual)
+        spread = lower_median([abs(a - expected) for a in group.actual]) * 1.4826
+        for _, row in group.iterrows():
+            z = (row.actual - expected) / max(spread, 1.0)
+            assert abs(got.loc[row.hour_start, "robust_z"] - z) < 1e-9
+            assert bool(got.loc[row.hour_start, "is_anomaly"]) == (abs(z) > 3.5)
