@@ -95,3 +95,15 @@ def test_anomalous_hours_match_brute_force(spark):
             z = (row.actual - expected) / max(spread, 1.0)
             assert abs(got.loc[row.hour_start, "robust_z"] - z) < 1e-9
             assert bool(got.loc[row.hour_start, "is_anomaly"]) == (abs(z) > 3.5)
+
+
+def test_segments_cover_each_ip_once_with_valid_labels(spark):
+    d = sf_dir("0.001")
+    segs = Q.visitor_segments_kmeans(spark, d).toPandas()
+    assert segs.ip.is_unique
+    assert segs.segment.between(0, 5).all()
+    from logloom.functions.tokens import SECTIONS
+
+    allowed = {name for name, _ in SECTIONS} | {"none"}
+    assert set(segs.top_section) <= allowed
+    assert (segs.hits > 0).all()
