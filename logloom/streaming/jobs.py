@@ -116,8 +116,10 @@ def stream_ingest(stream: DataFrame, root: str, checkpoint: str, trigger: dict |
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         job = IncrementalIngest(spark, root)
         batch = batch_id + 1
-        job.write_rows(batch_df, batch)
-        job.commit(batch, batch_df.agg(F.max("arrived_at")).first()[0])
+        rows = batch_df.persist()
+        job.write_rows(rows, batch)
+        job.commit(batch, rows.agg(F.max("arrived_at")).first()[0])
+        rows.unpersist()
 
     return _start(stream, checkpoint, handle, mode="append", trigger=trigger)
 
@@ -239,10 +241,12 @@ def stream_visitor_sessions(
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         store = IncrementalIngest(spark, f"{root}/store", extra=("request_time",))
         batch = batch_id + 1
-        store.write_rows(batch_df, batch)
+        rows = batch_df.persist()
+        store.write_rows(rows, batch)
         new = store.batch_requests(batch).where(F.col("request_time").isNotNull())
         SessionStore(spark, f"{root}/sessions").apply(new, batch)
-        store.commit(batch, batch_df.agg(F.max("arrived_at")).first()[0])
+        store.commit(batch, rows.agg(F.max("arrived_at")).first()[0])
+        rows.unpersist()
 
     return _start(stream, checkpoint, handle, mode="append", trigger=trigger)
 
