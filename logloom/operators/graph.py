@@ -2,14 +2,15 @@
 referrers: a request for page v whose referrer is page u of the forum's
 own host is a weighted edge u -> v.
 
-The power iteration runs as DataFrame joins and aggregates; edges are
-checkpointed once, and every iteration's rank vector is written to a
-run-owned folder under the cluster's checkpoint folder and read back, so
-lineage stays one iteration long.
+The power iteration runs as DataFrame joins and aggregates.  The link table
+is partitioned by source once and kept; every iteration's rank vector is
+written to a run-owned folder under the cluster's checkpoint folder and
+read back, so lineage stays one iteration long.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +60,16 @@ def pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0).cast("double"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
+    # Links are hash-partitioned by source once and kept in memory (spilling
+    # to disk); each iteration then shuffles only the rank vector to meet
+    # them, never the links themselves.
     links = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
-        .checkpoint(eager=True)
+        .repartition("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    links.count()
     has_out = out_weight.select(F.col("src").alias("page"), F.lit(True).alias("has_out"))
     base = nodes.join(has_out, "page", "left").select(
         "page", F.coalesce("has_out", F.lit(False)).alias("has_out")
@@ -93,4 +99,5 @@ def pagerank(
         ).first()
         if change is not None and change < tolerance:
             break
+    links.unpersist()
     return ranks.select("page", "rank")
