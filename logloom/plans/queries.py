@@ -45,7 +45,11 @@ def rejected_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.ingested_requests(read_access_log(spark, data_dir))
+    """Runs the batch ingestion into a fresh folder (request table and
+    quarantine) and returns the request table as written."""
+    out = I.fresh_folder(spark, "ingest")
+    I.run_batch_ingest(spark, read_access_log(spark, data_dir), f"{out}/requests", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/requests").select(*P.REQUEST_TABLE_COLUMNS)
 
 
 # --- parse steps, one column at a time -----------------------------------------
