@@ -118,3 +118,25 @@ def test_command_line_report(spark, golden_dir, scratch_dir):
     out = os.path.join(scratch_dir, "cli-forum")
     main(["report", "forum", "--data", golden_dir, "--out", out])
     assert _read_text(out) == "10\t2\n2\t1\n"
+
+
+def test_large_report_is_ordered_across_part_files(spark, scratch_dir):
+    from logloom.sources.reports import write_count_report
+
+    # Made-up keys in scrambled order, spread over several partitions.
+    rows = [(f"k{(i * 7919) % 5000}", i % 13 + 1) for i in range(5000)]
+    counts = spark.createDataFrame(rows, "key string, hits bigint").repartition(7)
+    out = os.path.join(scratch_dir, "big")
+    # Keep the sort's partitions apart so the report spans several files.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_count_report(counts, out, "key", total_label="total:")
+    finally:
+        spark.conf.set(key, before)
+    text = _read_text(out).splitlines()
+    assert len(glob.glob(os.path.join(out, "part-*"))) > 1
+    keys = [line.split("\t")[0] for line in text[:-1]]
+    assert keys == sorted(keys, key=lambda k: k.encode())
+    assert text[-1] == "total:\t" + str(sum(h for _, h in rows))
