@@ -90,3 +90,18 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, sf001_log, scr
         S.stream_ingest(S.read_arrivals(spark, landing + "/*"), out, ck).awaitTermination()
     S.stream_ingest(S.read_arrivals(spark, landing + "/*"), out, ck).awaitTermination()
     assert _rows(S.ingested(spark, out)) == _rows(ingested_requests(sf001_log))
+
+
+def test_metrics_read_the_written_request_table(spark, sf001_log, scratch_dir):
+    from logloom.operators import traffic as T
+    from logloom.operators.parse import timed_requests
+
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    run_batch_ingest(spark, sf001_log, table, quarantine)
+    stored = spark.read.parquet(table).where(F.col("request_time").isNotNull())
+    from_table = Counter(map(tuple, T.daily_traffic(stored).collect()))
+    from_log = Counter(map(tuple, T.daily_traffic(timed_requests(sf001_log)).collect()))
+    assert from_table == from_log
+    codes_table = Counter(map(tuple, T.status_code_counts(spark.read.parquet(table)).collect()))
+    codes_log = Counter(map(tuple, T.status_code_counts(ingested_requests(sf001_log, "status_code")).collect()))
+    assert codes_table == codes_log
