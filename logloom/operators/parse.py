@@ -51,29 +51,34 @@ LINE_FIELDS: dict[str, callable] = {
 }
 
 
-def _tokens(df: DataFrame, line: str) -> DataFrame:
+def _tokens(df: DataFrame, line: str, with_codes: bool = False) -> DataFrame:
     """Add ip (token 0) and url (token 6), splitting each line once.
 
     One split, bounded at eight pieces, feeds both tokens: the pieces before
     the bound are exactly those of a full split once trailing spaces are
     trimmed.  Token 0 of an empty line is '' and of an all-space line NULL.
+    ``with_codes`` bounds the split at eleven pieces and also keeps tokens
+    8 and 9 (status code and bytes) as ``_tok8`` and ``_tok9``.
     """
     raw = F.col(line)
-    split_once = df.select("*", F.split(F.rtrim(raw, F.lit(" ")), " ", 8).alias("_tokens"))
+    bound = 11 if with_codes else 8
+    split_once = df.select("*", F.split(F.rtrim(raw, F.lit(" ")), " ", bound).alias("_tokens"))
     first = F.get(F.col("_tokens"), 0)
     ip = (
         F.when(raw == "", F.lit(""))
         .when((F.size("_tokens") == 1) & (first == ""), F.lit(None).cast("string"))
         .otherwise(first)
     )
-    pair = F.struct(ip.alias("ip"), F.get(F.col("_tokens"), 6).alias("url"))
-    return split_once.select(*df.columns, F.inline(F.array(pair)))
+    fields = [ip.alias("ip"), F.get(F.col("_tokens"), 6).alias("url")]
+    if with_codes:
+        fields += [F.get(F.col("_tokens"), 8).alias("_tok8"), F.get(F.col("_tokens"), 9).alias("_tok9")]
+    return split_once.select(*df.columns, F.inline(F.array(F.struct(*fields))))
 
 
-def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
+def parse_access_log(lines: DataFrame, line: str = "line", with_codes: bool = False) -> DataFrame:
     """Every input row, plus ip (token 0), url (token 6) and status
     ('ok', 'bad_ip', 'short_line' or 'bad_url')."""
-    return _tokens(lines, line).withColumn("status", parse_status("ip", "url"))
+    return _tokens(lines, line, with_codes).withColumn("status", parse_status("ip", "url"))
 
 
 def _with_request_fields(parsed: DataFrame) -> DataFrame:
@@ -130,11 +135,24 @@ def rejected_line_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def _line_field(name: str, line: str) -> Column:
-    try:
-        return LINE_FIELDS[name](line).alias(name)
-    except KeyError:
-        raise ValueError(f"unknown line field {name!r}; known: {sorted(LINE_FIELDS)}") from None
+def _line_fields(parsed: DataFrame, extra: tuple[str, ...], line: str) -> tuple[DataFrame, list[Column]]:
+    """Columns for the requested line fields, sharing splits: status code
+    and bytes come from the parser's own token split, referrer and agent
+    from one split of the line at its quotes."""
+    unknown = [n for n in extra if n not in LINE_FIELDS]
+    if unknown:
+        raise ValueError(f"unknown line fields {unknown}; known: {sorted(LINE_FIELDS)}")
+    if "referrer" in extra or "agent" in extra:
+        parsed = parsed.withColumn("_quotes", F.split(F.col(line), '"', 7))
+    quotes = F.col("_quotes")
+    made = {
+        "request_time": lambda: request_time_of(line),
+        "status_code": lambda: F.when(F.col("_tok8").rlike(r"\A[0-9]{3}\z"), F.col("_tok8")),
+        "bytes": lambda: F.when(F.col("_tok9").rlike(r"\A[0-9]{1,18}\z"), F.col("_tok9").cast("bigint")),
+        "referrer": lambda: F.when(F.size(quotes) >= 5, F.get(quotes, 3)),
+        "agent": lambda: F.when(F.size(quotes) >= 7, F.get(quotes, 5)),
+    }
+    return parsed, [made[n]().alias(n) for n in extra]
 
 
 def kept_lines(access_log: DataFrame, *extra: str, keep_line: bool = False) -> DataFrame:
@@ -147,9 +165,11 @@ def kept_lines(access_log: DataFrame, *extra: str, keep_line: bool = False) -> D
     Copies with equal (log_file, line_no, arrived_at) are identical rows,
     so the minimum over (arrived_at, fields...) picks the earliest copy.
     """
-    parsed = _with_request_fields(parse_access_log(access_log))
+    with_codes = "status_code" in extra or "bytes" in extra
+    parsed = _with_request_fields(parse_access_log(access_log, with_codes=with_codes))
+    parsed, extra_cols = _line_fields(parsed, tuple(extra), "line")
     payload = ["arrived_at", "status", *REQUEST_FIELDS]
-    cols = [F.col(c) for c in payload] + [_line_field(n, "line") for n in extra]
+    cols = [F.col(c) for c in payload] + extra_cols
     if keep_line:
         cols.append(F.when(F.col("status") != STATUS_OK, F.col("line")).alias("line"))
     first = (
