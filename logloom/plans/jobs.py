@@ -23,6 +23,7 @@ space       profile uid text                                       total line
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,8 @@ SECTION_LABELS = {
 KEYED_REPORTS = {"search": "search_term", "forum": "forum_id", "space": "space_uid"}
 SECTION_NAMES = tuple(name for name, _ in SECTIONS)
 REJECTED = "rejected"
+# Report writes submitted at once by the suite.
+REPORT_WRITERS = 4
 
 
 @dataclass(frozen=True)
@@ -196,9 +199,15 @@ def _run(lines: DataFrame, jobs: list[Job], out_dir: str, single: bool, mode: st
     wanted = tuple(sorted({r for j in jobs for r in j.reports}))
     tallied = _materialise(tally(lines, wanted))
     rejected = _rows(tallied, REJECTED).select(F.col("key").alias("status"), F.col("hits").alias("n_lines"))
-    for job in jobs:
-        path = out_dir if single else f"{out_dir.rstrip('/')}/{job.name}"
-        write_job(tallied, job, path, mode)
+    paths = [out_dir if single else f"{out_dir.rstrip('/')}/{job.name}" for job in jobs]
+    if len(jobs) == 1:
+        write_job(tallied, jobs[0], paths[0], mode)
+    else:
+        # The reports are independent reads of the small checkpointed tally;
+        # submitting them together lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+            for done in [pool.submit(write_job, tallied, job, path, mode) for job, path in zip(jobs, paths)]:
+                done.result()
     return tallied.where(F.col("report") != REJECTED), rejected
 
 
