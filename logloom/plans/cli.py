@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     for p in (report, suite, ingest, query):
         p.add_argument("--data", required=True)
         p.add_argument("--out", required=True)
+    ingest.add_argument("--replace", action="store_true", help="replace tables of an earlier run")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"logloom-{args.command}").getOrCreate()
@@ -45,7 +46,10 @@ def main(argv: list[str] | None = None) -> None:
         rejected.show(truncate=False)
     elif args.command == "ingest":
         out = args.out.rstrip("/")
-        counts = I.run_batch_ingest(spark, read_access_log(spark, args.data), f"{out}/requests", f"{out}/quarantine")
+        mode = "overwrite" if args.replace else "errorifexists"
+        counts = I.run_batch_ingest(
+            spark, read_access_log(spark, args.data), f"{out}/requests", f"{out}/quarantine", mode=mode
+        )
         counts.show(truncate=False)
     else:
         getattr(Q, args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)

@@ -1,15 +1,17 @@
 """Ingestion jobs: raw log rows in, the request table and a quarantine out.
 
 * ``run_batch_ingest`` rebuilds both tables from the whole log; a rerun
-  replaces them.
+  asked to overwrite replaces them.
 * ``export_requests_by_day`` writes the request table partitioned by site
-  day; a rerun replaces the days it touches and leaves the others alone.
+  day; a rerun asked to overwrite replaces the days it touches and leaves
+  the others alone.
 * ``IncrementalIngest`` processes arrivals in batches by ``arrived_at``.
   Each run takes only rows after the recorded progress, keeps one row per
   (log_file, line_no) (the earliest arrival; later copies of a stored
   position are ignored), and records progress after its data is written.
   Every batch writes its own partition with overwrite, so a run stopped
-  between writing and recording progress is simply redone.
+  between writing and recording progress is simply redone: the only files
+  replaced are that batch's own, inside the job's own store.
 * ``DailySectionSummary`` keeps a (day, section) summary current after
   every incremental batch by recounting only the days that batch touched.
 
@@ -43,35 +45,35 @@ def run_batch_ingest(
     table_path: str,
     quarantine_path: str,
     extra: tuple[str, ...] = tuple(LINE_FIELDS),
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Write the request table and the quarantine; return (status, n_lines)
-    over the kept rows.  Reruns overwrite both tables.
+    over the kept rows.  By default an existing table is an error; a rerun
+    that should replace the earlier tables passes ``mode="overwrite"``, so
+    the tables are replaced, never appended to.
 
     The request table also carries the ``extra`` line fields (request time,
     status code, bytes, referrer, agent by default), so the traffic metrics
     can run from it without parsing or de-duplicating the raw log again."""
     kept = _kept_with_rejects(access_log, *extra).checkpoint(eager=True)
-    kept.where(F.col("status") == STATUS_OK).select(*REQUEST_TABLE_COLUMNS, *extra).write.mode(
-        "overwrite"
-    ).parquet(table_path)
-    kept.where(F.col("status") != STATUS_OK).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-        quarantine_path
+    kept.where(F.col("status") == STATUS_OK).select(*REQUEST_TABLE_COLUMNS, *extra).write.mode(mode).parquet(
+        table_path
     )
+    kept.where(F.col("status") != STATUS_OK).select(*QUARANTINE_COLUMNS).write.mode(mode).parquet(quarantine_path)
     return kept.groupBy("status").agg(F.count("*").alias("n_lines"))
 
 
-def export_requests_by_day(requests_with_time: DataFrame, path: str) -> DataFrame:
+def export_requests_by_day(requests_with_time: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write requests as Parquet partitioned by site ``day`` (NULL for
-    untimed requests), replacing only the days present; return (day,
-    requests) read back from the written table."""
+    untimed requests); return (day, requests) read back from the written
+    table.  By default an existing export is an error; with
+    ``mode="overwrite"`` a rerun replaces exactly the days it writes and
+    leaves the other days in place, never duplicating a day."""
     rows = requests_with_time.withColumn("day", site_day_of("request_time"))
-    (
-        rows.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    writer = rows.repartition("day").write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day").parquet(path)
     written = requests_with_time.sparkSession.read.parquet(path)
     return written.groupBy("day").agg(F.count("*").alias("requests"))
 

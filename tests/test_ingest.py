@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from logloom.operators.parse import REQUEST_TABLE_COLUMNS, ingested_requests
@@ -26,7 +28,9 @@ def _rows(df):
 def test_batch_ingest_writes_table_and_quarantine(spark, sf001_log, scratch_dir):
     table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
     counts = {r[0]: r[1] for r in run_batch_ingest(spark, sf001_log, table, quarantine).collect()}
-    run_batch_ingest(spark, sf001_log, table, quarantine)
+    with pytest.raises(Exception):
+        run_batch_ingest(spark, sf001_log, table, quarantine)
+    run_batch_ingest(spark, sf001_log, table, quarantine, mode="overwrite")
     stored = spark.read.parquet(table)
     assert stored.count() == counts["ok"]
     assert _rows(stored) == _rows(ingested_requests(sf001_log))
@@ -71,7 +75,7 @@ def test_partitioned_export_replaces_partitions(spark, sf001_log, scratch_dir):
     path = os.path.join(scratch_dir, "by_day")
     rows = req(sf001_log, "request_time")
     first = Counter(map(tuple, export_requests_by_day(rows, path).collect()))
-    second = Counter(map(tuple, export_requests_by_day(rows, path).collect()))
+    second = Counter(map(tuple, export_requests_by_day(rows, path, mode="overwrite").collect()))
     assert first == second
     assert sum(n for (_, n), c in first.items()) == rows.count()
 
