@@ -14,6 +14,13 @@ state store provider for such state.
 
 Jobs emit updated keys per micro-batch ("update" mode); ``latest`` reads
 the current value of every key back from a result table.
+
+The aggregating jobs count each (log_file, line_no) once through streaming
+de-duplication, which keeps the first copy a micro-batch sees.  Copies of a
+position carry the same line, so any copy gives the same counts; where
+copies could differ, land one file copy per file and read with
+``files_per_trigger=1`` so that each micro-batch holds one arrival.  The
+ingestion and session jobs apply the earliest-arrival rule exactly.
 """
 
 from __future__ import annotations
