@@ -140,3 +140,15 @@ def test_large_report_is_ordered_across_part_files(spark, scratch_dir):
     keys = [line.split("\t")[0] for line in text[:-1]]
     assert keys == sorted(keys, key=lambda k: k.encode())
     assert text[-1] == "total:\t" + str(sum(h for _, h in rows))
+
+
+def test_command_line_ingest_replaces_only_when_asked(spark, golden_dir, scratch_dir):
+    from logloom.plans.cli import main
+
+    out = os.path.join(scratch_dir, "cli-ingest")
+    main(["ingest", "--data", golden_dir, "--out", out])
+    with pytest.raises(Exception):
+        main(["ingest", "--data", golden_dir, "--out", out])
+    main(["ingest", "--data", golden_dir, "--out", out, "--replace"])
+    assert spark.read.parquet(os.path.join(out, "requests")).count() == 21
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
