@@ -58,10 +58,15 @@ def approx_bytes_quantiles_by_section(requests: DataFrame, qs=BYTES_QUANTILES) -
     )
 
 
-def sampled_section_share(requests: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
-    """Per section seen in a Bernoulli sample: sample_hits and est_share.
+def sampled_positions(log: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """The rows whose line position falls in a sample drawn by a keyed hash."""
+    draw = F.pmod(F.xxhash64("log_file", "line_no", F.lit(seed)), F.lit(1_000_000))
+    return log.where(draw < int(fraction * 1_000_000))
+
+
+def section_share(sample: DataFrame) -> DataFrame:
+    """Per section seen in a sample of requests: sample_hits and est_share.
     The standard error of a share p is sqrt(p (1 - p) / n) for n sampled rows."""
-    sample = requests.sample(withReplacement=False, fraction=fraction, seed=seed)
     per = sample.groupBy("section").agg(F.count("*").alias("sample_hits"))
     everything = Window.partitionBy()
     return per.withColumn("est_share", F.col("sample_hits") / F.sum("sample_hits").over(everything))

@@ -40,7 +40,8 @@ def pagerank(
     """(page, rank) for every node of a weighted edge list (src, dst, weight).
 
     r = (1 - d)/N + d (sum over u->v of r(u) w(u,v)/W(u) + dangling mass / N),
-    iterated until the L1 change is below ``tolerance``.
+    iterated until the L1 change is below ``tolerance``; it is an error if
+    ``max_iterations`` do not get there.
 
     Each iteration writes the rank vector (one row per node) as Parquet to
     one of two run-owned folders under the checkpoint folder, alternating,
@@ -50,6 +51,7 @@ def pagerank(
     dangling mass.
     """
     spark = edges.sparkSession
+    edges = edges.checkpoint(eager=True)  # read three times below
     nodes = (
         edges.select(F.col("src").alias("page"))
         .unionByName(edges.select(F.col("dst").alias("page")))
@@ -100,4 +102,6 @@ def pagerank(
         if change is not None and change < tolerance:
             break
     links.unpersist()
+    if change is None or change >= tolerance:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_iterations} iterations; tolerance is {tolerance}")
     return ranks.select("page", "rank")

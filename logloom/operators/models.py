@@ -83,24 +83,34 @@ def crawler_features(requests: DataFrame) -> DataFrame:
 def _classifier() -> tuple[VectorAssembler, StandardScaler, LogisticRegression]:
     assembler = VectorAssembler(inputCols=list(CRAWLER_FEATURES), outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", regParam=0.01, maxIter=100)
     return assembler, scaler, lr
 
 
 def _fit_score(train: DataFrame, score: DataFrame) -> DataFrame:
     assembler, scaler, lr = _classifier()
-    train_v = assembler.transform(train)
+    train_v = assembler.transform(_with_priors(train))
     scaler_model = scaler.fit(train_v)
     model = lr.fit(scaler_model.transform(train_v))
     scored = model.transform(scaler_model.transform(assembler.transform(score)))
     return scored.select("ip", vector_to_array("probability").getItem(1).alias("crawler_score"))
 
 
-def _rule_score(features: DataFrame) -> DataFrame:
-    """Label-free fallback when a training set lacks one of the classes:
-    self-declared bot agents and robots.txt readers score high."""
-    score = F.greatest(F.col("bot_agent"), F.col("robots") * F.lit(0.75))
-    return features.select("ip", score.cast("double").alias("crawler_score"))
+# Feature values of a typical visitor of each kind, self-declared crawler and
+# browser.  They join every training set with little weight, so that a model
+# can be fitted whatever labels there are.
+PRIOR_ROWS = (
+    (1.0, {"bot_agent": 1.0, "robots": 1.0, "no_referrer_share": 1.0}),
+    (0.0, {"static_share": 0.5, "section_share": 0.3}),
+)
+PRIOR_WEIGHT = 0.5
+
+
+def _with_priors(train: DataFrame) -> DataFrame:
+    columns = ["y", *CRAWLER_FEATURES, "weight"]
+    rows = [(y, *(values.get(c, 0.0) for c in CRAWLER_FEATURES), PRIOR_WEIGHT) for y, values in PRIOR_ROWS]
+    priors = train.sparkSession.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    return train.withColumn("weight", F.lit(1.0)).select(*columns).unionByName(priors)
 
 
 def crawler_classifier(requests: DataFrame, ip_labels: DataFrame, folds: int = 5) -> DataFrame:
@@ -110,28 +120,15 @@ def crawler_classifier(requests: DataFrame, ip_labels: DataFrame, folds: int = 5
     and its score comes from a model trained on the other folds only.
     Unlabeled ips are scored by a model trained on every label.  The
     per-ip features are checkpointed once; the six fits read them from
-    there instead of re-running the request pipeline.  A training set that
-    lacks one class falls back to a label-free rule score.
+    there instead of re-running the request pipeline.  Two typical rows of
+    little weight stand in every training set, also one that lacks a class.
     """
     feats = crawler_features(requests).na.fill(0.0).checkpoint(eager=True)
     labels = ip_labels.select("ip", (F.col("label") == "crawler").cast("double").alias("y"))
     labeled = feats.join(labels, "ip").withColumn("fold", F.pmod(F.xxhash64("ip"), F.lit(folds)))
     unlabeled = feats.join(labels, "ip", "left_anti")
-    # Class counts per fold: a handful of numbers, enough to see which
-    # training sets can fit a model at all.
-    counts = {(r["fold"], r["y"]): r["n"] for r in labeled.groupBy("fold", "y").agg(F.count("*").alias("n")).collect()}
-
-    def trainable(excluded: int | None) -> bool:
-        classes = {y for (f, y), n in counts.items() if n > 0 and f != excluded}
-        return classes == {0.0, 1.0}
-
-    def score(train: DataFrame, target: DataFrame, ok: bool) -> DataFrame:
-        return _fit_score(train, target) if ok else _rule_score(target)
-
-    parts = [
-        score(labeled.where(F.col("fold") != f), labeled.where(F.col("fold") == f), trainable(f)) for f in range(folds)
-    ]
-    parts.append(score(labeled, unlabeled, trainable(None)))
+    parts = [_fit_score(labeled.where(F.col("fold") != f), labeled.where(F.col("fold") == f)) for f in range(folds)]
+    parts.append(_fit_score(labeled, unlabeled))
     scored = reduce(DataFrame.unionByName, parts)
     return scored.select("ip", "crawler_score", (F.col("crawler_score") >= 0.5).alias("is_crawler"))
 
@@ -227,6 +224,8 @@ def visitor_segments_kmeans(log: DataFrame, k: int = 6, seed: int = 7) -> DataFr
     vec = VectorAssembler(inputCols=cols + ["log_hits"], outputCol="features")
     profile = profile.withColumn("log_hits", F.log1p("hits") / F.lit(10.0)).checkpoint(eager=True)
     data = vec.transform(profile)
+    if profile.isEmpty():
+        return profile.select("ip", F.lit(0).alias("segment"), "hits", F.lit("").alias("top_section"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(data)
     out = model.transform(data)
     top = F.greatest(*[F.struct(F.col(c).alias("v"), F.lit(c[2:]).alias("name")) for c in cols]).getField("name")

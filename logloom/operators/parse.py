@@ -155,12 +155,15 @@ def _line_fields(parsed: DataFrame, extra: tuple[str, ...], line: str) -> tuple[
     return parsed, [made[n]().alias(n) for n in extra]
 
 
-def kept_lines(access_log: DataFrame, *extra: str, keep_line: bool = False) -> DataFrame:
+def kept_lines(
+    access_log: DataFrame, *extra: str, fields: tuple[str, ...] = REQUEST_FIELDS, keep_line: bool = False
+) -> DataFrame:
     """One row per (log_file, line_no): the copy with the earliest arrival,
-    parsed, with its status.  ``extra`` names fields of ``LINE_FIELDS``.
+    parsed, with its status.  ``extra`` names fields of ``LINE_FIELDS``;
+    ``fields`` are the request fields to keep.
 
-    The line is parsed before the shuffle and only the narrow parsed fields
-    are shuffled; ``keep_line`` also carries the raw text of rejected rows
+    The line is parsed before the shuffle and only the named fields are
+    shuffled; ``keep_line`` also carries the raw text of rejected rows
     (for a quarantine), and NULL for accepted ones.
     Copies with equal (log_file, line_no, arrived_at) are identical rows,
     so the minimum over (arrived_at, fields...) picks the earliest copy.
@@ -168,7 +171,7 @@ def kept_lines(access_log: DataFrame, *extra: str, keep_line: bool = False) -> D
     with_codes = "status_code" in extra or "bytes" in extra
     parsed = _with_request_fields(parse_access_log(access_log, with_codes=with_codes))
     parsed, extra_cols = _line_fields(parsed, tuple(extra), "line")
-    payload = ["arrived_at", "status", *REQUEST_FIELDS]
+    payload = ["arrived_at", "status", *fields]
     cols = [F.col(c) for c in payload] + extra_cols
     if keep_line:
         cols.append(F.when(F.col("status") != STATUS_OK, F.col("line")).alias("line"))
@@ -180,16 +183,18 @@ def kept_lines(access_log: DataFrame, *extra: str, keep_line: bool = False) -> D
     return first.select("log_file", "line_no", "row.*")
 
 
-def ingested_requests(access_log: DataFrame, *extra: str) -> DataFrame:
-    """The request table: kept copies with status ok, plus ``extra`` fields."""
-    kept = kept_lines(access_log, *extra)
-    return kept.where(F.col("status") == STATUS_OK).select(*REQUEST_TABLE_COLUMNS, *extra)
+def ingested_requests(access_log: DataFrame, *extra: str, fields: tuple[str, ...] = REQUEST_FIELDS) -> DataFrame:
+    """The request table: kept copies with status ok, with ``fields`` and the
+    ``extra`` line fields.  Callers that name only what they read keep the
+    de-duplication shuffle small."""
+    kept = kept_lines(access_log, *extra, fields=fields)
+    return kept.where(F.col("status") == STATUS_OK).select("log_file", "line_no", "arrived_at", *fields, *extra)
 
 
-def timed_requests(access_log: DataFrame, *extra: str) -> DataFrame:
+def timed_requests(access_log: DataFrame, *extra: str, fields: tuple[str, ...] = REQUEST_FIELDS) -> DataFrame:
     """Ingested requests that carry a readable request time."""
-    fields = ("request_time",) + tuple(e for e in extra if e != "request_time")
-    return ingested_requests(access_log, *fields).where(F.col("request_time").isNotNull())
+    extra = ("request_time",) + tuple(e for e in extra if e != "request_time")
+    return ingested_requests(access_log, *extra, fields=fields).where(F.col("request_time").isNotNull())
 
 
 # DuckDB: parse_access_log over access_log.

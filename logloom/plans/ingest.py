@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.fields import REQUEST_LINE_FIELDS_SQL, site_day_of
 from logloom.functions.tokens import REQUESTS_SQL
-from logloom.sources.scratch import checkpoint_folder, fresh_folder
+from logloom.sources.scratch import checkpoint_folder, fresh_folder, path_exists
 from logloom.operators.parse import LINE_FIELDS, REQUEST_TABLE_COLUMNS, STATUS_OK, kept_lines
 
 QUARANTINE_COLUMNS = ("log_file", "line_no", "arrived_at", "line", "status")
@@ -70,22 +70,23 @@ def export_requests_by_day(requests_with_time: DataFrame, path: str, mode: str =
     ``mode="overwrite"`` a rerun replaces exactly the days it writes and
     leaves the other days in place, never duplicating a day."""
     rows = requests_with_time.withColumn("day", site_day_of("request_time"))
-    writer = rows.repartition("day").write.mode(mode)
+    # Days are gathered, but a large one is split over several tasks.
+    writer = rows.hint("rebalance", "day").write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(path)
-    written = requests_with_time.sparkSession.read.parquet(path)
+    written = requests_with_time.sparkSession.read.schema(rows.schema).parquet(path)
     return written.groupBy("day").agg(F.count("*").alias("requests"))
 
 
 # --- incremental ingestion ------------------------------------------------------
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, without rows if nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
@@ -103,6 +104,18 @@ def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
 FILE_DAY_PATTERN = r"access-([0-9]{8})[0-9]{2}[.]log"
 NO_FILE_DAY = "none"
 
+COLUMN_TYPES = {
+    "line_no": "bigint",
+    "arrived_at": "timestamp",
+    "request_time": "timestamp",
+    "bytes": "bigint",
+    "batch": "int",
+}
+
+
+def _schema(*columns: str) -> str:
+    return ", ".join(f"{c} {COLUMN_TYPES.get(c, 'string')}" for c in columns)
+
 
 def file_day_of(log_file: str = "log_file") -> F.Column:
     day = F.regexp_extract(F.col(log_file), FILE_DAY_PATTERN, 1)
@@ -117,7 +130,10 @@ class IncrementalIngest:
     (kind, file_day, batch): kind ``request`` holds the request table rows,
     kind ``quarantine`` the rejected lines with their text.  Each batch is
     written once, in one job, replacing exactly its own partitions; its
-    progress goes to ``root/progress`` afterwards.  ``extra`` names line
+    progress goes to ``root/progress`` afterwards.  Every attempt at a batch
+    is announced in ``root/attempts`` and gets a number of its own, and
+    readers take only numbers that progress was recorded for, so what a
+    stopped run left behind is never seen.  ``extra`` names line
     fields (see ``LINE_FIELDS``) stored with the request rows.
 
     A batch only needs the stored positions of the file days it touches:
@@ -136,29 +152,37 @@ class IncrementalIngest:
     def progress_path(self) -> str:
         return f"{self.root}/progress"
 
+    @property
+    def attempts_path(self) -> str:
+        return f"{self.root}/attempts"
+
+    def committed(self) -> DataFrame:
+        """(upto, batch) of every batch whose progress was recorded."""
+        return read_stored(self.spark, self.progress_path, "upto timestamp, batch int")
+
     def progress(self) -> tuple[int, object]:
-        """(last committed batch number, arrived_at it covered up to)."""
-        if not _exists(self.spark, self.progress_path):
-            return 0, None
-        row = (
-            self.spark.read.parquet(self.progress_path)
-            .agg(F.max_by("upto", "batch").alias("upto"), F.max("batch").alias("batch"))
-            .first()
-        )
+        """(last committed batch number, arrived_at covered so far)."""
+        row = self.committed().agg(F.max("upto").alias("upto"), F.max("batch").alias("batch")).first()
         return (row["batch"] or 0), row["upto"]
 
-    def _positions(self, upto_batch: int) -> DataFrame | None:
-        if upto_batch <= 0 or not _exists(self.spark, self.positions_path):
-            return None
-        return self.spark.read.parquet(self.positions_path).where(F.col("batch") <= upto_batch)
+    def next_batch(self) -> int:
+        """Announce a new attempt and return its number, never used before."""
+        attempts = read_stored(self.spark, self.attempts_path, "started boolean, batch int")
+        batch = max(attempts.agg(F.max("batch")).first()[0] or 0, self.progress()[0]) + 1
+        _overwrite_partitions(self.spark.createDataFrame([(True, batch)], "started boolean, batch int"), self.attempts_path, "batch")
+        return batch
+
+    def _stored(self) -> DataFrame:
+        columns = [*QUARANTINE_COLUMNS, *(c for c in REQUEST_TABLE_COLUMNS + tuple(self.extra) if c not in QUARANTINE_COLUMNS)]
+        return read_stored(self.spark, self.positions_path, _schema(*columns, "kind", "file_day", "batch"))
 
-    def _stored_keys(self, before: int, days: list[str]) -> DataFrame | None:
-        """Positions stored by batches numbered below ``before`` in files of
-        the given file days."""
-        stored = self._positions(before - 1)
-        if stored is None:
-            return None
-        return stored.where(F.col("file_day").cast("string").isin(days)).select("log_file", "line_no")
+    def _positions(self) -> DataFrame:
+        return self._stored().join(self.committed().select("batch"), "batch", "left_semi")
+
+    def _stored_keys(self, batch: int, days: list[str]) -> DataFrame:
+        """Positions stored by other batches in files of the given file days."""
+        stored = self._positions().where(F.col("batch") != batch)
+        return stored.where(F.col("file_day").isin(days)).select("log_file", "line_no")
 
     def write_rows(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` (raw log rows) as batch ``batch``: keep the earliest
@@ -166,9 +190,7 @@ class IncrementalIngest:
         replace this batch's partitions in one write."""
         days = [r[0] for r in rows.select(file_day_of().alias("d")).distinct().collect()]
         kept = _kept_with_rejects(rows, *self.extra)
-        stored = self._stored_keys(batch, days)
-        if stored is not None:
-            kept = kept.join(stored, ["log_file", "line_no"], "left_anti")
+        kept = kept.join(self._stored_keys(batch, days), ["log_file", "line_no"], "left_anti")
         kind = F.when(F.col("status") == STATUS_OK, F.lit("request")).otherwise(F.lit("quarantine"))
         out = kept.select(
             *QUARANTINE_COLUMNS,
@@ -182,16 +204,16 @@ class IncrementalIngest:
     def write_batch(self, access_log: DataFrame, upto=None) -> tuple[int, object]:
         """Write the next batch's data (not its progress).  Returns (batch
         number, arrival time it covers up to)."""
-        done, since = self.progress()
+        batch, since = self.next_batch(), self.progress()[1]
         rows = access_log
         if since is not None:
             rows = rows.where(F.col("arrived_at") > F.lit(since))
         if upto is not None:
             rows = rows.where(F.col("arrived_at") <= F.lit(upto))
-        self.write_rows(rows, done + 1)
+        self.write_rows(rows, batch)
         if upto is None:
             upto = rows.agg(F.max("arrived_at")).first()[0] or since
-        return done + 1, upto
+        return batch, upto
 
     def commit(self, batch: int, upto) -> None:
         """Record durably that ``batch`` covers arrivals up to ``upto``."""
@@ -205,29 +227,17 @@ class IncrementalIngest:
         self.commit(batch, covered)
         return batch
 
-    def stored_requests(self, upto_batch: int) -> DataFrame:
-        """Request rows (with ``extra`` fields and ``batch``) of batches up to
-        ``upto_batch``, committed or not."""
-        rows = self._positions(upto_batch)
-        if rows is None:
-            raise RuntimeError("nothing has been ingested yet")
-        return rows.where(F.col("kind") == "request")
-
     def batch_requests(self, batch: int) -> DataFrame:
-        return self.stored_requests(batch).where(F.col("batch") == batch)
+        """Request rows (with ``extra`` fields) of one batch, committed or not."""
+        return self._stored().where((F.col("batch") == batch) & (F.col("kind") == "request"))
 
     def requests(self) -> DataFrame:
         """The stored request table (committed batches only)."""
-        done, _ = self.progress()
-        return self.stored_requests(done).select(*REQUEST_TABLE_COLUMNS)
+        return self._positions().where(F.col("kind") == "request").select(*REQUEST_TABLE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Rejected lines of committed batches, each position once."""
-        done, _ = self.progress()
-        rows = self._positions(done)
-        if rows is None:
-            raise RuntimeError("nothing has been ingested yet")
-        return rows.where(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
+        return self._positions().where(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def arrival_cut_points(access_log: DataFrame, n_batches: int) -> list:
@@ -265,8 +275,8 @@ class DailySectionSummary:
     Each batch adds its new requests' (day, section, ip) tallies to a
     ``cells`` table partitioned by (day, batch), then recounts only the
     days that batch touched (a handful of dates, used as a partition
-    filter) and replaces those days of the ``summary`` table.  The
-    ingest progress is committed last, so a stopped run is redone whole.
+    filter) into the ``summary`` table.  The ingest progress is committed
+    last, and of each day the newest committed recount counts.
     """
 
     spark: SparkSession
@@ -294,21 +304,25 @@ class DailySectionSummary:
         _overwrite_partitions(cells.withColumn("batch", F.lit(batch)), self.cells_path, "day", "batch")
         touched = [r[0] for r in cells.select("day").distinct().collect()]
         if touched:
-            stored = self.spark.read.parquet(self.cells_path).where(
-                (F.col("batch") <= batch) & F.col("day").isin(touched)
-            )
+            counted = ingest.committed().select("batch").unionByName(self.spark.createDataFrame([(batch,)], "batch int"))
+            cells_schema = "section string, ip string, hits bigint, day date, batch int"
+            stored = read_stored(self.spark, self.cells_path, cells_schema).where(F.col("day").isin(touched))
+            stored = stored.join(counted, "batch", "left_semi")
             recount = (
                 stored.groupBy("day", "section", "ip")
                 .agg(F.sum("hits").alias("hits"))
                 .groupBy("day", "section")
                 .agg(F.sum("hits").cast("bigint").alias("hits"), F.count("*").alias("distinct_ips"))
             )
-            _overwrite_partitions(recount, self.summary_path, "day")
+            _overwrite_partitions(recount.withColumn("batch", F.lit(batch)), self.summary_path, "batch")
         ingest.commit(batch, covered)
         return batch
 
     def summary(self) -> DataFrame:
-        return self.spark.read.parquet(self.summary_path).select("day", "section", "hits", "distinct_ips")
+        recounts = read_stored(self.spark, self.summary_path, "day date, section string, hits bigint, distinct_ips bigint, batch int")
+        recounts = recounts.join(self.ingest.committed().select("batch"), "batch", "left_semi")
+        newest = recounts.groupBy("day").agg(F.max("batch").alias("batch"))
+        return recounts.join(newest, ["day", "batch"]).select("day", "section", "hits", "distinct_ips")
 
 
 # --- DuckDB oracle SQL ------------------------------------------------------

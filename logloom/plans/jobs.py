@@ -37,7 +37,8 @@ from logloom.sources.reports import (
     write_list_report,
     write_split_report,
 )
-from logloom.sources.tables import read_access_log
+from logloom.sources.scratch import path_exists
+from logloom.sources.tables import read_lines
 
 # Report texts, exactly as every report has always printed them.
 VISITORS_FOOTER = "总数:"
@@ -180,7 +181,7 @@ def write_job(tallied: DataFrame, job: Job, path: str, mode: str = "errorifexist
         write_count_report(rows, path, "key", total_label=job.label, mode=mode)
     elif job.layout == "split":
         rows = _rows(tallied, *job.reports).select(F.col("report").alias("section"), F.col("key").alias("ip"), "hits")
-        write_split_report(rows, path, "section", "ip", mode=mode)
+        write_split_report(rows, path, "section", "ip", mode=mode, variants=job.reports)
     else:
         raise ValueError(f"unknown layout {job.layout!r}")
 
@@ -197,9 +198,12 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 def _run(lines: DataFrame, jobs: list[Job], out_dir: str, single: bool, mode: str) -> tuple[DataFrame, DataFrame]:
     wanted = tuple(sorted({r for j in jobs for r in j.reports}))
+    paths = [out_dir if single else f"{out_dir.rstrip('/')}/{job.name}" for job in jobs]
+    taken = [path for path in paths if path_exists(lines.sparkSession, path)]
+    if taken and mode == "errorifexists":
+        raise FileExistsError(f"nothing was written, since there is output already: {', '.join(taken)}")
     tallied = _materialise(tally(lines, wanted))
     rejected = _rows(tallied, REJECTED).select(F.col("key").alias("status"), F.col("hits").alias("n_lines"))
-    paths = [out_dir if single else f"{out_dir.rstrip('/')}/{job.name}" for job in jobs]
     if len(jobs) == 1:
         write_job(tallied, jobs[0], paths[0], mode)
     else:
@@ -214,9 +218,9 @@ def _run(lines: DataFrame, jobs: list[Job], out_dir: str, single: bool, mode: st
 def run_report_job(
     spark: SparkSession, name: str, data_dir: str, out_path: str, mode: str = "errorifexists"
 ) -> tuple[DataFrame, DataFrame]:
-    """Run one report job over ``data_dir``'s access_log and write its text
-    report to ``out_path``.  Returns (report rows, rejected-line counts)."""
-    lines = read_access_log(spark, data_dir).select("line")
+    """Run one report job over the log lines in ``data_dir`` (a table folder or
+    a folder of text files) and write its text report to ``out_path``.  Returns (report rows, rejected-line counts)."""
+    lines = read_lines(spark, data_dir)
     return _run(lines, [JOBS[name]], out_path, True, mode)
 
 
@@ -225,7 +229,7 @@ def run_report_suite(
 ) -> tuple[DataFrame, DataFrame]:
     """Write all fourteen text reports under ``out_dir/<job>/`` from one read
     of the log.  Returns (long result, rejected-line counts)."""
-    lines = read_access_log(spark, data_dir).select("line")
+    lines = read_lines(spark, data_dir)
     tallied, rejected = _run(lines, list(JOBS.values()), out_dir, False, mode)
     return with_bounces(tallied), rejected
 

@@ -255,12 +255,24 @@ def visitor_section_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- request-table metrics (one row per kept (log_file, line_no)) ----------
 
 
-def _requests(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return P.ingested_requests(read_access_log(spark, data_dir), *extra)
+#
+# Each query names the fields it reads, so only those are shuffled when
+# repeated lines are dropped.
+
+
+def _split_names(names: tuple[str, ...]) -> tuple[tuple[str, ...], list[str]]:
+    fields = tuple(n for n in names if n in P.REQUEST_FIELDS)
+    return fields, [n for n in names if n not in fields]
+
+
+def _requests(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    fields, extra = _split_names(names)
+    return P.ingested_requests(read_access_log(spark, data_dir), *extra, fields=fields)
 
 
-def _timed(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return P.timed_requests(read_access_log(spark, data_dir), *extra)
+def _timed(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    fields, extra = _split_names(names)
+    return P.timed_requests(read_access_log(spark, data_dir), *extra, fields=fields)
 
 
 def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +280,7 @@ def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bytes_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.bytes_by_section(_requests(spark, data_dir, "bytes"))
+    return T.bytes_by_section(_requests(spark, data_dir, "section", "bytes"))
 
 
 def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,84 +288,84 @@ def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_agent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.user_agent_hits(_requests(spark, data_dir, "agent"))
+    return T.user_agent_hits(_requests(spark, data_dir, "ip", "agent"))
 
 
 def broken_links_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.broken_links_report(_requests(spark, data_dir, "status_code", "referrer"))
+    return T.broken_links_report(_requests(spark, data_dir, "url", "status_code", "referrer"))
 
 
 def ip_prefix_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.ip_prefix_hits(_requests(spark, data_dir))
+    return T.ip_prefix_hits(_requests(spark, data_dir, "ip"))
 
 
 def heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.heavy_hitter_ips(_requests(spark, data_dir))
+    return T.heavy_hitter_ips(_requests(spark, data_dir, "ip"))
 
 
 def admin_probe_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.admin_probe_ips(_requests(spark, data_dir))
+    return T.admin_probe_ips(_requests(spark, data_dir, "ip", "section"))
 
 
 def thread_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.thread_popularity(_requests(spark, data_dir))
+    return T.thread_popularity(_requests(spark, data_dir, "ip", "url"))
 
 
 def labeled_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "ip_labels")
-    return T.labeled_traffic_share(_requests(spark, data_dir), labels)
+    return T.labeled_traffic_share(_requests(spark, data_dir, "ip"), labels)
 
 
 def referrer_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.referrer_search_terms(_requests(spark, data_dir, "referrer"))
+    return T.referrer_search_terms(_requests(spark, data_dir, "ip", "referrer"))
 
 
 def status_code_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.status_code_by_section(_requests(spark, data_dir, "status_code"))
+    return T.status_code_by_section(_requests(spark, data_dir, "section", "status_code"))
 
 
 def daily_search_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.daily_search_volume(_timed(spark, data_dir))
+    return T.daily_search_volume(_timed(spark, data_dir, "ip", "search_term"))
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.daily_traffic(_timed(spark, data_dir))
+    return T.daily_traffic(_timed(spark, data_dir, "ip"))
 
 
 def hourly_section_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.hourly_section_hits(_timed(spark, data_dir))
+    return T.hourly_section_hits(_timed(spark, data_dir, "section"))
 
 
 def board_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.board_daily_hits(_timed(spark, data_dir))
+    return T.board_daily_hits(_timed(spark, data_dir, "forum_id"))
 
 
 def visitor_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.visitor_activity_span(_timed(spark, data_dir))
+    return T.visitor_activity_span(_timed(spark, data_dir, "ip"))
 
 
 def new_visitors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.new_visitors_per_day(_timed(spark, data_dir))
+    return T.new_visitors_per_day(_timed(spark, data_dir, "ip"))
 
 
 def section_day_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.section_day_cube(_timed(spark, data_dir))
+    return T.section_day_cube(_timed(spark, data_dir, "ip", "section"))
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SS.visitor_sessions(_timed(spark, data_dir))
+    return SS.visitor_sessions(_timed(spark, data_dir, "ip", "section"))
 
 
 def session_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SS.session_bounce_rate(SS.visitor_sessions(_timed(spark, data_dir)))
+    return SS.session_bounce_rate(SS.visitor_sessions(_timed(spark, data_dir, "ip", "section")))
 
 
 def section_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SS.section_transitions(_timed(spark, data_dir))
+    return SS.section_transitions(_timed(spark, data_dir, "ip", "section"))
 
 
 def stale_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.stale_request_lines(_timed(spark, data_dir))
+    return D.stale_request_lines(_timed(spark, data_dir, "ip", "url"))
 
 
 def log_file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,19 +426,22 @@ def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_daily_unique_visitors(_timed(spark, data_dir))
+    return A.approx_daily_unique_visitors(_timed(spark, data_dir, "ip"))
 
 
 def approx_hits_per_ip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_hits_per_ip_quantiles(_requests(spark, data_dir))
+    return A.approx_hits_per_ip_quantiles(_requests(spark, data_dir, "ip"))
 
 
 def approx_bytes_quantiles_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_bytes_quantiles_by_section(_requests(spark, data_dir, "bytes"))
+    return A.approx_bytes_quantiles_by_section(_requests(spark, data_dir, "section", "bytes"))
 
 
 def sampled_section_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.sampled_section_share(_requests(spark, data_dir))
+    """Samples line positions, so all copies of a line are in or out together
+    and only the sample is parsed and shuffled."""
+    sample = A.sampled_positions(read_access_log(spark, data_dir))
+    return A.section_share(P.ingested_requests(sample, fields=("section",)))
 
 
 # --- ingestion ------------------------------------------------------------------------
@@ -437,7 +452,7 @@ INCREMENTAL_BATCHES = 4
 def partitioned_request_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports to a fresh folder under the checkpoint folder; returns the
     per-day row counts read back from the written files."""
-    requests = _requests(spark, data_dir, "request_time")
+    requests = _requests(spark, data_dir, "ip", "url", "search_term", "forum_id", "space_uid", "section", "request_time")
     return I.export_requests_by_day(requests, I.fresh_folder(spark, "requests-by-day"))
 
 
@@ -464,7 +479,7 @@ def upsert_daily_section_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = _requests(spark, data_dir, "request_time", "status_code", "referrer", "agent")
+    requests = _requests(spark, data_dir, "ip", "url", "section", "request_time", "status_code", "referrer", "agent")
     return M.crawler_classifier(requests, read_table(spark, data_dir, "ip_labels"))
 
 
@@ -477,8 +492,8 @@ def anomalous_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitor_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.visitor_segments_kmeans(_requests(spark, data_dir))
+    return M.visitor_segments_kmeans(_requests(spark, data_dir, "ip", "section"))
 
 
 def internal_link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.pagerank(G.internal_link_edges(_requests(spark, data_dir, "referrer")))
+    return G.pagerank(G.internal_link_edges(_requests(spark, data_dir, "url", "referrer")))

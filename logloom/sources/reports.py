@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.sources.scratch import path_exists
+
 HEADER, BODY, FOOTER = 0, 1, 2
 
 
@@ -92,9 +94,11 @@ def write_split_report(
     key: str = "ip",
     hits: str = "hits",
     mode: str = "errorifexists",
+    variants: tuple[str, ...] = (),
 ) -> None:
     """Write ``key<TAB>hits`` lines of every variant to ``path/<variant>=<name>/``
-    in one pass, each variant in key byte order."""
+    in one pass, each variant in key byte order.  Those of ``variants`` that
+    have no rows get an output without lines."""
     lines = counts.select(F.col(variant), F.col(key).alias("k"), _hits_line(key, hits).alias("value"))
     (
         lines.orderBy(variant, "k")
@@ -103,6 +107,10 @@ def write_split_report(
         .partitionBy(variant)
         .text(path)
     )
+    spark = counts.sparkSession
+    for name in variants:
+        if not path_exists(spark, f"{path}/{variant}={name}"):
+            _text(spark.createDataFrame([], "value string"), f"{path}/{variant}={name}", mode)
 
 
 def percent_text(rate: Column | str) -> Column:

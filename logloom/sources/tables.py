@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.sources.scratch import path_exists
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -33,3 +35,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     Java string decoder would.
     """
     return spark.read.text(path).select(F.make_valid_utf8("value").alias("line"))
+
+
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's lines: of the ``access_log`` table if the folder has one, else
+    of the text files in the folder."""
+    if path_exists(spark, table_path(data_dir, "access_log")):
+        return read_access_log(spark, data_dir).select("line")
+    return read_log_lines(spark, data_dir)

@@ -7,20 +7,11 @@ job keeps its state in a Spark checkpoint folder and writes results through
 that batch's partition.  A micro-batch replayed after a stop therefore
 overwrites its own earlier attempt: no loss and no duplicates.
 
-Stateful operators run without a watermark because late files (days late)
-must still be counted; their state is bounded by the keys they track
-(positions, hours x sections, days x ips).  On a cluster, use the RocksDB
-state store provider for such state.
-
-Jobs emit updated keys per micro-batch ("update" mode); ``latest`` reads
-the current value of every key back from a result table.
-
-The aggregating jobs count each (log_file, line_no) once through streaming
-de-duplication, which keeps the first copy a micro-batch sees.  Copies of a
-position carry the same line, so any copy gives the same counts; where
-copies could differ, land one file copy per file and read with
-``files_per_trigger=1`` so that each micro-batch holds one arrival.  The
-ingestion and session jobs apply the earliest-arrival rule exactly.
+Late files (days late) must still be counted, so nothing is dropped by a
+watermark and no streaming state is kept.  A job stores each batch's new
+positions once, by the same rule as the batch ingestion (the earliest copy of
+a line counts), tallies only those, and appends the tally to its result
+table.  Readers add up the tallies of a key.
 """
 
 from __future__ import annotations
@@ -31,11 +22,10 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from logloom.functions.fields import hour_start_of, request_time_of, site_day_of
-from logloom.operators.parse import STATUS_OK, _with_request_fields, parse_access_log
-from logloom.plans.ingest import IncrementalIngest, _exists, _overwrite_partitions
+from logloom.functions.fields import hour_start_of, site_day_of
+from logloom.operators.parse import STATUS_OK, parse_access_log
+from logloom.plans.ingest import IncrementalIngest, _overwrite_partitions, read_stored
 from logloom.streaming.sessions import SessionStore
 
 ACCESS_LOG_SCHEMA = "log_file string, line_no bigint, arrived_at timestamp, line string"
@@ -56,40 +46,26 @@ class BatchTable:
 
     spark: SparkSession
     path: str
+    schema: str
 
     def write(self, df: DataFrame, batch: int) -> None:
         _overwrite_partitions(df.withColumn("batch", F.lit(batch)), self.path, "batch")
 
-    def exists(self) -> bool:
-        """True once some batch has written rows (not just an empty commit)."""
-        if not _exists(self.spark, self.path):
-            return False
-        try:
-            self.spark.read.parquet(self.path).schema
-        except AnalysisException:
-            return False
-        return True
-
     def rows(self, below: int | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
+        """Rows of all batches, or of those numbered below ``below``."""
+        df = read_stored(self.spark, self.path, f"{self.schema}, batch int")
         return df if below is None else df.where(F.col("batch") < below)
 
-    def latest(self, keys: list[str], below: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Each key's row from the newest batch that wrote it; ``only`` keeps
-        the keys present in that frame (joined on its columns) first."""
-        rows = self.rows(below)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-        ranked = rows.withColumn("_n", F.row_number().over(newest))
-        return ranked.where(F.col("_n") == 1).drop("_n", "batch")
+    def total(self, *keys: str) -> DataFrame:
+        """``hits`` added up over all batches."""
+        return self.rows().groupBy(*keys).agg(F.sum("hits").alias("hits"))
 
 
 def _start(
     df: DataFrame,
     checkpoint: str,
     handler: Callable[[DataFrame, int], None],
-    mode: str = "update",
+    mode: str = "append",
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -99,16 +75,33 @@ def _start(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def accepted_unique(stream: DataFrame) -> DataFrame:
-    """Accepted requests with their request time, each position once."""
-    unique = stream.dropDuplicates(POSITION)
-    parsed = _with_request_fields(parse_access_log(unique))
-    return parsed.where(F.col("status") == STATUS_OK).withColumn("request_time", request_time_of("line"))
+def _tally_new(
+    stream: DataFrame, root: str, checkpoint: str, tally: Callable[[DataFrame, int], None], trigger: dict | None
+) -> StreamingQuery:
+    """Store each micro-batch's new positions under ``root/store`` and call
+    ``tally`` with its new timed requests and its number."""
+    spark = stream.sparkSession
 
+    def handle(batch_df: DataFrame, batch_id: int) -> None:
+        store = IncrementalIngest(spark, f"{root}/store", extra=("request_time",))
+        batch = batch_id + 1
+        rows = batch_df.persist()
+        store.write_rows(rows, batch)
+        new = store.batch_requests(batch).where(F.col("request_time").isNotNull()).drop("batch")
+        tally(new.withColumns({"day": site_day_of("request_time"), "hour_start": hour_start_of("request_time")}), batch)
+        store.commit(batch, rows.agg(F.max("arrived_at")).first()[0])
+        rows.unpersist()
 
-def _timed(stream: DataFrame) -> DataFrame:
-    rows = accepted_unique(stream).where(F.col("request_time").isNotNull())
-    return rows.withColumns({"day": site_day_of("request_time"), "hour_start": hour_start_of("request_time")})
+    return _start(stream, checkpoint, handle, trigger=trigger)
+
+
+def _count_new(stream, root, checkpoint, table: BatchTable, keys: list[str], where: str, trigger) -> StreamingQuery:
+    """Append the new requests per key to ``table`` after every micro-batch."""
+
+    def tally(new: DataFrame, batch: int) -> None:
+        table.write(new.where(where).groupBy(*keys).agg(F.count("*").alias("hits")), batch)
+
+    return _tally_new(stream, root, checkpoint, tally, trigger)
 
 
 # --- ingestion -----------------------------------------------------------------------
@@ -128,7 +121,7 @@ def stream_ingest(stream: DataFrame, root: str, checkpoint: str, trigger: dict |
         job.commit(batch, rows.agg(F.max("arrived_at")).first()[0])
         rows.unpersist()
 
-    return _start(stream, checkpoint, handle, mode="append", trigger=trigger)
+    return _start(stream, checkpoint, handle, trigger=trigger)
 
 
 def ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -138,36 +131,40 @@ def ingested(spark: SparkSession, root: str) -> DataFrame:
 # --- aggregates ----------------------------------------------------------------------
 
 
-def _updates_to(table: BatchTable) -> Callable[[DataFrame, int], None]:
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        table.write(batch_df, batch_id)
-
-    return handle
+def _section_hits(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/hits", "hour_start timestamp, section string, hits bigint")
 
 
 def stream_section_hits_hourly(
     stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    counts = _timed(stream).groupBy("hour_start", "section").agg(F.count("*").alias("hits"))
-    return _start(counts, checkpoint, _updates_to(BatchTable(stream.sparkSession, root)), trigger=trigger)
+    table = _section_hits(stream.sparkSession, root)
+    return _count_new(stream, root, checkpoint, table, ["hour_start", "section"], "true", trigger)
 
 
 def section_hits_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return BatchTable(spark, root).latest(["hour_start", "section"])
+    return _section_hits(spark, root).total("hour_start", "section")
+
+
+def _visitor_days(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/cells", "day date, ip string, hits bigint")
 
 
 def stream_unique_visitors_daily(
     stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Per (day, ip) hit counts in state; distinct ips are counted exactly
-    when the per-day result is read."""
-    cells = _timed(stream).groupBy("day", "ip").agg(F.count("*").alias("hits"))
-    return _start(cells, checkpoint, _updates_to(BatchTable(stream.sparkSession, root)), trigger=trigger)
+    """Hits per (day, ip); distinct ips are counted exactly when the per-day
+    result is read."""
+    return _count_new(stream, root, checkpoint, _visitor_days(stream.sparkSession, root), ["day", "ip"], "true", trigger)
 
 
 def unique_visitors_daily(spark: SparkSession, root: str) -> DataFrame:
-    cells = BatchTable(spark, root).latest(["day", "ip"])
-    return cells.groupBy("day").agg(F.count("*").alias("distinct_ips"), F.sum("hits").cast("bigint").alias("hits"))
+    cells = _visitor_days(spark, root).total("day", "ip")
+    return cells.groupBy("day").agg(F.count("*").alias("distinct_ips"), F.sum("hits").alias("hits"))
+
+
+def _rejects(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/rejects", "log_file string, arrived_at timestamp, status string, hits bigint")
 
 
 def stream_rejects_per_file(
@@ -175,25 +172,32 @@ def stream_rejects_per_file(
 ) -> StreamingQuery:
     """Rejected rows per arriving file copy (log_file, arrived_at) and status,
     copies included."""
-    parsed = parse_access_log(stream).where(F.col("status") != STATUS_OK)
-    counts = parsed.groupBy("log_file", "arrived_at", "status").agg(F.count("*").alias("n_lines"))
-    return _start(counts, checkpoint, _updates_to(BatchTable(stream.sparkSession, root)), trigger=trigger)
+    table = _rejects(stream.sparkSession, root)
+
+    def handle(batch_df: DataFrame, batch_id: int) -> None:
+        rejected = parse_access_log(batch_df).where(F.col("status") != STATUS_OK)
+        table.write(rejected.groupBy("log_file", "arrived_at", "status").agg(F.count("*").alias("hits")), batch_id)
+
+    return _start(stream, checkpoint, handle, trigger=trigger)
 
 
 def rejects_per_file(spark: SparkSession, root: str) -> DataFrame:
-    return BatchTable(spark, root).latest(["log_file", "arrived_at", "status"])
+    return _rejects(spark, root).total("log_file", "arrived_at", "status").withColumnRenamed("hits", "n_lines")
+
+
+def _term_hits(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/terms", "hour_start timestamp, search_term string, hits bigint")
 
 
 def stream_top_search_terms_hourly(
     stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    searches = _timed(stream).where(F.col("search_term").isNotNull())
-    counts = searches.groupBy("hour_start", "search_term").agg(F.count("*").alias("hits"))
-    return _start(counts, checkpoint, _updates_to(BatchTable(stream.sparkSession, root)), trigger=trigger)
+    table = _term_hits(stream.sparkSession, root)
+    return _count_new(stream, root, checkpoint, table, ["hour_start", "search_term"], "search_term IS NOT NULL", trigger)
 
 
 def top_search_terms_hourly(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    counts = BatchTable(spark, root).latest(["hour_start", "search_term"])
+    counts = _term_hits(spark, root).total("hour_start", "search_term")
     order = Window.partitionBy("hour_start").orderBy(F.col("hits").desc(), F.col("search_term"))
     ranked = counts.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("hour_start", "rank", "search_term", "hits")
@@ -202,37 +206,31 @@ def top_search_terms_hourly(spark: SparkSession, root: str, k: int = 10) -> Data
 # --- per-visitor upserts -----------------------------------------------------------------
 
 
+def _profile_parts(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/profiles", "ip string, day date, first_seen timestamp, last_seen timestamp, hits bigint")
+
+
 def stream_visitor_profile_upsert(
     stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """(ip, day) first/last/hits in state; each micro-batch upserts the
-    profile rows of the ips it touched into ``root/profiles``."""
-    spark = stream.sparkSession
-    cells = _timed(stream).groupBy("ip", "day").agg(
-        F.min("request_time").alias("first_seen"),
-        F.max("request_time").alias("last_seen"),
-        F.count("*").alias("hits"),
-    )
-    cell_table = BatchTable(spark, f"{root}/cells")
-    profiles = BatchTable(spark, f"{root}/profiles")
+    """Each micro-batch adds what it knows of the visitors it touched; parts
+    are merged when profiles are read, so a batch costs what it brings."""
+    table = _profile_parts(stream.sparkSession, root)
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        cell_table.write(batch_df, batch_id)
-        touched = batch_df.select("ip").distinct()
-        current = cell_table.latest(["ip", "day"], below=batch_id + 1, only=touched)
-        profile = current.groupBy("ip").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("hits").cast("bigint").alias("hits"),
-            F.count("*").alias("active_days"),
-        )
-        profiles.write(profile, batch_id)
+    def tally(new: DataFrame, batch: int) -> None:
+        seen = F.min("request_time").alias("first_seen"), F.max("request_time").alias("last_seen")
+        table.write(new.groupBy("ip", "day").agg(*seen, F.count("*").alias("hits")), batch)
 
-    return _start(cells, checkpoint, handle, trigger=trigger)
+    return _tally_new(stream, root, checkpoint, tally, trigger)
 
 
 def visitor_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return BatchTable(spark, f"{root}/profiles").latest(["ip"])
+    return _profile_parts(spark, root).rows().groupBy("ip").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("hits").alias("hits"),
+        F.count_distinct("day").alias("active_days"),
+    )
 
 
 def stream_visitor_sessions(
@@ -255,51 +253,48 @@ def stream_visitor_sessions(
         store.commit(batch, rows.agg(F.max("arrived_at")).first()[0])
         rows.unpersist()
 
-    return _start(stream, checkpoint, handle, mode="append", trigger=trigger)
+    return _start(stream, checkpoint, handle, trigger=trigger)
 
 
 def visitor_sessions_current(spark: SparkSession, root: str) -> DataFrame:
     """The live sessions after every batch so far."""
-    live = SessionStore(spark, f"{root}/sessions").current()
-    if live is None:
-        return spark.createDataFrame(
-            [], "ip string, session_start timestamp, session_end timestamp, hits bigint, sections bigint"
-        )
-    return live
+    return SessionStore(spark, f"{root}/sessions").current()
 
 
 ALERT_WINDOW = "10 minutes"
 ALERT_MIN_HITS = 20
 
 
+def _admin_hits(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/counts", "ip string, window_start timestamp, hits bigint")
+
+
+def raised_alerts(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, f"{root}/alerts", "ip string, window_start timestamp, hits_when_raised bigint")
+
+
 def stream_admin_burst_alerts(
     stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, min_hits: int = ALERT_MIN_HITS
 ) -> StreamingQuery:
-    """Admin hits per (ip, ten-minute window) in state; an alert is appended
-    to ``root/alerts`` the first time a window reaches ``min_hits``."""
+    """Admin hits per (ip, ten-minute window); an alert is appended to
+    ``root/alerts`` the first time a window reaches ``min_hits``."""
     spark = stream.sparkSession
-    admin = _timed(stream).where(F.col("section") == "admin")
-    counts = admin.groupBy("ip", F.window("request_time", ALERT_WINDOW).getField("start").alias("window_start")).agg(
-        F.count("*").alias("admin_hits")
-    )
-    count_table = BatchTable(spark, f"{root}/counts")
-    alerts = BatchTable(spark, f"{root}/alerts")
+    counts, alerts = _admin_hits(spark, root), raised_alerts(spark, root)
+    key = ["ip", "window_start"]
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        count_table.write(batch_df, batch_id)
-        hot = batch_df.where(F.col("admin_hits") >= min_hits)
-        if alerts.exists():
-            hot = hot.join(alerts.rows(below=batch_id), ["ip", "window_start"], "left_anti")
-        alerts.write(hot.select("ip", "window_start", F.col("admin_hits").alias("hits_when_raised")), batch_id)
+    def tally(new: DataFrame, batch: int) -> None:
+        window = F.window("request_time", ALERT_WINDOW).getField("start").alias("window_start")
+        counts.write(new.where(F.col("section") == "admin").groupBy("ip", window).agg(F.count("*").alias("hits")), batch)
+        touched = counts.rows().where(F.col("batch") == batch).select(*key)
+        so_far = counts.rows(below=batch + 1).join(touched, key, "left_semi").groupBy(*key).agg(F.sum("hits").alias("hits_when_raised"))
+        hot = so_far.where(F.col("hits_when_raised") >= min_hits)
+        alerts.write(hot.join(alerts.rows(below=batch), key, "left_anti"), batch)
 
-    return _start(counts, checkpoint, handle, trigger=trigger)
+    return _tally_new(stream, root, checkpoint, tally, trigger)
 
 
 def admin_burst_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Raised alerts with the window's current admin hit count."""
-    alerts = BatchTable(spark, f"{root}/alerts")
-    if not alerts.exists():
-        return spark.createDataFrame([], "ip string, window_start timestamp, admin_hits bigint")
-    raised = alerts.rows().select("ip", "window_start")
-    counts = BatchTable(spark, f"{root}/counts").latest(["ip", "window_start"])
-    return raised.join(counts, ["ip", "window_start"]).select("ip", "window_start", "admin_hits")
+    raised = raised_alerts(spark, root).rows().select("ip", "window_start")
+    hits = _admin_hits(spark, root).total("ip", "window_start")
+    return raised.join(hits, ["ip", "window_start"]).select("ip", "window_start", F.col("hits").alias("admin_hits"))

@@ -25,9 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.sessions import SESSION_GAP_SECONDS, visitor_sessions
-from logloom.plans.ingest import _exists, _overwrite_partitions
+from logloom.plans.ingest import _overwrite_partitions, read_stored
 
 _MICROS_PER_DAY = 86_400_000_000
+SESSIONS_SCHEMA = (
+    "ip string, session_start timestamp, session_end timestamp, hits bigint, sections bigint, deleted boolean, batch int"
+)
+TIMELINE_SCHEMA = "ip string, log_file string, line_no bigint, request_time timestamp, section string, day date, batch int"
 SESSION_COLUMNS = ("ip", "session_start", "session_end", "hits", "sections")
 
 
@@ -55,12 +59,10 @@ class SessionStore:
     def sessions_path(self) -> str:
         return f"{self.root}/sessions"
 
-    def current(self, below: int | None = None, ips: DataFrame | None = None) -> DataFrame | None:
+    def current(self, below: int | None = None, ips: DataFrame | None = None) -> DataFrame:
         """Live sessions written by batches numbered below ``below``, of the
         ips in ``ips`` when given."""
-        if not _exists(self.spark, self.sessions_path):
-            return None
-        rows = self.spark.read.parquet(self.sessions_path)
+        rows = read_stored(self.spark, self.sessions_path, SESSIONS_SCHEMA)
         if below is not None:
             rows = rows.where(F.col("batch") < below)
         if ips is not None:
@@ -79,34 +81,31 @@ class SessionStore:
 
         points = fresh.select("ip", t.alias("lo"), t.alias("hi"))
         live = self.current(below=batch, ips=fresh.select("ip").distinct())
-        if live is not None:
-            near = fresh.select(
-                "ip",
-                "request_time",
-                F.explode(F.array_distinct(F.array(_utc_day(_shift(t, -gap)), _utc_day(_shift(t, gap))))).alias("day"),
-            )
-            spans = live.select(
-                "ip",
-                "session_start",
-                "session_end",
-                F.explode(
-                    F.sequence(_utc_day(_shift(F.col("session_start"), -gap)), _utc_day(_shift(F.col("session_end"), gap)))
-                ).alias("day"),
-            )
-            touching = (
-                spans.join(near, ["ip", "day"])
-                .where(
-                    (F.unix_micros("request_time") >= F.unix_micros("session_start") - F.lit(gap))
-                    & (F.unix_micros("request_time") <= F.unix_micros("session_end") + F.lit(gap))
-                )
-                .select("ip", "session_start", "session_end")
-                .distinct()
-            )
-            points = points.unionByName(
-                touching.select("ip", F.col("session_start").alias("lo"), F.col("session_end").alias("hi"))
+        near = fresh.select(
+            "ip",
+            "request_time",
+            F.explode(F.array_distinct(F.array(_utc_day(_shift(t, -gap)), _utc_day(_shift(t, gap))))).alias("day"),
+        )
+        spans = live.select(
+            "ip",
+            "session_start",
+            "session_end",
+            F.explode(
+                F.sequence(_utc_day(_shift(F.col("session_start"), -gap)), _utc_day(_shift(F.col("session_end"), gap)))
+            ).alias("day"),
+        )
+        touching = (
+            spans.join(near, ["ip", "day"])
+            .where(
+                (F.unix_micros("request_time") >= F.unix_micros("session_start") - F.lit(gap))
+                & (F.unix_micros("request_time") <= F.unix_micros("session_end") + F.lit(gap))
             )
-        else:
-            touching = None
+            .select("ip", "session_start", "session_end")
+            .distinct()
+        )
+        points = points.unionByName(
+            touching.select("ip", F.col("session_start").alias("lo"), F.col("session_end").alias("hi"))
+        )
 
         by_ip = Window.partitionBy("ip").orderBy("lo", "hi")
         reach = F.max(F.unix_micros("hi")).over(by_ip.rowsBetween(Window.unboundedPreceding, -1))
@@ -119,21 +118,20 @@ class SessionStore:
         intervals = intervals.persist()
         days = [r[0] for r in intervals.select("day").distinct().collect()]
 
-        timeline = self.spark.read.parquet(self.timeline_path).where(
+        timeline = read_stored(self.spark, self.timeline_path, TIMELINE_SCHEMA).where(
             F.col("day").isin(days) & (F.col("batch") <= batch)
         )
         rows = timeline.join(intervals, ["ip", "day"]).where(F.col("request_time").between(F.col("lo"), F.col("hi")))
         rebuilt = visitor_sessions(rows.select("ip", "log_file", "line_no", "request_time", "section"), self.gap_seconds)
         out = rebuilt.select(*SESSION_COLUMNS, F.lit(False).alias("deleted"))
-        if touching is not None:
-            gone = touching.join(rebuilt, ["ip", "session_start"], "left_anti").select(
-                "ip",
-                "session_start",
-                F.lit(None).cast("timestamp").alias("session_end"),
-                F.lit(None).cast("bigint").alias("hits"),
-                F.lit(None).cast("bigint").alias("sections"),
-                F.lit(True).alias("deleted"),
-            )
-            out = out.unionByName(gone)
+        gone = touching.join(rebuilt, ["ip", "session_start"], "left_anti").select(
+            "ip",
+            "session_start",
+            F.lit(None).cast("timestamp").alias("session_end"),
+            F.lit(None).cast("bigint").alias("hits"),
+            F.lit(None).cast("bigint").alias("sections"),
+            F.lit(True).alias("deleted"),
+        )
+        out = out.unionByName(gone)
         _overwrite_partitions(out.withColumn("batch", F.lit(batch)), self.sessions_path, "batch")
         intervals.unpersist()

@@ -54,7 +54,7 @@ def test_quantiles_rank_error(spark, sf001_log):
 
 def test_sampled_share_error(spark, sf001_log):
     requests = ingested_requests(sf001_log)
-    est = A.sampled_section_share(requests, fraction=0.5, seed=3)
+    est = A.section_share(A.sampled_positions(requests, fraction=0.5, seed=3))
     exact = {r[0]: r[1] for r in requests.groupBy("section").count().collect()}
     total = sum(exact.values())
     n = est.agg(F.sum("sample_hits")).first()[0]

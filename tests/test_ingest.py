@@ -109,3 +109,33 @@ def test_metrics_read_the_written_request_table(spark, sf001_log, scratch_dir):
     codes_table = Counter(map(tuple, T.status_code_counts(spark.read.parquet(table)).collect()))
     codes_log = Counter(map(tuple, T.status_code_counts(ingested_requests(sf001_log, "status_code")).collect()))
     assert codes_table == codes_log
+
+
+def test_a_stopped_run_leaves_no_trace_when_the_next_cut_is_earlier(spark, sf001_log, scratch_dir):
+    from logloom.operators.parse import timed_requests
+    from logloom.operators.traffic import with_time
+
+    early, late = arrival_cut_points(sf001_log, 3)
+    job = DailySectionSummary(spark, os.path.join(scratch_dir, "sum"))
+    commit, IncrementalIngest.commit = IncrementalIngest.commit, lambda *_: None
+    try:
+        job.run(sf001_log, upto=late)  # stops before its progress is recorded
+    finally:
+        IncrementalIngest.commit = commit
+    assert job.summary().isEmpty() and job.ingest.requests().isEmpty()
+    job.run(sf001_log, upto=early)
+    so_far = sf001_log.where(F.col("arrived_at") <= F.lit(early))
+    assert _rows(job.ingest.requests()) == _rows(ingested_requests(so_far))
+    recount = with_time(timed_requests(so_far)).groupBy("day", "section").agg(
+        F.count("*").alias("hits"), F.count_distinct("ip").alias("distinct_ips")
+    )
+    assert Counter(map(tuple, job.summary().collect())) == Counter(map(tuple, recount.collect()))
+
+
+def test_an_empty_log_gives_empty_tables(spark, sf001_log, scratch_dir):
+    nothing = sf001_log.limit(0)
+    job = DailySectionSummary(spark, os.path.join(scratch_dir, "sum"))
+    job.run(nothing)
+    assert job.summary().isEmpty() and job.ingest.requests().isEmpty()
+    days = export_requests_by_day(ingested_requests(nothing, "request_time"), os.path.join(scratch_dir, "days"))
+    assert days.isEmpty()

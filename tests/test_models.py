@@ -107,3 +107,13 @@ def test_segments_cover_each_ip_once_with_valid_labels(spark):
     allowed = {name for name, _ in SECTIONS} | {"none"}
     assert set(segs.top_section) <= allowed
     assert (segs.hits > 0).all()
+
+
+def test_pagerank_reports_that_it_has_not_converged(spark):
+    import pytest
+
+    from logloom.operators.graph import pagerank
+
+    edges = spark.createDataFrame([("/a", "/b", 1), ("/b", "/c", 1), ("/c", "/a", 2), ("/a", "/c", 1)], "src string, dst string, weight long")
+    with pytest.raises(RuntimeError, match="still changes"):
+        pagerank(edges, max_iterations=2)

@@ -152,3 +152,22 @@ def test_command_line_ingest_replaces_only_when_asked(spark, golden_dir, scratch
     main(["ingest", "--data", golden_dir, "--out", out, "--replace"])
     assert spark.read.parquet(os.path.join(out, "requests")).count() == 21
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+
+
+def test_text_logs_to_reports_with_every_variant(spark, scratch_dir):
+    # A made-up log folder whose only accepted line is a group index page.
+    from logloom.plans.jobs import JOBS, run_report_suite
+
+    line = '10.0.0.1 - - [05/Mar/2024:10:00:00 +0000] "GET /group.php HTTP/1.1" 200 1 "-" "made-up"'
+    logs, out = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "reports")
+    spark.createDataFrame([(line,), ("",)], "value string").write.text(logs)
+    os.makedirs(os.path.join(out, "forum"))
+    with pytest.raises(FileExistsError):
+        run_report_suite(spark, logs, out)
+    assert os.listdir(out) == ["forum"]
+    out = os.path.join(scratch_dir, "more")
+    run_report_suite(spark, logs, out)
+    assert sorted(os.listdir(out)) == sorted(JOBS)
+    variants = {n for n in os.listdir(os.path.join(out, "group")) if n.startswith("section=")}
+    assert variants == {"section=group_index", "section=group_page"}
+    assert [r[0] for r in spark.read.text(os.path.join(out, "group", "section=group_index")).collect()] == ["10.0.0.1\t1"]

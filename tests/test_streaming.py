@@ -112,7 +112,7 @@ def test_admin_alert_counts_late_rows_once(spark, scratch_dir):
         S.stream_admin_burst_alerts(S.read_arrivals(spark, landing + "/*"), out, ck).awaitTermination()
     got = [tuple(r) for r in S.admin_burst_alerts(spark, out).collect()]
     assert got == [("10.7.7.7", dt.datetime(2024, 3, 5, 10, 0), 25)]
-    raised = S.BatchTable(spark, os.path.join(out, "alerts")).rows().collect()
+    raised = S.raised_alerts(spark, out).rows().collect()
     assert len(raised) == 1 and raised[0]["hits_when_raised"] == 22
 
 
@@ -142,3 +142,37 @@ def test_session_store_matches_full_recount_after_every_batch(spark, scratch_dir
         store.apply(spark.createDataFrame(chunk, schema), batch)
         want = SS.visitor_sessions(spark.createDataFrame(seen, schema))
         _same(store.current(), want)
+
+
+JOBS = [
+    (S.stream_section_hits_hourly, S.section_hits_hourly),
+    (S.stream_unique_visitors_daily, S.unique_visitors_daily),
+    (S.stream_rejects_per_file, S.rejects_per_file),
+    (S.stream_top_search_terms_hourly, S.top_search_terms_hourly),
+    (S.stream_visitor_profile_upsert, S.visitor_profiles),
+    (S.stream_visitor_sessions, S.visitor_sessions_current),
+    (S.stream_admin_burst_alerts, S.admin_burst_alerts),
+]
+
+
+@pytest.mark.parametrize("start, read", JOBS)
+def test_first_batch_without_requests(spark, scratch_dir, start, read):
+    # Made-up lines: a rejected one first, then a search in two differing
+    # copies, of which the earlier arrival counts.
+    import datetime as dt
+
+    def line(ip, term):
+        return f'{ip} - - [05/Mar/2024:10:00:00 +0000] "GET /search.php?mod=forum&srchtxt={term}&page=1 HTTP/1.1" 200 1 "-" "made-up"'
+
+    when = dt.datetime(2024, 3, 5, 11)
+    name = "web01/access-2024030510.log"
+    first = [(name, 1, when, line("unknown", "x"))]
+    second = [(name, 2, when + dt.timedelta(hours=2), line("10.0.0.2", "late")), (name, 2, when, line("10.0.0.1", "early"))]
+    landing, out, ck = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ck"))
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, S.ACCESS_LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"arrival={i}"))
+        start(S.read_arrivals(spark, landing + "/*"), out, ck).awaitTermination()
+        found = [r.asDict() for r in read(spark, out).collect()]
+        assert i or not found or read is S.rejects_per_file
+    assert len(found) == (0 if read is S.admin_burst_alerts else 1)
+    assert found == [] or found[0].get("ip", "10.0.0.1") == "10.0.0.1" and found[0].get("search_term", "early") == "early"
