@@ -9,7 +9,6 @@ codewords cost nearly the same are flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,7 +21,6 @@ from logloom.llm.sampling import labelled_sample
 
 FEATURES = 4096
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_profile(text: str) -> np.ndarray:
@@ -64,7 +62,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "ambiguous": False}, index=range(len(texts)))
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.languages else []
         for start in range(0, len(known), 512):
             rows = known[start : start + 512]
             costs = self.costs(np.stack([ngram_profile(texts[i]) for i in rows]))

@@ -19,17 +19,21 @@ def fold(key: str | Column, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Up to ``per_label`` texts of every label, as (label, text).
 
-    ``labels`` is (doc_id, label); rows are picked by a hash of the id, so the
-    sample does not depend on partitioning.  Only the picked ids (a bounded
-    number) are sent to the tasks that read the texts.
+    ``labels`` is (doc_id, label); the ids with the lowest hashes are picked,
+    so the sample does not depend on partitioning.  Of a label with many rows,
+    only hashes low enough for about four times the sample are ranked, which
+    keeps every label's group small.  Only the picked ids (a bounded number)
+    are sent to the tasks that read the texts; rows that repeat an id give one
+    text.
     """
-    rank = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        labels.where("label IS NOT NULL AND doc_id IS NOT NULL")
-        .select(F.col("doc_id").alias("picked_id"), "label")
-        .withColumn("rank", F.row_number().over(rank.orderBy(F.xxhash64("picked_id"), "picked_id")))
-        .where(F.col("rank") <= per_label)
-        .select("picked_id", "label")
-    )
+    known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").alias("picked_id"), "label")
+    place = F.xxhash64("picked_id")
+    near = F.lit(True)
+    for row in known.groupBy("label").count().where(F.col("count") > 4 * per_label).collect():
+        highest = int(2**64 * 4 * per_label / row["count"]) - 2**63
+        near = near & ((F.col("label") != row["label"]) | (place <= highest))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(place, "picked_id"))
+    picked = known.where(near).distinct().withColumn("rank", rank).where(F.col("rank") <= per_label).select("picked_id", "label")
     texts = docs.where(F.length("text").between(1, LONGEST_SAMPLE_TEXT)).select("doc_id", "text")
-    return texts.join(F.broadcast(picked), texts.doc_id == picked.picked_id).select("label", "text")
+    found = texts.join(F.broadcast(picked), texts.doc_id == picked.picked_id)
+    return found.groupBy("picked_id", "label").agg(F.min("text").alias("text")).select("label", "text")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from logloom.llm import language_id, quality, toxicity
+from logloom.llm.sampling import labelled_sample
 from tests.llm.rows import documents, odd_documents
 
 SYLLABLES = {"aa": "ka to ri mu se no ha", "bb": "sch ung ein ver lich keit ber", "cc": "eau oux ille ment que ais"}
@@ -76,3 +77,18 @@ def test_languages_when_little_is_known(spark):
 def test_codewords_differ(languages):
     codes = language_id.codewords(languages)
     assert min((a != b).sum() for k, a in enumerate(codes) for b in codes[:k]) >= 1
+
+
+def test_sample_is_bounded_and_takes_repeated_rows_once(spark):
+    # Made-up documents: one label is common, one rare, and one id repeats.
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 100 = 0) AS label")
+    labels = labels.unionByName(labels.where("doc_id = 100")).unionByName(labels.where("doc_id = 100"))
+    sample = labelled_sample(docs.unionByName(docs.where("doc_id = 100")), labels, 50).collect()
+    by_label = {v: [r.text for r in sample if r.label == v] for v in (0, 1)}
+    assert len(by_label[0]) == 50 and len(by_label[1]) == 30 and len(set(by_label[1])) == 30
+
+
+def test_number_signs_are_not_letters():
+    model = language_id.LanguageModel(["x"], np.zeros((1, 0)), np.zeros((language_id.FEATURES, 0)), np.zeros(0), np.zeros(0))
+    assert model.predict(["½ ² Ⅷ 12", "é"])["lang_pred"].tolist() == ["und", "x"]
