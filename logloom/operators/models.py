@@ -133,6 +133,19 @@ def crawler_classifier(requests: DataFrame, ip_labels: DataFrame, folds: int = 5
     return scored.select("ip", "crawler_score", (F.col("crawler_score") >= 0.5).alias("is_crawler"))
 
 
+def crawler_section_share(requests: DataFrame, classified: DataFrame) -> DataFrame:
+    """(section, hits, crawler_hits, crawler_share) per section, NULL included.
+    Requests are counted per (section, ip) before they meet the flags."""
+    per_ip = requests.groupBy("section", "ip").agg(F.count(F.lit(1)).alias("hits"))
+    flagged = per_ip.join(classified.select("ip", "is_crawler"), "ip", "left")
+    crawler_hits = F.sum(F.when(F.col("is_crawler"), F.col("hits")).otherwise(0))
+    return flagged.groupBy("section").agg(
+        F.sum("hits").alias("hits"),
+        crawler_hits.alias("crawler_hits"),
+        (crawler_hits / F.sum("hits")).cast("double").alias("crawler_share"),
+    )
+
+
 # --- hourly forecast ------------------------------------------------------------------
 
 HOURS_PER_WEEK = 168

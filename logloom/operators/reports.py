@@ -177,6 +177,22 @@ def sort_report(report: DataFrame, *keys: str) -> DataFrame:
     return report.orderBy(*keys)
 
 
+def numbered_report(report: DataFrame, *keys: str, within: tuple[str, ...] = (), into: str = "position") -> DataFrame:
+    """``report`` with each row's place in the order of ``sort_report``, from 1
+    without gaps, counted anew for every value of ``within``.
+
+    Rows stay in the sorted partitions: only the number of rows before each
+    partition is worked out from one count per partition.
+    """
+    rows = sort_report(report, *within, *keys).withColumn("place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = rows.withColumn("run", F.shiftright("place", 33))
+    runs = rows.groupBy(*within, "run").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy(*within).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = runs.withColumn("shift", F.coalesce(F.sum("size").over(earlier), F.lit(0)) + 1 - F.col("first"))
+    placed = rows.join(shifts.select(*within, "run", "shift"), [*within, "run"])
+    return placed.withColumn(into, F.col("place") + F.col("shift")).select(into, *report.columns)
+
+
 # --- DuckDB oracle SQL ------------------------------------------------------
 
 _W = "WITH " + PARSED_LINES_SQL

@@ -16,7 +16,6 @@ from pyspark.sql.types import StringType
 from logloom.functions.tokens import PARSED_LINES_SQL
 
 
-
 def search_term_visitors(log: DataFrame) -> DataFrame:
     rows = log.where(F.col("search_term").isNotNull())
     return rows.groupBy("search_term").agg(
@@ -56,42 +55,23 @@ def search_terms_normalized(term_counts: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(batches, capacity: int):
-    """Fold Arrow batches of raw terms into at most ``capacity`` counters.
-    Each count is under-estimated by at most (rows seen) / (capacity + 1).
-    A last row with a NULL term carries the number of rows seen."""
-    counters = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        seen += len(batch)
-        counts = batch["search_term"].value_counts()
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    terms = list(counters.index.astype(object)) + [None]
-    yield pd.DataFrame({"search_term": terms, "est_hits": list(counters.values) + [seen]})
-
-
-def approx_top_search_terms(
-    log: DataFrame, capacity: int = 2000, report_share: float = 0.0075
-) -> DataFrame:
+def approx_top_search_terms(log: DataFrame, capacity: int = 10_000, report_share: float = 0.0075) -> DataFrame:
     """Heavy hitters among raw search terms in one pass with bounded memory.
 
-    Every task keeps a Misra-Gries summary of at most ``capacity`` counters
-    and its row count; summaries are summed across tasks, so the log is read
-    once.  With S searches, each estimate is
-    low by at most S / (capacity + 1) (0.05% of S by default).  Terms whose
-    estimate exceeds ``report_share`` of S are reported: every term over 1%
-    is, no term at or under 0.5% is.
+    One aggregate counts all searches and keeps a frequent-items sketch of
+    ``capacity`` terms, whose counts err by at most 3.5 / capacity of all
+    searches (0.035% by default).  Terms whose estimate exceeds
+    ``report_share`` of all are reported: every term over 1% is, no term at or
+    under 0.5% is.
     """
-    terms = log.where(F.col("search_term").isNotNull()).select("search_term")
-    summaries = terms.mapInPandas(
-        lambda it: _misra_gries(it, capacity), "search_term string, est_hits bigint"
+    most = min(capacity, int(2 / report_share))  # more terms cannot exceed the share
+    summary = log.where(F.col("search_term").isNotNull()).agg(
+        F.count(F.lit(1)).alias("searches"), F.expr(f"approx_top_k(search_term, {most}, {capacity})").alias("top")
+    )
+    terms = summary.select("searches", F.explode("top").alias("term"))
+    return terms.where(F.col("term.count") > F.lit(report_share) * F.col("searches")).select(
+        F.col("term.item").alias("search_term"), F.col("term.count").alias("est_hits")
     )
-    merged = summaries.groupBy("search_term").agg(F.sum("est_hits").cast("bigint").alias("est_hits"))
-    total = merged.where(F.col("search_term").isNull()).agg(F.sum("est_hits")).scalar()
-    return merged.where(F.col("search_term").isNotNull() & (F.col("est_hits") > F.lit(report_share) * total))
 
 
 # The Python helpers above run inside Spark tasks; shipping this module's

@@ -234,6 +234,16 @@ def run_report_suite(
     return with_bounces(tallied), rejected
 
 
+def output_paths(out_dir: str) -> list[str]:
+    """Folders that ``run_report_suite`` writes under ``out_dir``, one per
+    output."""
+    return [
+        f"{out_dir}/{job.name}/section={variant}" if job.layout == "split" else f"{out_dir}/{job.name}"
+        for job in JOBS.values()
+        for variant in (job.reports if job.layout == "split" else (job.name,))
+    ]
+
+
 # DuckDB: the long result of the report suite.
 REPORT_SUITE_SQL = (
     "WITH "

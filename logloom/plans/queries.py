@@ -24,6 +24,7 @@ from logloom.operators import sessions as SS
 from logloom.operators import traffic as T
 from logloom.plans import ingest as I
 from logloom.plans import jobs as J
+from logloom.sources.reports import read_report_lines
 from logloom.sources.tables import read_access_log, read_table
 
 
@@ -157,6 +158,29 @@ def report_suite_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return long
 
 
+def _written_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    return R.numbered_report(read_report_lines(spark, *paths), "file", "block", "row", within=("report",), into="line_no")
+
+
+def visitor_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitor report's lines as written, footer included."""
+    out = I.fresh_folder(spark, "report-visitors")
+    J.run_report_job(spark, "visitors", data_dir, out)
+    return _written_lines(spark, out).select("line_no", "line")
+
+
+def suite_report_text(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Writes all fourteen reports and returns every line of every output."""
+    out = I.fresh_folder(spark, "report-suite")
+    J.run_report_suite(spark, log_dir, out)
+    return _written_lines(spark, *J.output_paths(out)).select("report", "line_no", "line")
+
+
+def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board report with each board's place in the report's order."""
+    return R.numbered_report(forum_hits(spark, data_dir), "forum_id")
+
+
 # --- report rows as plain DataFrame plans (no files written) -----------------
 
 
@@ -483,6 +507,12 @@ def crawler_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.crawler_classifier(requests, read_table(spark, data_dir, "ip_labels"))
 
 
+def crawler_section_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site section, the hits of addresses that the crawler classifier
+    flags."""
+    return M.crawler_section_share(_requests(spark, data_dir, "ip", "section"), crawler_classifier(spark, data_dir))
+
+
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.hourly_traffic_forecast(_timed(spark, data_dir))
 

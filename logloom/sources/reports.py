@@ -12,7 +12,7 @@ The default save mode is ``errorifexists``: a job never overwrites a report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.sources.scratch import path_exists
@@ -117,3 +117,18 @@ def percent_text(rate: Column | str) -> Column:
     """A ratio as a percentage with two half-even decimals, 'n/a' for NULL."""
     r = F.col(rate) if isinstance(rate, str) else rate
     return F.coalesce(F.concat(F.format_number(r * 100, 2), F.lit("%")), F.lit("n/a"))
+
+
+def read_report_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of written reports with what orders them: (report, file,
+    block, row, line).  ``report`` is the last name of the report's path, after
+    any ``=``; ``row`` rises within a block of a file."""
+    rows = spark.read.text(list(paths), lineSep="\n")
+    file = F.col("_metadata.file_path")
+    return rows.select(
+        F.regexp_extract(file, "([^/=]+)/[^/]*$", 1).alias("report"),
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )

@@ -99,3 +99,16 @@ def test_report_aggregates_partially_before_the_shuffle(spark, sf001_log):
 def test_sort_report_orders_keys_by_bytes(spark):
     log = accepted_requests(golden_log(spark))
     assert [r[0] for r in R.sort_report(R.forum_hits(log), "forum_id").collect()] == ["10", "2"]
+
+
+def test_numbered_report_counts_without_gaps(spark):
+    # Made-up keys, spread over several partitions.
+    rows = [(g, f"{k:03d}") for g in "ab" for k in range(40)] + [("c", "10"), ("c", "2"), ("c", "")]
+    report = spark.createDataFrame(rows, "kind string, key string").repartition(6)
+    got = R.numbered_report(report, "key", within=("kind",)).collect()
+    assert sorted((r.kind, r.position, r.key) for r in got) == sorted(
+        (g, place, key) for g in "abc" for place, key in enumerate(sorted(k for h, k in rows if h == g), 1)
+    )
+    whole = R.numbered_report(report, "kind", "key").collect()
+    assert [r.position for r in sorted(whole, key=lambda r: (r.kind, r.key))] == list(range(1, 84))
+    assert R.numbered_report(report.where("false"), "key").count() == 0
