@@ -180,6 +180,29 @@ def new_visitors_per_day(timed: DataFrame) -> DataFrame:
     )
 
 
+def visitor_retention_cohorts(timed: DataFrame) -> DataFrame:
+    """(cohort_week, weeks_later, visitors, retention): of the ips first seen in
+    a week (Monday to Sunday), those that came in each week up to the last.
+
+    An ip's weeks are reduced to a set before anything is counted per cohort;
+    weeks without visitors come from the calendar.
+    """
+    weeks = _ip_days(timed).select("ip", F.trunc("day", "week").alias("week"))
+    per_ip = weeks.groupBy("ip").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
+    seen = per_ip.select("cohort_week", F.explode("weeks").alias("week"))
+    counts = seen.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("visitors")).checkpoint(eager=True)
+    cohorts = counts.where(F.col("week") == F.col("cohort_week")).select("cohort_week", F.col("visitors").alias("size"))
+    every_week = F.sequence(F.col("cohort_week"), counts.agg(F.max("week")).scalar(), F.expr("INTERVAL 7 DAYS"))
+    calendar = cohorts.select("cohort_week", "size", F.explode(every_week).alias("week"))
+    visitors = F.coalesce("visitors", F.lit(0))
+    return calendar.join(counts, ["cohort_week", "week"], "left").select(
+        "cohort_week",
+        (F.date_diff("week", "cohort_week") / 7).cast("bigint").alias("weeks_later"),
+        visitors.alias("visitors"),
+        (visitors / F.col("size")).alias("retention"),
+    )
+
+
 def section_day_cube(timed: DataFrame) -> DataFrame:
     """Hits by (day, section) with every subtotal.  The cube expands the
     small (day, section) tally, never the request rows."""

@@ -372,6 +372,14 @@ def new_visitors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.new_visitors_per_day(_timed(spark, data_dir, "ip"))
 
 
+def visitor_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.visitor_retention_cohorts(_timed(spark, data_dir, "ip"))
+
+
+def missing_log_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.missing_log_hours(read_access_log(spark, data_dir))
+
+
 def section_day_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.section_day_cube(_timed(spark, data_dir, "ip", "section"))
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from logloom.operators import delivery as D
 from logloom.operators import models as M
 from logloom.operators import search as S
+from logloom.operators import traffic as T
 from logloom.plans import queries as Q
 from tests.oracle import sf_dir
 
@@ -91,3 +93,23 @@ def test_crawler_share_counts_every_section(spark):
     flags = spark.createDataFrame([("x", True), ("y", False)], "ip string, is_crawler boolean")
     got = {r.section: tuple(r)[1:] for r in M.crawler_section_share(requests, flags).collect()}
     assert got == {"forum": (3, 1, 1 / 3), None: (1, 1, 1.0)}
+
+
+def test_missing_hours_form_unbroken_runs(spark):
+    # Made-up deliveries: the span is 01 to 06 o'clock.
+    files = [f"{s}/access-20240303{h:02d}.log" for s, h in (("a", 1), ("a", 4), ("a", 4), ("b", 2), ("b", 3), ("b", 6))]
+    log = spark.createDataFrame([(f,) for f in [*files, "access-2024030309.log", "c/other.log"]], "log_file string")
+    got = sorted((r.server, r.gap_start.hour, r.gap_end.hour, r.missing_hours) for r in D.missing_log_hours(log).collect())
+    assert got == [("a", 2, 3, 2), ("a", 5, 6, 2), ("b", 1, 1, 1), ("b", 4, 5, 2)]
+    assert D.missing_log_hours(log.where("false")).count() == 0
+
+
+def test_retention_counts_weeks_without_visitors(spark):
+    # Made-up visits in three weeks from Monday, 4 March 2024.
+    visits = [("x", "2024-03-05"), ("x", "2024-03-19"), ("x", "2024-03-20"), ("y", "2024-03-10"), ("z", "2024-03-12")]
+    timed = spark.createDataFrame(visits, "ip string, at string").selectExpr("ip", "timestamp(at) AS request_time")
+    got = sorted((str(r[0]), *r[1:]) for r in T.visitor_retention_cohorts(timed).collect())
+    assert got == [
+        ("2024-03-04", 0, 2, 1.0), ("2024-03-04", 1, 0, 0.0), ("2024-03-04", 2, 1, 0.5),
+        ("2024-03-11", 0, 1, 1.0), ("2024-03-11", 1, 0, 0.0),
+    ]
