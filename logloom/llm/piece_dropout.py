@@ -7,11 +7,14 @@ skip it, so the same text gets varied segmentations that all decode to it.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from operator import add
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -19,8 +22,12 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 #: A word with the spaces before it, or the spaces at the end of the text.
 WORD = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Segmentations a task remembers.
-REMEMBERED = 300_000
+#: Words whose segmentation a task remembers for each key, and how long they
+#: may be.
+REMEMBERED = 80_000
+REMEMBERED_LENGTH = 100
+#: Texts encoded at a time.
+ROWS = 500
 
 
 class PieceModel:
@@ -48,27 +55,25 @@ class PieceModel:
         place; ``key`` and the merge decide by hash whether it is skipped."""
         symbols: list[str | None] = list(word)
         before, after = list(range(-1, len(word) - 1)), [*range(1, len(word)), -1]
-        agenda: list[tuple[float, int, int, str]] = []
-        limit = int(dropout * 2**64)
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right >= 0 and (found := self.scores.get(merged := symbols[left] + symbols[right])):
-                heapq.heappush(agenda, (found[0], left, right, merged))
-
-        for k in range(len(word) - 1):
-            offer(k, k + 1)
+        known, skip, limit = self.scores.get, xxhash.xxh64_intdigest, int(dropout * 2**64)
+        pairs = enumerate(map(add, word, word[1:]))
+        agenda = [(found[0], k, k + 1, pair) for k, pair in pairs if (found := known(pair))]
+        heapify(agenda)
         while agenda:
-            _, left, right, merged = heapq.heappop(agenda)
-            if symbols[left] is None or symbols[right] is None or after[left] != right or symbols[left] + symbols[right] != merged:
+            _, left, right, merged = heappop(agenda)
+            if after[left] != right or symbols[left] is None or symbols[left] + symbols[right] != merged:
                 continue
-            if limit and xxhash.xxh64_intdigest(f"{left} {merged}", key) < limit:
+            if limit and skip(f"{left} {merged}", key) < limit:
                 continue
             symbols[left], symbols[right] = merged, None
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-            offer(before[left], left)
-            offer(left, after[left])
+            first, last = before[left], after[right]
+            after[left] = last
+            if last >= 0:
+                before[last] = left
+                if found := known(pair := merged + symbols[last]):
+                    heappush(agenda, (found[0], left, last, pair))
+            if first >= 0 and (found := known(pair := symbols[first] + merged)):
+                heappush(agenda, (found[0], first, left, pair))
         return [k for s in symbols if s is not None for k in self.spelled(s)]
 
     def decode(self, ids: list[int]) -> str:
@@ -76,30 +81,39 @@ class PieceModel:
         return b"".join(self.values[k] for k in ids).decode("utf-8", "replace")
 
 
+class Segmentations(dict):
+    """Ids of words under one key, as 32-bit numbers in bytes: found by a
+    plain lookup, worked out on a word's first."""
+
+    def __init__(self, model: PieceModel, dropout: float, key: int):
+        self.model, self.dropout, self.key = model, dropout, key
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.model.segment(word, self.dropout, self.key), np.int32).tobytes()
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class DropoutEncoder:
     """Encodes texts, remembering the segmentations of words.  A text belongs
     to one of ``variants`` keys, so its words repeat their segmentation while
     other texts segment them differently."""
 
     def __init__(self, path: str, dropout: float, seed: int, variants: int):
-        self.model, self.dropout, self.seed, self.variants = PieceModel(path), dropout, seed, variants
-        self.known: dict[tuple[int, str], list[int]] = {}
+        self.model, self.seed = PieceModel(path), seed
+        keys = [xxhash.xxh64_intdigest(str(k), seed) for k in range(variants)]
+        self.known = [Segmentations(self.model, dropout, key) for key in keys]
+        self.space = np.array([self.model.bytes[b] for b in SPACE.encode()], np.int32).tobytes()
 
-    def encode(self, text: str | None, doc_key: str) -> list[int]:
-        variant = xxhash.xxh64_intdigest(doc_key, self.seed) % self.variants
-        key, ids = xxhash.xxh64_intdigest(str(variant), self.seed), []
+    def encode(self, text: str | None, doc_key: str) -> np.ndarray:
+        known = self.known[xxhash.xxh64_intdigest(doc_key, self.seed) % len(self.known)]
         # A text's own U+2581 must not come back as a space: it goes as bytes.
-        for k, part in enumerate((text or "").split(SPACE)):
-            if k:
-                ids += [self.model.bytes[b] for b in SPACE.encode()]
-            for word in WORD.findall(part.replace(" ", SPACE)):
-                found = self.known.get((variant, word))
-                if found is None:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    found = self.known[variant, word] = self.model.segment(word, self.dropout, key)
-                ids += found
-        return ids
+        parts = (text or "").split(SPACE)
+        coded = [b"".join(map(known.__getitem__, WORD.findall(part.replace(" ", SPACE)))) for part in parts]
+        return np.frombuffer(self.space.join(coded), np.int32)
 
 
 def encode_documents(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, variants: int = 8) -> DataFrame:
@@ -112,16 +126,19 @@ def encode_documents(docs: DataFrame, model: str, dropout: float = 0.1, seed: in
     same ones on any partitioning.  Null and empty texts have no ids.
     """
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = DropoutEncoder(model, dropout, seed, variants)
         for batch in batches:
-            doc_ids = batch["doc_id"].astype("Int64")
-            for start in range(0, len(batch), 500):
-                part = slice(start, start + 500)
-                ids = [encoder.encode(t, str(d)) for d, t in zip(doc_ids[part], batch["text"][part])]
-                yield pd.DataFrame({"doc_id": doc_ids[part].to_numpy(object), "ids": ids, "n_pieces": [len(i) for i in ids]}).astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(encoded, "doc_id long, ids array<int>, n_pieces long")
+            for start in range(0, len(batch), ROWS):
+                rows = batch.slice(start, ROWS)
+                doc_ids, texts = rows.column("doc_id"), rows.column("text")
+                ids = [encoder.encode(text.as_py(), str(doc_id)) for doc_id, text in zip(doc_ids, texts)]
+                sizes = np.array([len(i) for i in ids], np.int64)
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([doc_ids, lists, pa.array(sizes)], ["doc_id", "ids", "n_pieces"])
+
+    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>, n_pieces long")
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:

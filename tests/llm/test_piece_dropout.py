@@ -18,9 +18,9 @@ def test_segmentations_vary_and_decode_to_the_text():
     for seed in range(6):
         encoder = piece_dropout.DropoutEncoder(path(), 0.3, seed, 4)
         for text in TEXTS:
-            ids = encoder.encode(text, "1")
+            ids = encoder.encode(text, "1").tolist()
             assert encoder.model.decode(ids) == text
-            assert ids == piece_dropout.DropoutEncoder(path(), 0.3, seed, 4).encode(text, "1")
+            assert ids == piece_dropout.DropoutEncoder(path(), 0.3, seed, 4).encode(text, "1").tolist()
         seen.add(tuple(encoder.encode(TEXTS[5], "1")))
     assert len(seen) > 3
 
