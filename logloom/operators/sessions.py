@@ -4,13 +4,12 @@ A plain window partitioned by ip would put every request of the busiest
 address (a crawler making a tenth of all lines) into one task.  Sessions are
 therefore built in two exact steps:
 
-1. Rows are windowed by (ip, hour bucket).  Inside a bucket, a gap over the
-   limit cuts the bucket into *fragments*; each fragment is reduced to its
-   start, end, hits, a bit mask of its sections and its first and last
-   section.  No bucket holds more than an hour of one address's traffic.
-2. Fragments (at most a few per ip and hour) are windowed by ip in time
-   order; a fragment starts a session when the previous fragment ended more
-   than the limit before it.  Sessions are then plain hash aggregates.
+1. Requests are grouped by (ip, time bucket).  A bucket is no longer than the
+   gap, so its requests all belong to one session.  It is reduced to its start,
+   end, hits and what else a query needs, partly before the shuffle.
+2. Buckets (a few hundred per ip and day at most) are windowed by ip in time
+   order; a bucket starts a session when the previous one ended more than the
+   gap before it.  Sessions are then plain hash aggregates.
 
 Requests are ordered by request time, ties by log_file then line_no.
 """
@@ -20,12 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.fields import hour_start_of, site_day_of
+from logloom.functions.fields import SITE_OFFSET_HOURS, referrer_host_of, site_day_of, thread_id_of
 from logloom.functions.fields import REQUEST_LINE_FIELDS_SQL
 from logloom.functions.tokens import REQUESTS_SQL
 from logloom.functions.tokens import SECTIONS
 
 SESSION_GAP_SECONDS = 30 * 60
+BUCKET_SECONDS = 5 * 60
+ORDER = ("t", "log_file", "line_no")
 NO_SECTION = "none"
 _SECTION_NAMES = [name for name, _ in SECTIONS]
 _NONE_CODE = len(_SECTION_NAMES)
@@ -48,52 +49,25 @@ def _section_name(code: Column) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in _SECTION_NAMES + [NO_SECTION]]), code + 1)
 
 
-def _in_bucket(timed: DataFrame, gap_seconds: int) -> DataFrame:
-    """Rows with their neighbours inside the (ip, hour) bucket: previous
-    time and section code, fragment cut flags and fragment number."""
-    gap = F.lit(gap_seconds * 1_000_000)
-    rows = timed.select(
-        "ip",
-        "log_file",
-        "line_no",
-        F.col("request_time").alias("t"),
-        hour_start_of("request_time").alias("bucket"),
-        _section_code(F.col("section")).alias("code"),
-    )
-    in_bucket = Window.partitionBy("ip", "bucket").orderBy("t", "log_file", "line_no")
-    prev_t, next_t = F.lag("t").over(in_bucket), F.lead("t").over(in_bucket)
-    marked = rows.withColumns(
-        {
-            "prev_t": prev_t,
-            "prev_code": F.lag("code").over(in_bucket),
-            "first": prev_t.isNull() | (_micros("t") - F.unix_micros(prev_t) > gap),
-            "last": next_t.isNull() | (F.unix_micros(next_t) - _micros("t") > gap),
-        }
-    )
-    return marked.withColumn(
-        "frag",
-        F.sum(F.when(F.col("first") & F.col("prev_t").isNotNull(), 1).otherwise(0)).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
+def _bucketed(timed: DataFrame, gap_seconds: int, **columns: Column) -> DataFrame:
+    """(ip, bucket, t, log_file, line_no) of every request, and ``columns``."""
+    width = min(BUCKET_SECONDS, gap_seconds) * 1_000_000
+    bucket = F.floor(F.unix_micros("request_time") / F.lit(width)).alias("bucket")
+    more = [column.alias(name) for name, column in columns.items()]
+    return timed.select("ip", bucket, F.col("request_time").alias("t"), "log_file", "line_no", *more)
 
 
-def _fragments(windowed: DataFrame, gap_seconds: int) -> DataFrame:
-    gap = F.lit(gap_seconds * 1_000_000)
-    has_section = F.col("code") < _NONE_CODE
-    frags = windowed.groupBy("ip", "bucket", "frag").agg(
-        F.min("t").alias("start"),
-        F.max("t").alias("end"),
-        F.count(F.lit(1)).alias("hits"),
-        F.bit_or(F.when(has_section, F.expr("shiftleft(1, code)")).otherwise(0)).alias("mask"),
-        F.max(F.when(F.col("first"), F.col("code"))).alias("first_code"),
-        F.max(F.when(F.col("last"), F.col("code"))).alias("last_code"),
+def _in_sessions(bucketed: DataFrame, gap_seconds: int, **aggregates: Column) -> DataFrame:
+    """Per (ip, bucket): start, end, hits and ``aggregates``, whether it starts
+    a session, and the start of its session."""
+    more = [column.alias(name) for name, column in aggregates.items()]
+    buckets = bucketed.groupBy("ip", "bucket").agg(
+        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("hits"), *more
     )
-    by_ip = Window.partitionBy("ip").orderBy("start")
+    by_ip = Window.partitionBy("ip").orderBy("bucket")
     prev_end = F.lag("end").over(by_ip)
-    starts = prev_end.isNull() | (_micros("start") - F.unix_micros(prev_end) > gap)
-    flagged = frags.withColumns({"starts_session": starts, "prev_code": F.lag("last_code").over(by_ip)})
-    return flagged.withColumn(
+    starts = prev_end.isNull() | (_micros("start") - F.unix_micros(prev_end) > F.lit(gap_seconds * 1_000_000))
+    return buckets.withColumn("starts_session", starts).withColumn(
         "session_start",
         F.max(F.when(F.col("starts_session"), F.col("start"))).over(
             by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -101,16 +75,11 @@ def _fragments(windowed: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def fragments(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Per (ip, hour bucket, fragment): start, end, hits, mask, first_code,
-    last_code, plus ``starts_session`` and ``session_start``."""
-    return _fragments(_in_bucket(timed, gap_seconds), gap_seconds)
-
-
 def visitor_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """(ip, session_start, session_end, hits, sections) per session."""
-    frags = fragments(timed, gap_seconds)
-    return frags.groupBy("ip", "session_start").agg(
+    bit = F.when(F.col("section").isNotNull(), F.call_function("shiftleft", F.lit(1), _section_code(F.col("section"))))
+    bucketed = _bucketed(timed, gap_seconds, bit=F.coalesce(bit, F.lit(0)))
+    return _in_sessions(bucketed, gap_seconds, mask=F.bit_or("bit")).groupBy("ip", "session_start").agg(
         F.max("end").alias("session_end"),
         F.sum("hits").cast("bigint").alias("hits"),
         F.bit_count(F.bit_or("mask")).cast("bigint").alias("sections"),
@@ -131,18 +100,21 @@ def session_bounce_rate(sessions: DataFrame) -> DataFrame:
 
 def section_transitions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """(from_section, to_section, transitions) between consecutive requests
-    of one session; a missing section is written 'none'.  Pairs inside an
-    hour bucket come from the bucket window; pairs across an hour edge come
-    from consecutive fragments.  Both read the same windowed rows."""
-    gap = F.lit(gap_seconds * 1_000_000)
-    windowed = _in_bucket(timed, gap_seconds)
-    inner = windowed.where(F.col("prev_t").isNotNull() & (_micros("t") - _micros("prev_t") <= gap)).select(
-        F.col("prev_code").alias("a"), F.col("code").alias("b")
-    )
-    frags = _fragments(windowed, gap_seconds)
-    across = frags.where((F.col("frag") == 0) & ~F.col("starts_session")).select(
-        F.col("prev_code").alias("a"), F.col("first_code").alias("b")
+    of one session; a missing section is written 'none'.  Pairs inside a
+    bucket come from the bucket's window, the others from consecutive buckets.
+    Both read the same windowed rows."""
+    in_bucket = Window.partitionBy("ip", "bucket").orderBy(*ORDER)
+    rows = _bucketed(timed, gap_seconds, code=_section_code(F.col("section")))
+    rows = rows.withColumns({"before": F.lag("code").over(in_bucket), "after": F.lead("code").over(in_bucket)})
+    inner = rows.where("before IS NOT NULL").select(F.col("before").alias("a"), F.col("code").alias("b"))
+    buckets = _in_sessions(
+        rows,
+        gap_seconds,
+        first_code=F.max(F.when(F.col("before").isNull(), F.col("code"))),
+        last_code=F.max(F.when(F.col("after").isNull(), F.col("code"))),
     )
+    previous = F.lag("last_code").over(Window.partitionBy("ip").orderBy("bucket"))
+    across = buckets.withColumn("a", previous).where(~F.col("starts_session")).select("a", F.col("first_code").alias("b"))
     pairs = inner.unionByName(across).groupBy("a", "b").agg(F.count(F.lit(1)).alias("transitions"))
     return pairs.select(
         _section_name(F.col("a")).alias("from_section"),
@@ -151,6 +123,77 @@ def section_transitions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
     )
 
 
+def session_entry_sources(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """(host, entry_section, sessions, single_hit_sessions, hits): sessions by
+    the referring host and the section of their first request."""
+    rows = _bucketed(timed, gap_seconds, host=referrer_host_of("referrer"), entry_section=F.col("section"))
+    buckets = _in_sessions(rows, gap_seconds, entry=F.min(F.struct(*ORDER, "host", "entry_section")))
+    sessions = buckets.groupBy("ip", "session_start").agg(F.min("entry").alias("entry"), F.sum("hits").alias("hits"))
+    return sessions.groupBy("entry.host", "entry.entry_section").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("hits") == 1).alias("single_hit_sessions"),
+        F.sum("hits").alias("hits"),
+    )
+
+
+def search_follow_through(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """(search_term, searches, followed, rate): a search is followed if its
+    session opens a thread before it searches again.
+
+    What comes next is mostly found inside the search's bucket.  Only the last
+    search of a bucket may have to look at later buckets, by what each of them
+    does first.
+    """
+    opens = F.when(F.col("search_term").isNotNull(), False).when(thread_id_of("url").isNotNull(), True)
+    rows = _bucketed(timed, gap_seconds, term=F.col("search_term"), opens=opens)
+    # Windows run backwards in time, so that "the last one so far" comes next.
+    later = Window.partitionBy("ip", "bucket").orderBy(*[F.desc(c) for c in ORDER]).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("next", F.last("opens", ignorenulls=True).over(later))
+    is_search = F.col("term").isNotNull()
+    settled = rows.where(is_search & F.col("next").isNotNull()).select("term", F.col("next").alias("followed"))
+    buckets = _in_sessions(
+        rows,
+        gap_seconds,
+        open_search=F.max(F.when(is_search & F.col("next").isNull(), F.col("term"))),
+        first=F.min(F.when(F.col("opens").isNotNull(), F.struct(*ORDER, "opens"))),
+    )
+    later = Window.partitionBy("ip").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    does = F.when(F.col("first").isNotNull(), F.struct("session_start", "first.opens"))
+    waiting = buckets.withColumn("next", F.last(does, ignorenulls=True).over(later)).where("open_search IS NOT NULL")
+    followed = F.coalesce((F.col("next.session_start") == F.col("session_start")) & F.col("next.opens"), F.lit(False))
+    searches = settled.unionByName(waiting.select(F.col("open_search").alias("term"), followed.alias("followed")))
+    return searches.groupBy(F.col("term").alias("search_term")).agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if("followed").alias("followed"),
+        (F.count_if("followed") / F.count(F.lit(1))).alias("rate"),
+    )
+
+
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """(day, peak, peak_at): the most sessions open at one instant of each site
+    day, and the first such instant.  Sessions are open from their first to
+    their last request, both included, and count on every day they touch.
+
+    Starts and ends are added up per instant before a day is put in order, and
+    log times are whole seconds, so a day never has more than 86,400 rows.
+    """
+    day_start = F.timestamp_micros((F.unix_date("day") * F.lit(24) - F.lit(SITE_OFFSET_HOURS)) * F.lit(3_600_000_000))
+    days = F.explode(F.sequence(site_day_of("session_start"), site_day_of("session_end"), F.expr("INTERVAL 1 DAY")))
+    touched = sessions.select("session_start", "session_end", days.alias("day"))
+    opened = touched.select("day", F.greatest("session_start", day_start).alias("t"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = touched.where(site_day_of("session_end") == F.col("day")).select(
+        "day", F.col("session_end").alias("t"), F.lit(0).alias("opened"), F.lit(1).alias("closed")
+    )
+    instants = opened.unionByName(closed).groupBy("day", "t").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    so_far = Window.partitionBy("day").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A session still counts at the instant it ends.
+    count = F.sum("opened").over(so_far) - F.sum("closed").over(so_far) + F.col("closed")
+    best = F.max(F.struct(F.col("open"), -_micros("t")))
+    return instants.withColumn("open", count).groupBy("day").agg(best.alias("best")).select(
+        "day", F.col("best.open").alias("peak"), F.timestamp_micros(-F.col("best.col2")).alias("peak_at")
+    )
+
+
 # --- DuckDB oracle SQL ------------------------------------------------------
 
 
@@ -161,7 +204,7 @@ _SESSIONISED = (
     + REQUEST_LINE_FIELDS_SQL
     + """,
 ordered AS (
-  SELECT ip, request_time, coalesce(section, 'none') AS sec, section,
+  SELECT ip, request_time, coalesce(section, 'none') AS sec, section, host, search_term, thread_id,
          lag(request_time) OVER w AS prev_t, lag(coalesce(section, 'none')) OVER w AS prev_sec,
          log_file, line_no
   FROM timed WINDOW w AS (PARTITION BY ip ORDER BY request_time, log_file, line_no)
@@ -193,3 +236,24 @@ SECTION_TRANSITIONS_SQL = _SESSIONISED + (
     "SELECT prev_sec AS from_section, sec AS to_section, count(*) AS transitions "
     "FROM numbered WHERE new_s = 0 GROUP BY 1, 2"
 )
+SESSION_ENTRY_SOURCES_SQL = _SESSIONISED + (
+    ", visits AS (SELECT arg_min(struct_pack(h := host, s := section), (request_time, log_file, line_no)) AS entry, "
+    "count(*) AS n FROM numbered GROUP BY ip, sid) "
+    "SELECT entry.h AS host, entry.s AS entry_section, count(*) AS sessions, "
+    "CAST(count_if(n = 1) AS BIGINT) AS single_hit_sessions, CAST(sum(n) AS BIGINT) AS hits FROM visits GROUP BY 1, 2"
+)
+SEARCH_FOLLOW_THROUGH_SQL = _SESSIONISED + (
+    ", steps AS (SELECT search_term, lead(search_term IS NULL) OVER (PARTITION BY ip, sid "
+    "ORDER BY request_time, log_file, line_no) AS followed FROM numbered WHERE search_term IS NOT NULL OR thread_id IS NOT NULL) "
+    "SELECT search_term, count(*) AS searches, CAST(count_if(coalesce(followed, false)) AS BIGINT) AS followed, "
+    "count_if(coalesce(followed, false)) / count(*) AS rate FROM steps WHERE search_term IS NOT NULL GROUP BY 1"
+)
+PEAK_CONCURRENT_SESSIONS_SQL = _SESSIONISED + (
+    ", days AS (SELECT session_start, session_end, CAST(unnest(generate_series("
+    "date_trunc('day', timezone('UTC', session_start) + INTERVAL 8 HOUR), "
+    "date_trunc('day', timezone('UTC', session_end) + INTERVAL 8 HOUR), INTERVAL 1 DAY)) AS DATE) AS day FROM sessions), "
+    "spans AS (SELECT day, greatest(session_start, timezone('UTC', day - INTERVAL 8 HOUR)) AS a, session_end AS b FROM days), "
+    "open AS (SELECT s.day, s.a, count(*) AS n FROM (SELECT DISTINCT day, a FROM spans) s "
+    "JOIN spans o ON o.day = s.day AND o.a <= s.a AND o.b >= s.a GROUP BY 1, 2) "
+    "SELECT day, max(n) AS peak, arg_min(a, (-n, a)) AS peak_at FROM open GROUP BY day"
+)

@@ -384,6 +384,18 @@ def section_day_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.section_day_cube(_timed(spark, data_dir, "ip", "section"))
 
 
+def session_entry_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SS.session_entry_sources(_timed(spark, data_dir, "ip", "section", "referrer"))
+
+
+def search_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SS.search_follow_through(_timed(spark, data_dir, "ip", "url", "search_term"))
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SS.peak_concurrent_sessions(visitor_sessions(spark, data_dir))
+
+
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return SS.visitor_sessions(_timed(spark, data_dir, "ip", "section"))
 
