@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.fields import SITE_OFFSET_HOURS, hour_start_of
+from logloom.functions.fields import SITE_OFFSET_HOURS, hour_start_of, site_day_of
 from logloom.functions.tokens import SECTIONS
 
 # Request targets of static assets and of the crawler policy file.
@@ -80,20 +80,17 @@ def crawler_features(requests: DataFrame) -> DataFrame:
     )
 
 
-def _classifier() -> tuple[VectorAssembler, StandardScaler, LogisticRegression]:
-    assembler = VectorAssembler(inputCols=list(CRAWLER_FEATURES), outputCol="raw", handleInvalid="keep")
+def _fit_score(train: DataFrame, score: DataFrame, features: tuple[str, ...], priors: tuple, into: str) -> DataFrame:
+    """``score`` with the probability of y = 1 that a logistic regression
+    learns from ``train``, as column ``into``."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", regParam=0.01, maxIter=100)
-    return assembler, scaler, lr
-
-
-def _fit_score(train: DataFrame, score: DataFrame) -> DataFrame:
-    assembler, scaler, lr = _classifier()
-    train_v = assembler.transform(_with_priors(train))
+    train_v = assembler.transform(_with_priors(train, features, priors))
     scaler_model = scaler.fit(train_v)
     model = lr.fit(scaler_model.transform(train_v))
     scored = model.transform(scaler_model.transform(assembler.transform(score)))
-    return scored.select("ip", vector_to_array("probability").getItem(1).alias("crawler_score"))
+    return scored.select(*score.columns, vector_to_array("probability").getItem(1).alias(into))
 
 
 # Feature values of a typical visitor of each kind, self-declared crawler and
@@ -106,11 +103,11 @@ PRIOR_ROWS = (
 PRIOR_WEIGHT = 0.5
 
 
-def _with_priors(train: DataFrame) -> DataFrame:
-    columns = ["y", *CRAWLER_FEATURES, "weight"]
-    rows = [(y, *(values.get(c, 0.0) for c in CRAWLER_FEATURES), PRIOR_WEIGHT) for y, values in PRIOR_ROWS]
-    priors = train.sparkSession.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
-    return train.withColumn("weight", F.lit(1.0)).select(*columns).unionByName(priors)
+def _with_priors(train: DataFrame, features: tuple[str, ...], priors: tuple) -> DataFrame:
+    columns = ["y", *features, "weight"]
+    rows = [(y, *(values.get(c, 0.0) for c in features), PRIOR_WEIGHT) for y, values in priors]
+    typical = train.sparkSession.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    return train.withColumn("weight", F.lit(1.0)).select(*columns).unionByName(typical)
 
 
 def crawler_classifier(requests: DataFrame, ip_labels: DataFrame, folds: int = 5) -> DataFrame:
@@ -127,8 +124,12 @@ def crawler_classifier(requests: DataFrame, ip_labels: DataFrame, folds: int = 5
     labels = ip_labels.select("ip", (F.col("label") == "crawler").cast("double").alias("y"))
     labeled = feats.join(labels, "ip").withColumn("fold", F.pmod(F.xxhash64("ip"), F.lit(folds)))
     unlabeled = feats.join(labels, "ip", "left_anti")
-    parts = [_fit_score(labeled.where(F.col("fold") != f), labeled.where(F.col("fold") == f)) for f in range(folds)]
-    parts.append(_fit_score(labeled, unlabeled))
+
+    def scores(train: DataFrame, score: DataFrame) -> DataFrame:
+        return _fit_score(train, score, CRAWLER_FEATURES, PRIOR_ROWS, "crawler_score").select("ip", "crawler_score")
+
+    parts = [scores(labeled.where(F.col("fold") != f), labeled.where(F.col("fold") == f)) for f in range(folds)]
+    parts.append(scores(labeled, unlabeled))
     scored = reduce(DataFrame.unionByName, parts)
     return scored.select("ip", "crawler_score", (F.col("crawler_score") >= 0.5).alias("is_crawler"))
 
@@ -146,6 +147,42 @@ def crawler_section_share(requests: DataFrame, classified: DataFrame) -> DataFra
     )
 
 
+# --- returning visitors ---------------------------------------------------------------
+
+RETURN_FEATURES = ("log_hits", "log_week_hits", "log_days", "log_absence")
+# A frequent recent visitor comes back, one seen once a month ago doesn't.
+RETURN_PRIOR_ROWS = (
+    (1.0, {"log_hits": 4.0, "log_week_hits": 3.0, "log_days": 2.0}),
+    (0.0, {"log_hits": 0.7, "log_days": 0.7, "log_absence": 3.0}),
+)
+
+
+def returning_visitor_forecast(timed: DataFrame, days: int = 7) -> DataFrame:
+    """(ip, return_probability, returned) for every ip seen before the log's
+    last ``days`` site days: how likely it comes back in them, and whether it
+    did.  The model is learned one period earlier, from who came back then."""
+    daily = timed.groupBy("ip", site_day_of("request_time").alias("day")).agg(F.count(F.lit(1)).alias("hits"))
+    daily = daily.checkpoint(eager=True)
+    last_day = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
+
+    def seen_before(start: F.Column) -> DataFrame:
+        """Visitors before ``start`` and whether they came in the ``days`` from it."""
+        ago = F.date_diff(start, "day")
+        seen = daily.where(ago > -days).groupBy("ip").agg(
+            F.log1p(F.sum(F.when(ago > 0, F.col("hits")))).alias("log_hits"),
+            F.log1p(F.sum(F.when((ago > 0) & (ago <= days), F.col("hits")).otherwise(0))).alias("log_week_hits"),
+            F.log1p(F.count_if(ago > 0)).alias("log_days"),
+            F.log(F.min(F.when(ago > 0, ago)).cast("double")).alias("log_absence"),
+            (F.count_if(ago <= 0) > 0).alias("returned"),
+        )
+        return seen.where("log_hits IS NOT NULL")
+
+    train = seen_before(F.date_sub(last_day, 2 * days - 1)).withColumn("y", F.col("returned").cast("double"))
+    visitors = seen_before(F.date_sub(last_day, days - 1))
+    scored = _fit_score(train, visitors, RETURN_FEATURES, RETURN_PRIOR_ROWS, "return_probability")
+    return scored.select("ip", "return_probability", "returned")
+
+
 # --- hourly forecast ------------------------------------------------------------------
 
 HOURS_PER_WEEK = 168

@@ -45,12 +45,9 @@ def main(argv: list[str] | None = None) -> None:
         _, rejected = J.run_report_suite(spark, args.data, args.out)
         rejected.show(truncate=False)
     elif args.command == "ingest":
-        out = args.out.rstrip("/")
         mode = "overwrite" if args.replace else "errorifexists"
-        counts = I.run_batch_ingest(
-            spark, read_access_log(spark, args.data), f"{out}/requests", f"{out}/quarantine", mode=mode
-        )
-        counts.show(truncate=False)
+        written = I.run_batch_ingest(spark, read_access_log(spark, args.data), args.out, mode=mode)
+        written.groupBy("status").count().show(truncate=False)
     else:
         getattr(Q, args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)
 

@@ -20,9 +20,10 @@ Paths are folders any Spark file system can reach.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.fields import REQUEST_LINE_FIELDS_SQL, site_day_of
@@ -42,25 +43,50 @@ def _kept_with_rejects(access_log: DataFrame, *extra: str) -> DataFrame:
 def run_batch_ingest(
     spark: SparkSession,
     access_log: DataFrame,
-    table_path: str,
-    quarantine_path: str,
+    path: str,
     extra: tuple[str, ...] = tuple(LINE_FIELDS),
     mode: str = "errorifexists",
 ) -> DataFrame:
-    """Write the request table and the quarantine; return (status, n_lines)
-    over the kept rows.  By default an existing table is an error; a rerun
+    """Write the request table to ``path``/kind=requests and rejected lines to
+    ``path``/kind=quarantine in one pass; return both as written, with their
+    ``kind`` and ``status``.  By default an existing table is an error; a rerun
     that should replace the earlier tables passes ``mode="overwrite"``, so
     the tables are replaced, never appended to.
 
     The request table also carries the ``extra`` line fields (request time,
     status code, bytes, referrer, agent by default), so the traffic metrics
     can run from it without parsing or de-duplicating the raw log again."""
-    kept = _kept_with_rejects(access_log, *extra).checkpoint(eager=True)
-    kept.where(F.col("status") == STATUS_OK).select(*REQUEST_TABLE_COLUMNS, *extra).write.mode(mode).parquet(
-        table_path
-    )
-    kept.where(F.col("status") != STATUS_OK).select(*QUARANTINE_COLUMNS).write.mode(mode).parquet(quarantine_path)
-    return kept.groupBy("status").agg(F.count("*").alias("n_lines"))
+    kind = F.when(F.col("status") == STATUS_OK, "requests").otherwise("quarantine")
+    kept = _kept_with_rejects(access_log, *extra).withColumn("kind", kind)
+    kept.write.mode(mode).partitionBy("kind").parquet(path)
+    return spark.read.schema(kept.schema).parquet(path)
+
+
+PSEUDONYMIZED_COLUMNS = ("log_file", "line_no", "requested_at", "visitor", "url", "section")
+
+
+def pseudonym_of(ip: str, key: bytes) -> Column:
+    """HMAC-SHA256 of a column under ``key``, as hex digits."""
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(k ^ pad for k in key)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, F.col(ip).cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
+
+
+def export_pseudonymized(requests_with_time: DataFrame, path: str, key: bytes, mode: str = "errorifexists") -> DataFrame:
+    """Write requests for readers outside the site's staff, the visitor's
+    address replaced by a pseudonym; return the export as written.
+
+    Without ``key`` nobody can tell an address from its pseudonym; with the
+    same key later exports use the same pseudonyms.  The key is not written,
+    but Spark's own event logs may show it as part of the plan.  With
+    ``mode="overwrite"`` a rerun replaces the export."""
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    rows = requests_with_time.withColumns({"requested_at": F.col("request_time"), "visitor": pseudonym_of("ip", key)})
+    rows = rows.select(*PSEUDONYMIZED_COLUMNS)
+    rows.write.mode(mode).parquet(path)
+    return requests_with_time.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def export_requests_by_day(requests_with_time: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -49,8 +49,8 @@ def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the batch ingestion into a fresh folder (request table and
     quarantine) and returns the request table as written."""
     out = I.fresh_folder(spark, "ingest")
-    I.run_batch_ingest(spark, read_access_log(spark, data_dir), f"{out}/requests", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/requests").select(*P.REQUEST_TABLE_COLUMNS)
+    written = I.run_batch_ingest(spark, read_access_log(spark, data_dir), out)
+    return written.where("kind = 'requests'").select(*P.REQUEST_TABLE_COLUMNS)
 
 
 # --- parse steps, one column at a time -----------------------------------------
@@ -500,6 +500,13 @@ def partitioned_request_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.export_requests_by_day(requests, I.fresh_folder(spark, "requests-by-day"))
 
 
+def pseudonymized_request_export(spark: SparkSession, data_dir: str, key: bytes) -> DataFrame:
+    """Exports to a fresh folder under the checkpoint folder, with visitors
+    named by pseudonyms under ``key``; returns the written rows."""
+    requests = _requests(spark, data_dir, "ip", "url", "section", "request_time")
+    return I.export_pseudonymized(requests, I.fresh_folder(spark, "pseudonymized-requests"), key)
+
+
 def incremental_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingests the log in arrival-ordered batches into a fresh folder and
     returns the stored request table."""
@@ -537,6 +544,10 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.hourly_traffic_forecast(_timed(spark, data_dir))
 
 
+def returning_visitor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.returning_visitor_forecast(_timed(spark, data_dir, "ip"))
+
+
 def anomalous_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.anomalous_traffic_hours(_timed(spark, data_dir))
 

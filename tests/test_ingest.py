@@ -3,6 +3,7 @@ never duplicate a position."""
 
 from __future__ import annotations
 
+import hmac
 import os
 from collections import Counter
 
@@ -15,7 +16,9 @@ from logloom.plans.ingest import (
     DailySectionSummary,
     IncrementalIngest,
     arrival_cut_points,
+    export_pseudonymized,
     export_requests_by_day,
+    pseudonym_of,
     run_batch_ingest,
 )
 from logloom.streaming import jobs as S
@@ -26,17 +29,33 @@ def _rows(df):
 
 
 def test_batch_ingest_writes_table_and_quarantine(spark, sf001_log, scratch_dir):
-    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
-    counts = {r[0]: r[1] for r in run_batch_ingest(spark, sf001_log, table, quarantine).collect()}
+    path = os.path.join(scratch_dir, "t")
+    counts = {r[0]: r[1] for r in run_batch_ingest(spark, sf001_log, path).groupBy("status").count().collect()}
     with pytest.raises(Exception):
-        run_batch_ingest(spark, sf001_log, table, quarantine)
-    run_batch_ingest(spark, sf001_log, table, quarantine, mode="overwrite")
-    stored = spark.read.parquet(table)
+        run_batch_ingest(spark, sf001_log, path)
+    run_batch_ingest(spark, sf001_log, path, mode="overwrite")
+    stored = spark.read.parquet(f"{path}/kind=requests")
     assert stored.count() == counts["ok"]
     assert _rows(stored) == _rows(ingested_requests(sf001_log))
-    q = spark.read.parquet(quarantine)
+    q = spark.read.parquet(f"{path}/kind=quarantine")
     assert q.count() == sum(v for k, v in counts.items() if k != "ok")
     assert q.where(F.col("line").isNull()).count() == 0
+    assert run_batch_ingest(spark, sf001_log.limit(0), os.path.join(scratch_dir, "none")).count() == 0
+
+
+def test_pseudonyms_follow_the_address_and_the_key(spark, scratch_dir):
+    key, ips = b"made-up key", ["10.05.3.7", "10.5.3.7", "10.5.3.7"]
+    rows = [("f", k, ip, "/x", None, None) for k, ip in enumerate(ips)]
+    names = "log_file string, line_no long, ip string, url string, section string, request_time timestamp"
+    requests, path = spark.createDataFrame(rows, names), os.path.join(scratch_dir, "export")
+    for mode in ("errorifexists", "overwrite"):
+        got = [r.visitor for r in export_pseudonymized(requests, path, key, mode).orderBy("line_no").collect()]
+        assert got == [hmac.new(key, ip.encode(), "sha256").hexdigest() for ip in ips]
+    long_key = key * 9
+    visitor = requests.select(pseudonym_of("ip", long_key)).first()[0]
+    assert visitor == hmac.new(long_key, ips[0].encode(), "sha256").hexdigest()
+    with pytest.raises(ValueError):
+        export_pseudonymized(requests, path, b"")
 
 
 def test_incremental_resume_after_a_stop(spark, sf001_log, scratch_dir):
@@ -100,8 +119,8 @@ def test_metrics_read_the_written_request_table(spark, sf001_log, scratch_dir):
     from logloom.operators import traffic as T
     from logloom.operators.parse import timed_requests
 
-    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
-    run_batch_ingest(spark, sf001_log, table, quarantine)
+    table = os.path.join(scratch_dir, "t", "kind=requests")
+    run_batch_ingest(spark, sf001_log, os.path.join(scratch_dir, "t"))
     stored = spark.read.parquet(table).where(F.col("request_time").isNotNull())
     from_table = Counter(map(tuple, T.daily_traffic(stored).collect()))
     from_log = Counter(map(tuple, T.daily_traffic(timed_requests(sf001_log)).collect()))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from logloom.operators.graph import pagerank
+from logloom.operators.models import returning_visitor_forecast
 from logloom.plans import queries as Q
 from tests.oracle import sf_dir
 
@@ -117,3 +120,18 @@ def test_pagerank_reports_that_it_has_not_converged(spark):
     edges = spark.createDataFrame([("/a", "/b", 1), ("/b", "/c", 1), ("/c", "/a", 2), ("/a", "/c", 1)], "src string, dst string, weight long")
     with pytest.raises(RuntimeError, match="still changes"):
         pagerank(edges, max_iterations=2)
+
+
+def test_regular_visitors_are_expected_back(spark):
+    noon = dt.datetime(2024, 3, 1, 4, tzinfo=dt.timezone.utc)
+    # Made-up visitors over 28 days: ten come daily, ten came once, one is new in the last week.
+    visits = [(f"10.0.0.{k}", day) for k in range(10) for day in range(28)]
+    visits += [(f"10.0.1.{k}", k) for k in range(10)] + [("10.0.2.1", 27)]
+    rows = [(ip, noon + dt.timedelta(days=day)) for ip, day in visits]
+    timed = spark.createDataFrame(rows, "ip string, request_time timestamp")
+    got = {r.ip: r for r in returning_visitor_forecast(timed).collect()}
+    assert set(got) == {ip for ip, _ in visits} - {"10.0.2.1"}
+    for ip, row in got.items():
+        assert row.returned == ip.startswith("10.0.0.")
+        assert (row.return_probability > 0.5) == row.returned
+    assert returning_visitor_forecast(timed.limit(0)).collect() == []

@@ -150,8 +150,8 @@ def test_command_line_ingest_replaces_only_when_asked(spark, golden_dir, scratch
     with pytest.raises(Exception):
         main(["ingest", "--data", golden_dir, "--out", out])
     main(["ingest", "--data", golden_dir, "--out", out, "--replace"])
-    assert spark.read.parquet(os.path.join(out, "requests")).count() == 21
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "kind=requests")).count() == 21
+    assert spark.read.parquet(os.path.join(out, "kind=quarantine")).count() == 1
 
 
 def test_text_logs_to_reports_with_every_variant(spark, scratch_dir):
