@@ -20,9 +20,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose language can't be told: null texts and texts
-    without a letter."""
+    without a letter.  They are all it drops, also when no language is known
+    to tell the others by."""
     docs = docs.select(*COLUMNS)
-    found = language_id.identify(docs, language_id.train(docs), into="found")
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model, into="found")
     return found.where(F.col("found.lang_pred") != language_id.UNDETERMINED).select(*COLUMNS)
 
 

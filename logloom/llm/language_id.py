@@ -108,13 +108,15 @@ def fit(labels: list[str], profiles: np.ndarray) -> LanguageModel:
 def train(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``docs``; at most ``per_language``
     texts of each language are used, and their n-gram profiles (8 KB each)
-    are what reaches the driver."""
+    are what reaches the driver.  ``und`` names no language, so texts marked
+    with it count as unlabelled."""
 
     @F.pandas_udf("binary")
     def packed_profile(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: ngram_profile(t).astype(np.float16).tobytes())
 
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language)
+    labels = docs.where(F.col("lang") != UNDETERMINED).select("doc_id", F.col("lang").alias("label"))
+    sample = labelled_sample(docs, labels, per_language)
     rows = sample.select("label", packed_profile("text").alias("profile")).collect()
     rows.sort(key=lambda r: (bytes(r.profile), r.label))
     profiles = [np.frombuffer(r.profile, np.float16).astype(np.float32) for r in rows]

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.rows import SCHEMA, documents, odd_documents
 from tests.llm.test_classifiers import text
@@ -34,3 +36,11 @@ def test_stages_take_odd_and_empty_tables(spark, scratch_dir):
             assert name == "packing" or out.columns == corpus_pipeline.COLUMNS
             if name == "exact copies" and rows:
                 assert {r.doc_id for r in rows} == {2, 3, 4, 6, 7, 8, 10, 11, None} and len(rows) == 9
+
+
+@pytest.mark.parametrize("lang, length", [(None, 10), ("und", 10), ("en", 60_000)])
+def test_texts_with_letters_stay_without_texts_to_learn_languages_from(spark, lang, length):
+    texts = ["clean text ", "é ", "漢字", "12 34 ", "½ ", None]
+    docs = spark.createDataFrame([(k, t and t * length, lang, "made-up", 1) for k, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == corpus_pipeline.COLUMNS and {r.doc_id for r in kept.collect()} == {0, 1, 2}
