@@ -1,15 +1,18 @@
 """SentencePiece encoding with seeded merge-dropout, and its decoding.
 
 Words are merged bottom-up like a merge-type (BPE) model does: the best-scored
-pair of neighbours first.  Whenever the agenda offers a merge, a keyed hash may
-skip it, so the same text gets varied segmentations that all decode to it.
+pair of neighbours first.  Whenever the agenda offers a merge, it may be
+skipped at random, anew at every occurrence of a word, so the same text gets
+varied segmentations that all decode to it.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 from operator import add
 
 import numpy as np
@@ -22,9 +25,12 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 #: A word with the spaces before it, or the spaces at the end of the text.
 WORD = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words whose segmentation a task remembers for each key, and how long they
-#: may be.
-REMEMBERED = 80_000
+#: Longest word whose pairs are looked through at each merge.
+SHORT = 40
+#: Cost of a merge that no piece allows.
+NEVER = float("inf")
+#: Segmentations that a task remembers, and how long their words may be.
+REMEMBERED = 600_000
 REMEMBERED_LENGTH = 100
 #: Texts encoded at a time.
 ROWS = 500
@@ -39,7 +45,8 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=path)
         self.pieces = [model.id_to_piece(k) for k in range(model.get_piece_size())]
         plain = [k for k in range(len(self.pieces)) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))]
-        self.scores = {self.pieces[k]: (-model.get_score(k), k) for k in plain}
+        self.ids = {self.pieces[k]: k for k in plain}
+        self.order = {self.pieces[k]: -model.get_score(k) for k in plain}
         self.bytes = {int(self.pieces[k][3:5], 16): k for k in range(len(self.pieces)) if model.is_byte(k)}
         self.values = {k: bytes([b]) for b, k in self.bytes.items()} | {
             k: self.pieces[k].replace(SPACE, " ").encode() for k in plain
@@ -47,34 +54,64 @@ class PieceModel:
 
     def spelled(self, symbol: str) -> list[int]:
         """Id of a piece, or of the UTF-8 bytes of a character without one."""
-        found = self.scores.get(symbol)
-        return [found[1]] if found else [self.bytes[b] for b in symbol.encode("utf-8", "replace")]
-
-    def segment(self, word: str, dropout: float, key: int) -> list[int]:
-        """Ids of a word.  The agenda holds candidate merges by score, then
-        place; ``key`` and the merge decide by hash whether it is skipped."""
+        found = self.ids.get(symbol)
+        return [found] if found is not None else [self.bytes[b] for b in symbol.encode("utf-8", "replace")]
+
+    def segment(self, word: str, skipped: Iterator[int] = iter(())) -> tuple[list[int], int]:
+        """Ids of a word, and how many merges were offered: by score, then
+        place.  ``skipped`` has the numbers of the offers to skip, in rising
+        order."""
+        symbols, offered = (self.merged_short if len(word) <= SHORT else self.merged_long)(word, skipped)
+        ids = list(map(self.ids.get, symbols))
+        return (ids if None not in ids else [k for s in symbols for k in self.spelled(s)]), offered
+
+    def merged_short(self, word: str, skipped: Iterator[int]) -> tuple[list[str], int]:
+        """What merging leaves of a word's characters, found by looking through
+        all pairs at each step; quicker than an agenda for few characters."""
+        symbols, order = list(word), self.order.get
+        costs = [order(pair, NEVER) for pair in map(add, word, word[1:])]
+        offered, skip = 0, next(skipped, -1)
+        while costs and (least := min(costs)) != NEVER:
+            k = costs.index(least)
+            if offered == skip:
+                costs[k], skip = NEVER, next(skipped, -1)
+            else:
+                symbols[k] = merged = symbols[k] + symbols.pop(k + 1)
+                del costs[k]
+                if k < len(costs):
+                    costs[k] = order(merged + symbols[k + 1], NEVER)
+                if k:
+                    costs[k - 1] = order(symbols[k - 1] + merged, NEVER)
+            offered += 1
+        return symbols, offered
+
+    def merged_long(self, word: str, skipped: Iterator[int]) -> tuple[list[str], int]:
+        """The same by an agenda of candidate merges, whose work hardly grows
+        faster than the word."""
         symbols: list[str | None] = list(word)
         before, after = list(range(-1, len(word) - 1)), [*range(1, len(word)), -1]
-        known, skip, limit = self.scores.get, xxhash.xxh64_intdigest, int(dropout * 2**64)
+        known, offered, skip = self.order.get, 0, next(skipped, -1)
         pairs = enumerate(map(add, word, word[1:]))
-        agenda = [(found[0], k, k + 1, pair) for k, pair in pairs if (found := known(pair))]
+        agenda = [(cost, k, k + 1, pair) for k, pair in pairs if (cost := known(pair)) is not None]
         heapify(agenda)
         while agenda:
             _, left, right, merged = heappop(agenda)
             if after[left] != right or symbols[left] is None or symbols[left] + symbols[right] != merged:
                 continue
-            if limit and skip(f"{left} {merged}", key) < limit:
+            offered += 1
+            if offered - 1 == skip:
+                skip = next(skipped, -1)
                 continue
             symbols[left], symbols[right] = merged, None
             first, last = before[left], after[right]
             after[left] = last
             if last >= 0:
                 before[last] = left
-                if found := known(pair := merged + symbols[last]):
-                    heappush(agenda, (found[0], left, last, pair))
-            if first >= 0 and (found := known(pair := symbols[first] + merged)):
-                heappush(agenda, (found[0], first, left, pair))
-        return [k for s in symbols if s is not None for k in self.spelled(s)]
+                if (cost := known(pair := merged + symbols[last])) is not None:
+                    heappush(agenda, (cost, left, last, pair))
+            if first >= 0 and (cost := known(pair := symbols[first] + merged)) is not None:
+                heappush(agenda, (cost, first, left, pair))
+        return [s for s in symbols if s is not None], offered
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
@@ -82,52 +119,92 @@ class PieceModel:
 
 
 class Segmentations(dict):
-    """Ids of words under one key, as 32-bit numbers in bytes: found by a
-    plain lookup, worked out on a word's first."""
+    """What is known of words, by the word alone for the segmentation without
+    skipped merges, else by the word and the numbers of the skipped offers:
+    the ids as 32-bit numbers in bytes, and how many merges were offered."""
+
+    def __init__(self, model: PieceModel):
+        self.model = model
 
-    def __init__(self, model: PieceModel, dropout: float, key: int):
-        self.model, self.dropout, self.key = model, dropout, key
+    def __missing__(self, word: str) -> tuple[bytes, int]:
+        return self.keep(word, word, *self.model.segment(word))
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.model.segment(word, self.dropout, self.key), np.int32).tobytes()
+    def keep(self, key: str | tuple, word: str, ids: list[int], offered: int) -> tuple[bytes, int]:
+        found = array("i", ids).tobytes(), offered
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[word] = ids
-        return ids
+            self[key] = found
+        return found
+
+    def varied(self, word: str, first: int, gaps: Iterator[int]) -> bytes:
+        """Ids of a word whose offer number ``first`` is skipped; ``gaps``
+        has how many offers are taken before each further skip.  What is
+        remembered saves work but never changes the outcome."""
+        key, last = (word, first), first
+        while found := self.get(key):
+            last += 1 + next(gaps)
+            if last >= found[1]:
+                return found[0]
+            key += (last,)
+        skips = []
+
+        def skipped() -> Iterator[int]:
+            yield from key[1:]
+            at = last
+            while True:
+                at += 1 + next(gaps)
+                skips.append(at)
+                yield at
+
+        ids, offered = self.model.segment(word, skipped())
+        return self.keep(key + tuple(skips[:-1]), word, ids, offered)[0]
 
 
 class DropoutEncoder:
-    """Encodes texts, remembering the segmentations of words.  A text belongs
-    to one of ``variants`` keys, so its words repeat their segmentation while
-    other texts segment them differently."""
-
-    def __init__(self, path: str, dropout: float, seed: int, variants: int):
-        self.model, self.seed = PieceModel(path), seed
-        keys = [xxhash.xxh64_intdigest(str(k), seed) for k in range(variants)]
-        self.known = [Segmentations(self.model, dropout, key) for key in keys]
+    """Encodes texts, remembering segmentations of words.  Every occurrence of
+    a word draws its own skips, from numbers that the seed and the document's
+    key determine."""
+
+    def __init__(self, path: str, dropout: float, seed: int):
+        self.model, self.dropout, self.seed = PieceModel(path), dropout, seed
+        self.known = Segmentations(self.model)
         self.space = np.array([self.model.bytes[b] for b in SPACE.encode()], np.int32).tobytes()
 
+    def encode_part(self, words: list[str], draws: np.random.Generator, gaps: Iterator[int]) -> bytes:
+        """Ids of words in a row.  How many merges a word takes before its
+        first skip has a geometric distribution, as have the gaps between
+        skips, so most words need one number and no merging."""
+        whole = map(self.known.__getitem__, words)
+        if not self.dropout:
+            return b"".join([ids for ids, _ in whole])
+        first = (draws.geometric(self.dropout, len(words)) - 1).tolist()
+        varied = self.known.varied
+        return b"".join([ids if skip >= offered else varied(word, skip, gaps) for word, (ids, offered), skip in zip(words, whole, first)])
+
     def encode(self, text: str | None, doc_key: str) -> np.ndarray:
-        known = self.known[xxhash.xxh64_intdigest(doc_key, self.seed) % len(self.known)]
+        draws = np.random.Generator(np.random.SFC64(xxhash.xxh64_intdigest(doc_key, self.seed)))
+        gaps = chain.from_iterable((draws.geometric(self.dropout, 64) - 1).tolist() for _ in repeat(None))
         # A text's own U+2581 must not come back as a space: it goes as bytes.
         parts = (text or "").split(SPACE)
-        coded = [b"".join(map(known.__getitem__, WORD.findall(part.replace(" ", SPACE)))) for part in parts]
+        coded = [self.encode_part(WORD.findall(part.replace(" ", SPACE)), draws, gaps) for part in parts]
         return np.frombuffer(self.space.join(coded), np.int32)
 
 
-def encode_documents(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, variants: int = 8) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """(doc_id, ids, n_pieces) for every row of ``docs``: the whole text's ids
     under the SentencePiece model file ``model``, which every executor must be
     able to read.
 
-    Each candidate merge is skipped with probability ``dropout``; another
-    ``seed`` (say, per epoch) gives other segmentations, the same seed the
-    same ones on any partitioning.  Null and empty texts have no ids.
+    Each candidate merge is skipped with probability ``dropout``, at every
+    occurrence of a word anew, so copies of a text under other ids are encoded
+    otherwise.  Another ``seed`` (say, per epoch) gives other segmentations,
+    the same seed the same ones on any partitioning.  Null and empty texts
+    have no ids.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DropoutEncoder(model, dropout, seed, variants)
+        encoder = DropoutEncoder(model, dropout, seed)
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 rows = batch.slice(start, ROWS)

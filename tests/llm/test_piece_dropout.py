@@ -1,5 +1,8 @@
 import os
+from collections import Counter
+from copy import copy
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from logloom.llm import piece_dropout
@@ -16,11 +19,11 @@ TEXTS = ["", "a b", "  two  spaces\n\tand lines ", "▁ stays ▁", "漢字 🙂
 def test_segmentations_vary_and_decode_to_the_text():
     seen = set()
     for seed in range(6):
-        encoder = piece_dropout.DropoutEncoder(path(), 0.3, seed, 4)
+        encoder = piece_dropout.DropoutEncoder(path(), 0.3, seed)
         for text in TEXTS:
             ids = encoder.encode(text, "1").tolist()
             assert encoder.model.decode(ids) == text
-            assert ids == piece_dropout.DropoutEncoder(path(), 0.3, seed, 4).encode(text, "1").tolist()
+            assert ids == piece_dropout.DropoutEncoder(path(), 0.3, seed).encode(text, "1").tolist()
         seen.add(tuple(encoder.encode(TEXTS[5], "1")))
     assert len(seen) > 3
 
@@ -28,7 +31,47 @@ def test_segmentations_vary_and_decode_to_the_text():
 def test_without_dropout_words_are_segmented_like_the_library_does():
     model, library = piece_dropout.PieceModel(path()), SentencePieceProcessor(model_file=path())
     for word in "the international misunderstandings überraschend español xyzzy don't 2024".split():
-        assert model.segment("▁" + word, 0.0, 0) == library.encode(word)
+        assert model.segment("▁" + word)[0] == library.encode(word)
+
+
+def test_every_copy_and_every_occurrence_is_varied_anew(spark):
+    copies = piece_dropout.encode_documents(documents(spark, ["international misunderstandings happen " * 3] * 200), path())
+    assert len({tuple(r.ids) for r in copies.collect()}) > 190
+    encoder = piece_dropout.DropoutEncoder(path(), 0.3, 0)
+    pieces = " ".join(encoder.model.pieces[k] for k in encoder.encode("misunderstandings " * 300, "1"))
+    assert len(set(pieces.split(piece_dropout.SPACE))) > 20
+
+
+def test_remembered_words_do_not_change_the_outcome():
+    texts = [f"international misunderstandings happen {k} times" * 5 for k in range(100)]
+    used = piece_dropout.DropoutEncoder(path(), 0.3, 1)
+    for _ in range(2):
+        for k, text in enumerate(texts):
+            assert used.encode(text, str(k)).tolist() == piece_dropout.DropoutEncoder.encode(fresh(used), text, str(k)).tolist()
+
+
+def fresh(encoder):
+    """An encoder like ``encoder`` that remembers nothing."""
+    new = copy(encoder)
+    new.known = piece_dropout.Segmentations(encoder.model)
+    return new
+
+
+def test_merges_are_skipped_as_often_as_asked():
+    encoder = piece_dropout.DropoutEncoder(path(), 0.1, 2)
+    draws = np.random.default_rng(3)
+    plain = Counter(
+        tuple(encoder.model.segment("misunderstandings", (k for k in range(99) if draws.random() < 0.1))[0]) for _ in range(4000)
+    )
+    found = Counter(tuple(encoder.encode("misunderstandings", str(k)).tolist()) for k in range(4000))
+    assert all(abs(n - found[ids]) < 150 for ids, n in plain.most_common(8))
+
+
+def test_short_and_long_words_are_merged_alike():
+    model, draws = piece_dropout.PieceModel(path()), np.random.default_rng(4)
+    for word in "▁misunderstandings ▁▁▁aaaaaaa überraschend 漢字é🙂 x ▁Donaudampfschifffahrt".split() * 50:
+        skipped = [k for k in range(99) if draws.random() < 0.3]
+        assert model.merged_short(word, iter(skipped)) == model.merged_long(word, iter(skipped))
 
 
 def test_odd_rows(spark):
