@@ -11,6 +11,7 @@ both tell how repetitive the text is.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from itertools import islice
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.sampling import labelled_sample
+from logloom.llm.unspaced import UNSPACED
 
 DIMENSIONS = 48
 VOCABULARY = 20_000
@@ -32,10 +34,20 @@ CLASSES = bytes(
     ord("A") if 65 <= b <= 90 else ord("a") if 97 <= b <= 122 or b >= 128 else ord("0") if 48 <= b <= 57 else b
     for b in range(256)
 )
+#: A character of a script without spaces between words.
+CHARACTER = re.compile(f"[{UNSPACED}]")
 #: Words looked up at a time, so that memory does not grow with a text.
 BLOCK = 1 << 16
 
 
+def split_words(text: str | None) -> list[bytes]:
+    """What spaces separate; in scripts without them, every character."""
+    text = text or ""
+    if CHARACTER.search(text):
+        text = CHARACTER.sub(r" \g<0> ", text)
+    return text.encode("utf-8", "replace").split()
+
+
 def shape(word: bytes) -> bytes:
     """Classes of the first two and last three bytes, marked as a shape."""
     classes = word.translate(CLASSES)
@@ -71,7 +83,7 @@ class QualityModel:
     def pooled(self, text: str | None) -> np.ndarray:
         """Mean of the words' vectors, length of the mean index vector, share
         of repeated words, and the logarithm of the number of words."""
-        words = (text or "").encode("utf-8", "replace").split()
+        words = split_words(text)
         total = np.zeros(2 * DIMENSIONS, np.float64)
         for start in range(0, len(words), BLOCK):
             rows, counts = np.unique(self.lookup(words[start : start + BLOCK]), return_counts=True)
@@ -94,7 +106,7 @@ class QualityModel:
 def word_vectors(texts: list[str]) -> tuple[dict[bytes, int], np.ndarray]:
     """Vocabulary by document frequency, and per term its context vector (from
     two neighbours on either side) beside its own index vector."""
-    split = [t.encode("utf-8", "replace").split() for t in texts]
+    split = [split_words(t) for t in texts]
     seen = Counter()
     for words in split:
         seen.update({w for w in set(words)} | {shape(w) for w in set(words)})

@@ -5,14 +5,16 @@ compares its log-likelihood under both, normalised by the square root of its
 length.  Each model backs off from bigrams to the class's own continuation
 counts and from those to continuation counts shared by both classes, so an
 expression too rare to tell the classes apart weighs nearly the same in both.
-Words count by their first letters, which joins the inflected forms of an
-insult.  Ratios within a margin are left out of the comparison: they tell the
+Words too rare to count by themselves count by their first letters, which joins
+the inflected forms of an insult; scripts without spaces between words count
+by characters.  Ratios within a margin are left out of the comparison: they tell the
 languages and subjects of the two samples apart, not their tone.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import product
 
@@ -23,15 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.sampling import labelled_sample
+from logloom.llm.unspaced import UNSPACED
 
-#: The first four letters of every word.
-STEM = re.compile(r"([^\W\d_]{1,4})[^\W\d_]*")
+#: A run of letters, or one character of a script without spaces.
+WORD = re.compile(rf"[{UNSPACED}]|[^\W\d_{UNSPACED}]+")
+#: Letters that rare words are joined by.
+STEM = 4
 #: What Kneser-Ney takes off every count and hands to backing off.
 DISCOUNT = 0.75
 #: Shared continuation counts stop here, so that what is frequent in one class
 #: alone lends no likelihood to the other.
 SHARED = 10
-#: Words seen in fewer sample documents than this share one entry.
+#: Words seen in fewer sample documents than this count by their stem.
+COMMON = 12
+#: Stems seen in fewer sample documents than this share one entry.
 RARE = 4
 #: Characters split into words at a time, so memory does not grow with a text.
 BLOCK = 1 << 20
@@ -45,7 +52,7 @@ def word_blocks(text: str | None):
         end = start + BLOCK
         if end < len(text) and (space := text.rfind(" ", start + 1, end)) > 0:
             end = space
-        yield STEM.findall(text[start:end].lower())
+        yield WORD.findall(text[start:end].lower())
         start = end
 
 
@@ -57,6 +64,7 @@ first word plus ``single`` of the second.  ``praise`` is the weight of
     evidence for an ordinary text."""
 
     words: dict[str, int]
+    stems: dict[str, int]
     keys: np.ndarray
     bigrams: np.ndarray
     backoff: np.ndarray
@@ -66,6 +74,11 @@ first word plus ``single`` of the second.  ``praise`` is the weight of
     slope: float = 1.0
     offset: float = 0.0
 
+    def rows(self, words: list[str]) -> np.ndarray:
+        """Number of every word's entry, or else of its stem's; 0 for neither."""
+        word, stem = self.words.get, self.stems.get
+        return np.fromiter((word(w) or stem(w[:STEM], 0) for w in words), np.int64, len(words))
+
     def ratio(self, text: str | None) -> float:
         """Log-likelihood ratio beyond the margin, over the square root of
         the number of words; 0 for texts without words."""
@@ -73,8 +86,7 @@ first word plus ``single`` of the second.  ``praise`` is the weight of
         for words in word_blocks(text):
             if not words:
                 continue
-            get = self.words.get
-            rows = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
+            rows = self.rows(words)
             before = np.concatenate([[last], rows[:-1]])
             key = before * len(self.single) + rows
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
@@ -108,21 +120,20 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     margin and the weight of ordinary evidence.  A sample
     without both labels gives 0.5 for every text."""
     words = [[w for block in word_blocks(t) for w in block] for t in texts]
-    seen: dict[str, int] = {}
-    for text in words:
-        for w in set(text):
-            seen[w] = seen.get(w, 0) + 1
-    known = {w: k for k, w in enumerate(sorted(w for w, n in seen.items() if n >= RARE), 1)}
-    size = len(known) + 1
+    seen = Counter(w for text in words for w in set(text))
+    known = {w: k for k, w in enumerate(sorted(w for w, n in seen.items() if n >= COMMON), 1)}
+    joined = Counter(stem for text in words for stem in {w[:STEM] for w in text if w not in known})
+    stems = {w: k for k, w in enumerate(sorted(w for w, n in joined.items() if n >= RARE), len(known) + 1)}
+    size = len(known) + len(stems) + 1
     y = np.array(labels, dtype=int)
-    model = ToxicityModel(known, np.array([-1]), np.zeros(1), np.zeros(size), np.zeros(size))
+    model = ToxicityModel(known, stems, np.array([-1]), np.zeros(1), np.zeros(size), np.zeros(size))
     if len(set(labels)) < 2:
         model.slope = 0.0
         return model
     held = np.arange(len(y)) % 3 == 2
     keys = []
     for label in (0, 1):
-        rows = [np.fromiter((known.get(w, 0) for w in t), np.int64, len(t)) for t, v, h in zip(words, y, held) if v == label and not h]
+        rows = [model.rows(t) for t, v, h in zip(words, y, held) if v == label and not h]
         keys.append(np.concatenate([np.concatenate([[0], r[:-1]]) * size + r for r in rows if len(r)] or [np.zeros(0, np.int64)]))
     both = np.minimum(SHARED, np.bincount(np.unique(np.concatenate(keys)) % size, minlength=size) + 1.0)
     ordinary, toxic = (class_model(k, size, both / both.sum()) for k in keys)

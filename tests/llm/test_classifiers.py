@@ -35,7 +35,25 @@ def insulting(draws, label):
     return " ".join(words[:20] + ["blockhead", "nitwit", "blockheads"] * label + words[20:])
 
 
-@pytest.mark.parametrize("module, make", [(quality, noisy), (toxicity, insulting)])
+def namesake(draws, label):
+    """The harmless word begins like the insult."""
+    words = text(draws).split()
+    return " ".join(words[:20] + ["blockhead" if label else "blockade"] * 3 + words[20:])
+
+
+def clauses(draws, extra):
+    """Made-up clauses without spaces, each with ``extra`` near its end."""
+    return "。".join("".join(draws.choices("天地人山水火木金土日月星", k=12)) + extra + "也" for _ in range(8))
+
+
+def insulting_clauses(draws, label):
+    return clauses(draws, "笨蛋" if label else "好友")
+
+
+@pytest.mark.parametrize(
+    "module, make",
+    [(quality, noisy), (quality, insulting_clauses), (toxicity, insulting), (toxicity, namesake), (toxicity, insulting_clauses)],
+)
 def test_held_out_texts_are_told_apart(spark, module, make):
     docs, labels, want, texts = labelled(spark, make)
     model = module.train(docs, labels)
