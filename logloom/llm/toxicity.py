@@ -1,14 +1,15 @@
 """Toxicity scores from two class-conditional Kneser-Ney bigram models.
 
 One model is fitted on toxic texts, one on ordinary texts.  A text's score
-compares its log-likelihood under both, normalised by the square root of its
-length.  Each model backs off from bigrams to the class's own continuation
+compares its log-likelihood under both, normalised by its length, so repeating
+a text does not change its score.  Each model backs off from bigrams to the class's own continuation
 counts and from those to continuation counts shared by both classes, so an
 expression too rare to tell the classes apart weighs nearly the same in both.
 Words too rare to count by themselves count by their first letters, which joins
 the inflected forms of an insult; scripts without spaces between words count
-by characters.  Ratios within a margin are left out of the comparison: they tell the
-languages and subjects of the two samples apart, not their tone.
+by characters.  Only what a word's ratio has beyond a margin speaks for a toxic
+text: lesser ratios tell the languages and subjects of the two samples apart,
+not their tone.  All other words lower the score by adding to the length.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -60,8 +60,7 @@ def word_blocks(text: str | None):
 class ToxicityModel:
     """Log-likelihood ratios (toxic over ordinary) of everything a bigram can
     be: ``bigrams`` for those seen in the sample, else ``backoff`` of the
-first word plus ``single`` of the second.  ``praise`` is the weight of
-    evidence for an ordinary text."""
+first word plus ``single`` of the second."""
 
     words: dict[str, int]
     stems: dict[str, int]
@@ -70,7 +69,6 @@ first word plus ``single`` of the second.  ``praise`` is the weight of
     backoff: np.ndarray
     single: np.ndarray
     margin: float = 0.0
-    praise: float = 1.0
     slope: float = 1.0
     offset: float = 0.0
 
@@ -80,8 +78,8 @@ first word plus ``single`` of the second.  ``praise`` is the weight of
         return np.fromiter((word(w) or stem(w[:STEM], 0) for w in words), np.int64, len(words))
 
     def ratio(self, text: str | None) -> float:
-        """Log-likelihood ratio beyond the margin, over the square root of
-        the number of words; 0 for texts without words."""
+        """Mean over all words of the log-likelihood ratio beyond the margin;
+        0 for texts without words."""
         total, count, last = 0.0, 0, 0
         for words in word_blocks(text):
             if not words:
@@ -91,9 +89,8 @@ first word plus ``single`` of the second.  ``praise`` is the weight of
             key = before * len(self.single) + rows
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             value = np.where(self.keys[at] == key, self.bigrams[at], self.backoff[before] + self.single[rows])
-            value = np.maximum(value - self.margin, 0) + self.praise * np.minimum(value + self.margin, 0)
-            total, count, last = total + float(value.sum()), count + len(words), int(rows[-1])
-        return total / max(1, count) ** 0.5
+            total, count, last = total + float(np.maximum(value - self.margin, 0).sum()), count + len(words), int(rows[-1])
+        return total / max(1, count)
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
         logits = self.offset + self.slope * np.array([self.ratio(t) for t in texts], dtype=float)
@@ -117,8 +114,7 @@ def class_model(key: np.ndarray, size: int, shared: np.ndarray):
 
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Count on two thirds of the sample; on the rest, calibrate and pick the
-    margin and the weight of ordinary evidence.  A sample
-    without both labels gives 0.5 for every text."""
+    margin.  A sample without both labels gives 0.5 for every text."""
     words = [[w for block in word_blocks(t) for w in block] for t in texts]
     seen = Counter(w for text in words for w in set(text))
     known = {w: k for k, w in enumerate(sorted(w for w, n in seen.items() if n >= COMMON), 1)}
@@ -151,10 +147,10 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     model.single = np.log(toxic[3]) - np.log(ordinary[3])
     checked = held if len(set(y[held])) == 2 else np.ones(len(y), bool)
     tried = []
-    for model.margin, model.praise in product((2.0, 3.0), (0.0, 1.0)):
+    for model.margin in (2.0, 3.0):
         ratios = np.array([model.ratio(t) for t, h in zip(texts, checked) if h])
-        tried.append((*calibrate(ratios, y[checked]), model.margin, model.praise))
-    _, model.slope, model.offset, model.margin, model.praise = min(tried)
+        tried.append((*calibrate(ratios, y[checked]), model.margin))
+    _, model.slope, model.offset, model.margin = min(tried)
     return model
 
 

@@ -107,6 +107,16 @@ def test_sample_is_bounded_and_takes_repeated_rows_once(spark):
     assert len(by_label[0]) == 50 and len(by_label[1]) == 30 and len(set(by_label[1])) == 30
 
 
+def test_score_does_not_depend_on_how_often_a_text_repeats():
+    draws = random.Random(6)
+    texts = [insulting(draws, k % 2) for k in range(240)]
+    model = toxicity.fit(texts, [k % 2 for k in range(240)])
+    # Made-up long text with hardly an insult.
+    once = text(draws, words=2000) + " blockhead nitwit blockheads"
+    few, many = model.probabilities([once, " ".join([once] * 400)])
+    assert few < 0.5 and abs(few - many) < 0.01
+
+
 def test_number_signs_are_not_letters():
     model = language_id.LanguageModel(["x"], np.zeros((1, 0)), np.zeros((language_id.FEATURES, 0)), np.zeros(0), np.zeros(0))
     assert model.predict(["½ ² Ⅷ 12", "é"])["lang_pred"].tolist() == ["und", "x"]
