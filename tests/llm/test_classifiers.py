@@ -117,6 +117,14 @@ def test_score_does_not_depend_on_how_often_a_text_repeats():
     assert few < 0.5 and abs(few - many) < 0.01
 
 
+def test_sample_passes_over_empty_texts_and_takes_passages_of_long_ones(spark):
+    # Made-up documents: most are empty, and one label has only long texts.
+    docs = spark.range(400).selectExpr("id AS doc_id", "IF(id % 20 = 0, repeat(concat('text ', id, ' '), IF(id < 100, 20000, 1)), '') AS text")
+    sample = labelled_sample(docs, docs.selectExpr("doc_id", "int(doc_id < 100) AS label"), 5).collect()
+    assert sorted(r.label for r in sample) == [0] * 5 + [1] * 5
+    assert all(50_000 <= len(r.text) < 50_100 for r in sample if r.label)
+
+
 def test_number_signs_are_not_letters():
     model = language_id.LanguageModel(["x"], np.zeros((1, 0)), np.zeros((language_id.FEATURES, 0)), np.zeros(0), np.zeros(0))
     assert model.predict(["½ ² Ⅷ 12", "é"])["lang_pred"].tolist() == ["und", "x"]
