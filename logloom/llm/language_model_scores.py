@@ -7,7 +7,10 @@ are summed per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.stored import stored
@@ -16,42 +19,61 @@ from logloom.llm.stored import stored
 BACKOFF = 0.4
 
 
-def occurrences(docs: DataFrame) -> DataFrame:
-    """(doc_id, before, word): hashes of every word of every text and of the
-    word before it (null for a text's first).  Texts without words give one
-    row with a null word."""
+def occurrences(docs: DataFrame, order: int) -> DataFrame:
+    """(doc_id, word, before2, ...): hashes of every word of every text and,
+    up to ``before<order>``, of the one word, two words and so on before it
+    (null where the text has fewer).  Texts without words give one row with a
+    null word."""
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: w != "")
-    hashed = docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    before = F.concat(F.array(F.lit(None).cast("long")), F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0))))
-    steps = F.when(F.size("words") > 0, F.arrays_zip(before.alias("before"), F.col("words").alias("word")))
-    return hashed.select("doc_id", F.explode_outer(steps).alias("step")).select("doc_id", "step.before", "step.word")
+    steps = docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("word"))
+    grams = F.col("word")
+    for n in range(2, order + 1):
+        before = F.concat(F.array(F.lit(None).cast("long")), F.slice(grams, F.lit(1), F.greatest(F.size("word") - 1, F.lit(0))))
+        steps = steps.withColumn(f"before{n}", before)
+        grams = F.zip_with(f"before{n}", "word", joined)
+    names = ["word", *(f"before{n}" for n in range(2, order + 1))]
+    zipped = F.when(F.size("word") > 0, F.arrays_zip(*names))
+    return steps.select("doc_id", F.explode_outer(zipped).alias("step")).select("doc_id", *(f"step.{c}" for c in names))
+
 
+def joined(before: Column, word: Column) -> Column:
+    """Hash of the n-gram that ``word`` ends; null without words before it."""
+    return F.when(before.isNotNull(), F.xxhash64(before, word))
 
-def score_documents(docs: DataFrame) -> DataFrame:
+
+def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
     """(doc_id, n_words, score) for every doc_id: the mean natural logarithm of
-    its words' stupid-backoff scores.
+    its words' stupid-backoff scores under n-grams of up to ``order`` words.
 
-    A word scores count(before, word) / count(before), or else ``BACKOFF``
-    times its share of all words.  Counts cover all documents but leave out
-    the occurrence being scored; a word seen nowhere else counts as seen half
-    a time.  Rows that repeat a doc_id are scored together, and texts without
-    words have a null score.
+    A word scores count(words before, word) / count(words before) for the
+    longest n-gram known, times ``BACKOFF`` for every word that this is short of
+    ``order``; the last resort is its share of all words.  Counts cover all
+    documents but leave out the occurrence being scored; a word seen nowhere
+    else counts as seen half a time.  Rows that repeat a doc_id are scored
+    together, and texts without words have a null score.
     """
-    steps = occurrences(docs)
-    followed = steps.where("before IS NOT NULL").select(F.xxhash64("before", "word").alias("pair"), "before")
+    steps = occurrences(docs, order)
     words = stored(steps.where("word IS NOT NULL").groupBy("word").agg(F.count(F.lit(1)).alias("seen")), "words")
     total = words.agg(F.sum("seen")).first()[0] or 1
     words = words.where("seen > 1")
-    # A pair that occurs once is the very occurrence that scoring leaves out.
-    pairs = followed.groupBy("pair").agg(F.count(F.lit(1)).alias("seen"), F.first("before").alias("before")).where("seen > 1")
-    heads = words.select(F.col("word").alias("before"), F.col("seen").alias("heads"))
-    pairs = stored(pairs.join(heads, "before").select("pair", F.log((F.col("seen") - 1) / (F.col("heads") - 1)).alias("follows")), "pairs")
-    alone = words.select("word", F.log(F.lit(BACKOFF) * (F.col("seen") - 1) / total).alias("alone"))
-
-    met = steps.select("doc_id", "word", F.when(F.col("before").isNotNull(), F.xxhash64("before", "word")).alias("pair")).join(pairs, "pair", "left")
-    backed = met.where("follows IS NULL").select("doc_id", "word").join(alone, "word", "left")
-    unseen = F.when(F.col("word").isNotNull(), F.log(F.lit(BACKOFF * 0.5 / total)))
-    values = met.where("follows IS NOT NULL").select("doc_id", F.col("follows").alias("value")).unionByName(
-        backed.select("doc_id", F.coalesce("alone", unseen).alias("value"))
-    )
-    return values.groupBy("doc_id").agg(F.count("value").alias("n_words"), F.avg("value").alias("score"))
+    heads, follows = words.select(F.col("word").alias("before"), F.col("seen").alias("heads")), {}
+    for n in range(2, order + 1):
+        grams = steps.where(f"before{n} IS NOT NULL").select(joined(F.col(f"before{n}"), F.col("word")).alias("gram"), F.col(f"before{n}").alias("before"))
+        # An n-gram that occurs once is the very occurrence that scoring leaves out.
+        grams = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("seen"), F.first("before").alias("before")).where("seen > 1")
+        share = F.log((F.col("seen") - 1) / (F.col("heads") - 1)) + (order - n) * math.log(BACKOFF)
+        counted = grams.join(heads, "before").select("gram", share.alias("follows"), *["seen"] * (n < order))
+        follows[n] = stored(counted, f"grams-{n}")
+        if n < order:
+            heads = follows[n].select(F.col("gram").alias("before"), F.col("seen").alias("heads"))
+
+    last = BACKOFF ** (order - 1)
+    alone = words.select("word", F.log(F.lit(last) * (F.col("seen") - 1) / total).alias("alone"))
+    left, values = steps, []
+    for n in range(order, 1, -1):
+        met = left.withColumn("gram", joined(F.col(f"before{n}"), F.col("word"))).join(follows[n].select("gram", "follows"), "gram", "left")
+        values.append(met.where("follows IS NOT NULL").select("doc_id", F.col("follows").alias("value")))
+        left = met.where("follows IS NULL").drop("gram", "follows", f"before{n}")
+    unseen = F.when(F.col("word").isNotNull(), F.log(F.lit(last * 0.5 / total)))
+    values.append(left.join(alone, "word", "left").select("doc_id", F.coalesce("alone", unseen).alias("value")))
+    return reduce(DataFrame.unionByName, values).groupBy("doc_id").agg(F.count("value").alias("n_words"), F.avg("value").alias("score"))
