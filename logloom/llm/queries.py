@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import embedding_dedup, exact_dedup, language_id, language_model_scores, packing, piece_dropout, quality, simhash, toxicity
+from logloom.llm import embedding_dedup, exact_dedup, language_id, language_model_scores, packing, piece_dropout, prefix_tokens, quality, simhash, toxicity
 from logloom.llm.sampling import fold
 from logloom.sources.tables import read_table
 
@@ -75,3 +75,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     group."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they are more than 1,024."""
+    counted = prefix_tokens.prefix_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    n_tokens = prefix_tokens.tokens_of("prefix_tokens")
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > 1024).alias("over_limit"))
