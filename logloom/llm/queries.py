@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import embedding_dedup, exact_dedup, language_id, language_model_scores, packing, piece_dropout, prefix_tokens, quality, simhash, toxicity
+from logloom.llm import embedding_dedup, exact_dedup, language_id, language_model_scores, lexical_search, packing, piece_dropout, prefix_tokens, quality, simhash, toxicity
 from logloom.llm.sampling import fold
 from logloom.sources.tables import read_table
 
@@ -82,3 +82,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = prefix_tokens.prefix_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     n_tokens = prefix_tokens.tokens_of("prefix_tokens")
     return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > 1024).alias("over_limit"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return lexical_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
