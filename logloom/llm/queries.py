@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import embedding_dedup, exact_dedup, language_id, language_model_scores, lexical_search, packing, piece_dropout, prefix_tokens, quality, simhash, toxicity
+from logloom.llm import embedding_dedup, exact_dedup, language_id, language_model_scores, lexical_search, packing, phrases, piece_dropout, prefix_tokens, quality, simhash, toxicity
 from logloom.llm.sampling import fold
 from logloom.sources.tables import read_table
 
@@ -87,3 +87,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that rank highest for every benchmark item."""
     return lexical_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), least=30, top=2000)
