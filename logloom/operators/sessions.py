@@ -16,6 +16,8 @@ Requests are ordered by request time, ties by log_file then line_no.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,25 @@ def visitor_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     )
 
 
+def session_steps(timed: DataFrame, step: Column, shorten: Callable[[str], Column], gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """(ip, session_start, steps) per session: its requests in order, each as
+    the one character that ``step`` gives it, or left out where that is null.
+
+    ``shorten`` takes the name of a column of such steps and drops what the
+    caller does not need.  It is applied to every bucket and again to the whole
+    session, so that an address that never pauses has a short row too.
+    """
+
+    def in_order(rows: str, field: str) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(rows)), lambda row: row[field]), "")
+
+    rows = _bucketed(timed, gap_seconds, step=step)
+    rows = rows.withColumn("placed", F.when(F.col("step").isNotNull(), F.struct(*ORDER, "step")))
+    buckets = _in_sessions(rows, gap_seconds, steps=in_order("placed", "step")).withColumn("steps", shorten("steps"))
+    sessions = buckets.withColumn("part", F.struct("bucket", "steps")).groupBy("ip", "session_start").agg(in_order("part", "steps").alias("steps"))
+    return sessions.withColumn("steps", shorten("steps"))
+
+
 def session_bounce_rate(sessions: DataFrame) -> DataFrame:
     """Per site day of session start: sessions, single-request sessions, rate."""
     return (

@@ -11,16 +11,21 @@ session's checkpoint folder and return the rows they produced.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.operators import approx as A
 from logloom.operators import catalog as C
 from logloom.operators import delivery as D
 from logloom.operators import graph as G
 from logloom.operators import models as M
+from logloom.operators import overlap as O
 from logloom.operators import parse as P
+from logloom.operators import paths as PA
+from logloom.operators import recommend as RE
 from logloom.operators import reports as R
 from logloom.operators import search as S
 from logloom.operators import sessions as SS
+from logloom.operators import templates as TE
 from logloom.operators import traffic as T
 from logloom.plans import ingest as I
 from logloom.plans import jobs as J
@@ -558,3 +563,30 @@ def visitor_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def internal_link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.pagerank(G.internal_link_edges(_requests(spark, data_dir, "url", "referrer")))
+
+
+# --- what visitors read, where they go, and what pages there are -----------------------
+
+
+def thread_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unread threads for every visitor, learnt from all but the last week."""
+    return RE.thread_recommendations(RE.thread_views(_timed(spark, data_dir, "ip", "url")))
+
+
+def frequent_section_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = ("ip", "url", "search_term", "forum_id", "space_uid", "section")
+    return PA.frequent_section_paths(_timed(spark, data_dir, *fields))
+
+
+def url_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TE.url_templates(_requests(spark, data_dir, "url"))
+
+
+def board_visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the daily summaries in a fresh folder and answers each week
+    (by its Monday) from there."""
+    out = I.fresh_folder(spark, "board-visitors")
+    summaries = O.daily_board_visitors(_timed(spark, data_dir, "ip", "forum_id"), read_table(spark, data_dir, "boards"))
+    summaries.write.partitionBy("day").parquet(out)
+    stored = spark.read.schema("board_id long, visitors binary, day date").parquet(out)
+    return O.board_visitor_overlap(stored, F.trunc("day", "week")).withColumnRenamed("period", "week")
