@@ -51,6 +51,7 @@ LAYOUTS = (
     Layout("system, prompt and response", turns=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))),
     Layout("question and answer", turns=(("user", ("question",)), ("assistant", ("answer",)))),
 )
+#: What lists of turns call the roles; a table of turns keeps its own names.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 #: A backslash goes behind whatever could be taken for the template.
@@ -94,16 +95,33 @@ class LayoutIndex:
         return self.known[key]
 
 
+#: Half of a surrogate pair, as cut-off emoji leave behind in JSON escapes.
+HALF = re.compile("[\ud800-\udfff]")
+
+
+def written(value: Any) -> str:
+    """A field as text; null counts as empty, half a character as U+FFFD."""
+    text = "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return HALF.sub("\ufffd", text)
+
+
+def readable(record: Any, layout: Layout | None) -> bool:
+    """Whether the record has its turns where the layout says."""
+    if layout is None or not layout.each:
+        return layout is not None
+    items = record.get(layout.each)
+    return isinstance(items, list) and all(isinstance(item, dict) for item in items)
+
+
 def turns_of(record: dict, layout: Layout) -> Iterator[tuple[str, str]]:
-    """Canonical (role, text) of the record's turns; null counts as empty."""
-    written = lambda value: "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    """Canonical (role, text) of a readable record's turns."""
     if layout.each is None:
         for role, fields in layout.turns:
             yield role, "\n".join(filter(None, (written(record.get(field)) for field in fields)))
         return
     for item in record[layout.each] if layout.each else [record]:
         role = written(item.get(layout.role))
-        yield ROLES.get(role, role), written(item.get(layout.text))
+        yield ROLES.get(role, role) if layout.each else role, written(item.get(layout.text))
 
 
 def render(role: str, text: str) -> tuple[str, int, int]:
@@ -131,8 +149,8 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> D
     position, item, layout, formatted, loss_start, loss_length): a
     conversation's training text is its ``formatted`` pieces in the order of
     position and item, and loss positions are characters within a piece.  A
-    record of no known layout, or one that is not a JSON object, gives one row
-    with null ``layout`` and ``formatted``.
+    record of no known layout, one that is not a JSON object, or one with a turn
+    that is none, gives one row with null ``layout`` and ``formatted``.
     """
 
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +163,7 @@ def format_chats(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> D
                 except ValueError:
                     record = None
                 layout = index.find(record) if isinstance(record, dict) else None
-                if layout is None:
+                if not readable(record, layout):
                     rows.append((conv_id, position, 0, None, None, 0, 0))
                     continue
                 for item, turn in enumerate(turns_of(record, layout)):

@@ -18,6 +18,7 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 #: Piece length at which attention costs as much as everything linear.
 QUADRATIC = 4096
@@ -108,6 +109,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
     """
     end = np.array([end_id], "<u4").tobytes()
 
+    def encoded(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+        try:
+            return token_ids(encoding, text)
+        except ValueError:  # its pattern gives up on about a million blanks in a row
+            ids = Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes()
+
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, first = byte_level_encoding(tokenizer), TaskContext.get().partitionId() << 36
 
@@ -127,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 doc_ids.append(doc_id)
-                tokens.append(token_ids(encoding, text) + end)
+                tokens.append(encoded(encoding, text) + end)
                 held += len(tokens[-1]) // 4
                 if held >= BATCH_TOKENS:
                     yield flush(doc_ids, tokens)

@@ -30,12 +30,20 @@ def test_layouts_give_the_same_turns(spark):
         {"prompt": "hi", "completion": "ho", "source": {"name": "made-up"}},
         {"question": "hi", "answer": "ho"},
     ]
-    odd = ["", None, "[]", "{", '{"other": 1}']
+    odd = ["", None, "[]", "{", '{"other": 1}', '{"messages[].role": "user", "messages[].content": "x"}']
+    odd += [json.dumps({"messages": [{"role": "user", "content": "x"}, item]}) for item in (None, "plain")]
     rows = [(k, 0, json.dumps(r), "x") for k, r in enumerate(records)] + [(100 + k, 0, r, "x") for k, r in enumerate(odd)]
     out = chat.format_chats(spark.createDataFrame(rows, "conv_id long, position long, record string, layout string")).collect()
     for k in range(len(records)):
         assert [chat.parse(r.formatted) for r in sorted((r for r in out if r.conv_id == k), key=lambda r: r.item)] == turns
-    assert [(r.layout, r.formatted) for r in out if r.conv_id >= 100] == [(None, None)] * 5
+    assert [(r.layout, r.formatted) for r in out if r.conv_id >= 100] == [(None, None)] * 8
+
+
+def test_half_characters_and_own_role_names(spark):
+    # A made-up record whose last emoji was cut in half.
+    rows = [(1, 0, '{"prompt": "a \\ud83d", "completion": "\\ud83d\\ude00"}'), (2, 0, '{"role": "human", "text": "x"}')]
+    out = chat.format_chats(spark.createDataFrame(rows, "conv_id long, position long, record string")).collect()
+    assert [chat.parse(r.formatted) for r in out] == [("user", "a \ufffd"), ("assistant", "😀"), ("human", "x")]
 
 
 def test_digests_of_odd_turns(spark):

@@ -60,5 +60,12 @@ def test_odd_rows(spark):
     assert [(r.length, r.doc_tokens, bytes(r.ids)) for r in empty] == [(1, 1, bytes(4))] * 2
 
 
+def test_a_million_blanks(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    rows = packing.pack_documents(documents(spark, [text]), path()).collect()
+    ids = np.frombuffer(b"".join(bytes(r.ids) for r in sorted(rows, key=lambda r: r.start)), "<u4")
+    assert ids.tolist() == Tokenizer.from_file(path()).encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(documents(spark, []), path()).collect() == []
