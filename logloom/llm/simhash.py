@@ -58,13 +58,14 @@ def fingerprint(text: str | None, size: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint long) for every row of ``docs``."""
+    """(doc_id, text_hash, fingerprint), all long, for every row of ``docs``.
+    ``text_hash`` tells apart rows that repeat a doc_id with different texts."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("fingerprint"))
 
 
 def close_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +157,8 @@ def links(prints: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+    """(doc_id, fingerprint, component_id, text_hash, root) for every row of
+    ``docs``.  Rows are linked if and only if they share ``root``.
 
     ``component_id`` is the smallest doc_id that links reach, the document's
     own included.  Equal fingerprints are links, and documents without words
@@ -171,6 +173,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     )
     named = stored(named, "fingerprints")
     groups = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    return prints.join(named.join(groups, "root").select("fingerprint", "component_id", "root"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "text_hash", "root"
     )

@@ -38,6 +38,16 @@ def test_stages_take_odd_and_empty_tables(spark, scratch_dir):
                 assert {r.doc_id for r in rows} == {2, 3, 4, 6, 7, 8, 10, 11, None} and len(rows) == 9
 
 
+def test_no_copy_stays_where_ids_repeat(spark):
+    x, y = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(5, x), (5, y), (9, y), (9, y.upper()), (7, x + " seven"), (None, x), (4, "z"), (4, "z")]
+    docs = spark.createDataFrame([(k, t, "en", "made-up", len(t)) for k, t in rows], SCHEMA)
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text.lower()) for r in left.collect()) == [(4, "z"), (5, x), (7, x + " seven"), (9, y)]
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in left) == [(4, "z"), (5, x), (5, y), (7, x + " seven")]
+
+
 @pytest.mark.parametrize("lang, length", [(None, 10), ("und", 10), ("en", 60_000)])
 def test_texts_with_letters_stay_without_texts_to_learn_languages_from(spark, lang, length):
     texts = ["clean text ", "é ", "漢字", "12 34 ", "½ ", None]
