@@ -7,7 +7,7 @@ the data folder; its ``labels`` table teaches the quality classifier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import exact_dedup, language_id, packing, quality, simhash
@@ -37,22 +37,32 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.score(docs, quality.train(docs, labels), into="found").where("found >= 0.3").select(*COLUMNS)
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``kept``; of rows that repeat both
-    id and text, one."""
-    rows = docs.select(*COLUMNS).join(kept.select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    copies = Window.partitionBy("doc_id", "text").orderBy("lang", "source", "n_chars")
-    return rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select(*COLUMNS)
+def _only(docs: DataFrame, kept: DataFrame, key: Column) -> DataFrame:
+    """Rows of ``docs`` that ``kept`` (doc_id, key, copies) names by their id and
+    by ``key`` of their text, so that ids may repeat.  Of rows that repeat both
+    (``copies`` over 1), one."""
+    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key"), "copies")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (key == F.col("kept_key"))
+    rows = docs.select(*COLUMNS).join(kept, same)
+    repeated = rows.where("copies > 1").groupBy("kept_id", "kept_key").agg(F.min(F.struct(*COLUMNS)).alias("row"))
+    return rows.where("copies = 1").select(*COLUMNS).unionByName(repeated.select("row.*"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the largest id of those with equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    """Keeps the document with the largest id of those with equal texts, also
+    where ids repeat.  Null texts are equal to empty ones."""
+    found = exact_dedup.exact_duplicates(docs).where("kept")
+    kept = found.groupBy("doc_id", F.col("text_sha256").alias("key")).agg(F.count(F.lit(1)).alias("copies"))
+    return _only(docs, kept, F.sha2(exact_dedup.folded("text").cast("binary"), 256))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of those that SimHash links."""
-    return _only(docs, simhash.near_duplicates(docs, shingle_words=3, radius=2).where("doc_id <=> component_id"))
+    """Keeps the document with the smallest id of those that SimHash links; if
+    several of them share that id, one."""
+    found = simhash.near_duplicates(docs, shingle_words=3, radius=2)
+    texts = found.groupBy("root", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("text_hash").alias("key"), "copies"))
+    return _only(docs, texts.groupBy("root").agg(first.alias("first")).select("first.*"), F.xxhash64("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
