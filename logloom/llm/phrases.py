@@ -22,7 +22,7 @@ from logloom.llm.stored import stored
 #: Words in the longest phrase.
 LONGEST = 4
 #: Bytes of text whose n-grams a task counts together.
-BATCH = 6_000_000
+BATCH = 2_000_000
 #: Bytes of text for each range of hashes (as a power of two).
 RANGE_BITS = 21
 #: Bits of the filter at most (as a power of two).  With more frequent n-grams
@@ -55,11 +55,12 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Batch:
     """The words of some texts in a row, as numbers."""
 
-    def __init__(self, texts: list[list[bytes]], langs: list[str]) -> None:
-        self.words = [w for text in texts for w in text]
-        self.codes, names = pd.factorize(np.array(self.words, dtype=object))
+    def __init__(self, words: list[bytes], lengths: list[int], langs: list[str]) -> None:
+        """``words`` of texts of these ``lengths`` and ``langs``."""
+        self.codes, names = pd.factorize(np.array(words, dtype=object))
+        self.codes, self.names = self.codes.astype(np.int32), names
         self.langs, self.lang_names = pd.factorize(np.array(langs, dtype=object))
-        self.lang_at = np.repeat(self.langs, [len(t) for t in texts])
+        self.lang_at = np.repeat(self.langs.astype(np.int32), lengths)
         self.is_word = self.codes != self.codes[-1]
         self.word_hashes, self.lang_hashes = (pd.util.hash_array(x.astype(object), categorize=False) for x in (names, self.lang_names))
 
@@ -84,17 +85,21 @@ class Batch:
 
 
 def in_batches(rows: Iterator[pd.DataFrame]) -> Iterator[Batch]:
-    texts, langs, held = [], [], 0
+    words, lengths, langs, held = [], [], [], 0
     for batch in rows:
         for text, lang in zip(batch["text"], batch["lang"]):
-            texts.append(words_of(text))
+            found = words_of(text)
+            words += found
+            lengths.append(len(found))
             langs.append(lang)
             held += len(text or "")
             if held >= BATCH:
-                yield Batch(texts, langs)
-                texts, langs, held = [], [], 0
-    if texts:
-        yield Batch(texts, langs)
+                full = Batch(words, lengths, langs)
+                words, lengths, langs, held = [], [], [], 0
+                yield full
+                del full
+    if lengths:
+        yield Batch(words, lengths, langs)
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -190,7 +195,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
             total = np.bincount(batch.lang_at[batch.is_word], minlength=len(batch.lang_names))
             yield pd.DataFrame({"lang": batch.lang_names, "phrase": None, "words": 0, "hits": total})
             for n, ends, _, hits in batch.ngrams(wanted):
-                phrases = [b" ".join(batch.words[e - n + 1 : e + 1]).decode() for e in ends]
+                phrases = [b" ".join(batch.names[batch.codes[e - n + 1 : e + 1]]).decode() for e in ends]
                 if phrases:
                     yield pd.DataFrame({"lang": batch.lang_names[batch.lang_at[ends]], "phrase": phrases, "words": n, "hits": hits})
 
