@@ -41,7 +41,8 @@ CRAWLER_FEATURES = (
 
 
 def _site_hour(ts: str) -> F.Column:
-    return F.hour(F.timestamp_micros(F.unix_micros(F.col(ts)) + F.lit(SITE_OFFSET_HOURS * 3_600_000_000)))
+    """Hour of the site's day, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_micros(F.col(ts)) / F.lit(3_600_000_000)) + F.lit(SITE_OFFSET_HOURS), F.lit(24)).cast("int")
 
 
 def crawler_features(requests: DataFrame) -> DataFrame:

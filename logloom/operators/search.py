@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from logloom.functions.fields import site_day_of
 from logloom.functions.tokens import PARSED_LINES_SQL
 
 
@@ -43,6 +44,14 @@ def _normalise_series(raw: pd.Series) -> pd.Series:
     return raw.map(normalise_term)
 
 
+def daily_term_searches(timed: DataFrame) -> DataFrame:
+    """(term, day, hits): searches per normalised term and site day."""
+    normalise = F.pandas_udf(_normalise_series, StringType())
+    raw = timed.where("search_term IS NOT NULL").groupBy("search_term", site_day_of("request_time").alias("day"))
+    counts = raw.agg(F.count(F.lit(1)).alias("hits")).withColumn("term", normalise("search_term"))
+    return counts.where(F.col("term") != "").groupBy("term", "day").agg(F.sum("hits").alias("hits"))
+
+
 def search_terms_normalized(term_counts: DataFrame) -> DataFrame:
     """(term, hits, raw_variants) per normalised term.  The Python step runs
     once per distinct raw term, after the counting aggregate."""

@@ -29,10 +29,13 @@ def status_code_counts(requests: DataFrame) -> DataFrame:
 
 
 def bytes_by_section(requests: DataFrame) -> DataFrame:
+    """(section, hits, sized, total_bytes); a total too large for a long is
+    null, which takes sizes that no response has."""
+    total = F.sum(F.col("bytes").cast("decimal(20, 0)"))
     return requests.groupBy("section").agg(
         F.count("*").alias("hits"),
         F.count("bytes").alias("sized"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.coalesce(total, F.lit(0)).try_cast("bigint").alias("total_bytes"),
     )
 
 

@@ -23,8 +23,10 @@ from logloom.operators import parse as P
 from logloom.operators import paths as PA
 from logloom.operators import recommend as RE
 from logloom.operators import reports as R
+from logloom.operators import returns as RT
 from logloom.operators import search as S
 from logloom.operators import sessions as SS
+from logloom.operators import shifts as SH
 from logloom.operators import templates as TE
 from logloom.operators import traffic as T
 from logloom.plans import ingest as I
@@ -590,3 +592,15 @@ def board_visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries.write.partitionBy("day").parquet(out)
     stored = spark.read.schema("board_id long, visitors binary, day date").parquet(out)
     return O.board_visitor_overlap(stored, F.trunc("day", "week")).withColumnRenamed("period", "week")
+
+
+def time_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RT.time_to_return(_timed(spark, data_dir, "ip", "referrer"))
+
+
+def board_traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.board_traffic_shifts(board_daily_hits(spark, data_dir))
+
+
+def search_term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.search_term_bursts(S.daily_term_searches(_timed(spark, data_dir, "search_term")))
