@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import approx as A
+from logloom.operators import bursts as B
 from logloom.operators import catalog as C
 from logloom.operators import delivery as D
 from logloom.operators import graph as G
@@ -604,3 +605,8 @@ def board_traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.search_term_bursts(S.daily_term_searches(_timed(spark, data_dir, "search_term")))
+
+
+def sessions_during_admin_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    timed = _timed(spark, data_dir, "ip", "section")
+    return B.sessions_during_bursts(SS.visitor_sessions(timed), B.admin_bursts(timed))
