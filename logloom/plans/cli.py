@@ -46,8 +46,8 @@ def main(argv: list[str] | None = None) -> None:
         rejected.show(truncate=False)
     elif args.command == "ingest":
         mode = "overwrite" if args.replace else "errorifexists"
-        written = I.run_batch_ingest(spark, read_access_log(spark, args.data), args.out, mode=mode)
-        written.groupBy("status").count().show(truncate=False)
+        I.run_batch_ingest(spark, read_access_log(spark, args.data), args.out, mode=mode)
+        I.ingest_status_counts(spark, args.out).show(truncate=False)
     else:
         getattr(Q, args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)
 

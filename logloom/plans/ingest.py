@@ -55,11 +55,24 @@ def run_batch_ingest(
 
     The request table also carries the ``extra`` line fields (request time,
     status code, bytes, referrer, agent by default), so the traffic metrics
-    can run from it without parsing or de-duplicating the raw log again."""
+    can run from it without parsing or de-duplicating the raw log again.  The
+    number of kept lines by status is stored too, see ``ingest_status_counts``."""
     kind = F.when(F.col("status") == STATUS_OK, "requests").otherwise("quarantine")
     kept = _kept_with_rejects(access_log, *extra).withColumn("kind", kind)
     kept.write.mode(mode).partitionBy("kind").parquet(path)
-    return spark.read.schema(kept.schema).parquet(path)
+    written = spark.read.schema(kept.schema).parquet(path)
+    written.groupBy("status").agg(F.count(F.lit(1)).alias("n_lines")).write.mode(mode).parquet(_status_counts_path(path))
+    return written
+
+
+def _status_counts_path(path: str) -> str:
+    """Readers of the tables skip names that start with an underscore."""
+    return f"{path.rstrip('/')}/_status_counts"
+
+
+def ingest_status_counts(spark: SparkSession, path: str) -> DataFrame:
+    """(status, n_lines) of the kept lines of the batch ingestion at ``path``."""
+    return spark.read.schema("status string, n_lines long").parquet(_status_counts_path(path))
 
 
 PSEUDONYMIZED_COLUMNS = ("log_file", "line_no", "requested_at", "visitor", "url", "section")

@@ -19,6 +19,7 @@ from logloom.plans.ingest import (
     export_pseudonymized,
     export_requests_by_day,
     pseudonym_of,
+    ingest_status_counts,
     run_batch_ingest,
 )
 from logloom.streaming import jobs as S
@@ -33,6 +34,7 @@ def test_batch_ingest_writes_table_and_quarantine(spark, sf001_log, scratch_dir)
     counts = {r[0]: r[1] for r in run_batch_ingest(spark, sf001_log, path).groupBy("status").count().collect()}
     with pytest.raises(Exception):
         run_batch_ingest(spark, sf001_log, path)
+    assert dict(map(tuple, ingest_status_counts(spark, path).collect())) == counts
     run_batch_ingest(spark, sf001_log, path, mode="overwrite")
     stored = spark.read.parquet(f"{path}/kind=requests")
     assert stored.count() == counts["ok"]
