@@ -23,18 +23,23 @@ from logloom.llm.stored import stored
 #: What a word costs for each step down to a shorter n-gram.
 BACKOFF = 0.4
 #: Words in a block of documents, which a single longer text exceeds.
-BLOCK = 1_000_000
+BLOCK = 500_000
 #: N-grams, repeats included, that one partition of the counts is made for.
 PARTITION = 4_000_000
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, their highest bytes first, which compress well if small."""
-    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers in as few bytes each as the largest needs, its number
+    first, then all highest bytes, which compress well, and so on."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
+    width = data[0]
+    found = np.zeros(((len(data) - 1) // width, 8), np.uint8)
+    found[:, 8 - width :] = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1).T
+    return found.view(">u8").ravel().astype(np.uint64)
 
 
 def joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
