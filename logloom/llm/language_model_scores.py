@@ -70,15 +70,17 @@ def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def block(held: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row: the documents' ids and sizes, their different words, and which
-    of these stands at each place."""
+    """One row: the documents' ids and sizes, their different words, frequent
+    ones first, and which of these stands at each place."""
     doc_ids, sizes, words = zip(*held)
-    vocabulary, codes = np.unique(np.concatenate(words), return_inverse=True)
+    vocabulary, which, counts = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    order = np.argsort(-counts)
+    codes = np.argsort(order)[which]
     ids = pa.concat_arrays(doc_ids)
     row = {
         "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
         "sizes": pa.array([packed(np.concatenate(sizes))]),
-        "vocabulary": pa.array([packed(np.diff(vocabulary, prepend=np.uint64(0)))]),
+        "vocabulary": pa.array([packed(vocabulary[order])]),
         "codes": pa.array([packed(codes)]),
         "n_words": pa.array([len(codes)]),
     }
@@ -90,7 +92,7 @@ class Grams:
 
     def __init__(self, row: dict[str, bytes], order: int):
         self.sizes = unpacked(row["sizes"]).astype(np.int64)
-        words = np.cumsum(unpacked(row["vocabulary"]), dtype=np.uint64)[unpacked(row["codes"]).astype(np.int64)]
+        words = unpacked(row["vocabulary"])[unpacked(row["codes"]).astype(np.int64)]
         place = np.arange(len(words)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         #: Where n-grams of one word, two words and so on end.
         self.ends, found, grams = [np.arange(len(words))], [words], words
