@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.fields import file_hour_of
 from logloom.functions.tokens import PARSED_LINES_SQL, SECTIONS
 from logloom.operators.parse import STATUS_OK, _with_request_fields, parse_access_log
 from logloom.sources.reports import (
@@ -96,10 +97,10 @@ def _pair(report, key) -> F.Column:
     return F.struct(report.alias("report"), key.alias("key"))
 
 
-def report_pairs(parsed: DataFrame, reports: tuple[str, ...]) -> DataFrame:
+def report_pairs(parsed: DataFrame, reports: tuple[str, ...], *carried: str) -> DataFrame:
     """(report, key) for every contribution of every parsed line: one pair per
     wanted report an accepted line belongs to, and ('rejected', status) for
-    each rejected line."""
+    each rejected line.  The line's ``carried`` columns come along."""
     ok = F.col("status") == STATUS_OK
     wanted = set(reports)
     candidates = [F.when(~ok, _pair(F.lit(REJECTED), F.col("status")))]
@@ -113,7 +114,7 @@ def report_pairs(parsed: DataFrame, reports: tuple[str, ...]) -> DataFrame:
         in_wanted = F.col("section").isin(*sections)
         candidates.append(F.when(ok & in_wanted, _pair(F.col("section"), F.col("ip"))))
     pairs = F.filter(F.array(*candidates), lambda p: p.isNotNull())
-    return _with_request_fields(parsed).select(F.inline(pairs))
+    return _with_request_fields(parsed).select(*carried, F.inline(pairs))
 
 
 def tally(lines: DataFrame, reports: tuple[str, ...]) -> DataFrame:
@@ -139,6 +140,26 @@ def report_suite(lines: DataFrame) -> DataFrame:
     return with_bounces(tallied.where(F.col("report") != REJECTED))
 
 
+def report_restatements(access_log: DataFrame, grace_minutes: int = 60) -> DataFrame:
+    """(report, key, published_hits, final_hits) where the fourteen reports give
+    another number once late files and copies are in than from the rows that
+    arrived within ``grace_minutes`` after their file's hour.
+
+    Numbers are 0 where a report has no such key.  Rows of files whose name
+    tells no hour are never late.  Both numbers come from one pass."""
+    due = F.unix_micros(file_hour_of("log_file")) + (60 + grace_minutes) * 60_000_000
+    in_time = F.coalesce(F.unix_micros("arrived_at") <= due, F.lit(True))
+    parsed = parse_access_log(access_log.select("line", in_time.alias("in_time")))
+    pairs = report_pairs(parsed, SUITE_REPORTS, "in_time").where(F.col("report") != REJECTED)
+    hits = pairs.groupBy("report", "key").agg(
+        F.count_if("in_time").cast("bigint").alias("published_hits"), F.count(F.lit(1)).alias("final_hits")
+    )
+    changed = hits.where("published_hits <> final_hits")
+    once = [(F.col(c) == 1).cast("bigint").alias(c) for c in ("published_hits", "final_hits")]
+    bounces = changed.where(F.col("report") == "visitors").select(F.lit("bounce").alias("report"), "key", *once)
+    return changed.unionByName(bounces.where("published_hits <> final_hits"))
+
+
 def report_frame(tallied: DataFrame, job: str) -> DataFrame:
     """The rows of one job's report, with the job's own column names, from
     an aggregated (report, key, hits) table."""
@@ -261,3 +282,28 @@ SELECT * FROM counted
 UNION ALL SELECT 'bounce', key, hits FROM counted WHERE report = 'visitors' AND hits = 1
 """
 )
+
+# DuckDB: the same reports over the rows that were in time and over all rows.
+REPORT_RESTATEMENTS_SQL = (
+    "WITH "
+    + PARSED_LINES_SQL
+    + """,
+timely AS (
+  SELECT *, coalesce(epoch_us(arrived_at) <= epoch_us(
+    try_strptime(regexp_extract(log_file, 'access-([0-9]{10})[.]log', 1) || ' +0000', '%Y%m%d%H %z')) + 7200000000, true) AS ok
+  FROM accepted
+),
+pairs AS (
+  SELECT 'visitors' AS report, ip AS key, ok FROM timely
+  UNION ALL SELECT 'search', search_term, ok FROM timely WHERE search_term IS NOT NULL
+  UNION ALL SELECT 'forum', forum_id, ok FROM timely WHERE forum_id IS NOT NULL
+  UNION ALL SELECT 'space', space_uid, ok FROM timely WHERE space_uid IS NOT NULL
+  UNION ALL SELECT section, ip, ok FROM timely WHERE section IS NOT NULL
+),
+counted AS (SELECT report, key, count_if(ok) AS published_hits, count(*) AS final_hits FROM pairs GROUP BY report, key)
+SELECT * FROM (
+  SELECT * FROM counted
+  UNION ALL SELECT 'bounce', key, CAST(published_hits = 1 AS BIGINT), CAST(final_hits = 1 AS BIGINT) FROM counted WHERE report = 'visitors'
+) WHERE published_hits <> final_hits
+"""
+)

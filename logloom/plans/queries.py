@@ -166,6 +166,11 @@ def report_suite_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return long
 
 
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers of the fourteen reports that late deliveries changed."""
+    return J.report_restatements(read_access_log(spark, data_dir))
+
+
 def _written_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return R.numbered_report(read_report_lines(spark, *paths), "file", "block", "row", within=("report",), into="line_no")
 
