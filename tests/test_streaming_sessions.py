@@ -27,7 +27,7 @@ def log_of(spark, requests):
 
 
 def minutes(*times):
-    return tuple((t.replace(tzinfo=dt.timezone.utc) - START).total_seconds() / 60 for t in times)
+    return tuple((t.astimezone(dt.timezone.utc) - START).total_seconds() / 60 for t in times)
 
 
 def test_sessions_are_emitted_once_when_they_are_over(spark, scratch_dir):
