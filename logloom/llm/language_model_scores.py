@@ -4,8 +4,8 @@ Documents are exploded into n-grams, counted in tables that are partitioned by
 the n-gram's hash, joined to those counts and summed per document.  Rows of
 these tables hold many n-grams each: a block of documents names every n-gram
 once, in the order of the hashes, so that a partition's answer is a plain list
-of counts in that order.  This moves about a tenth of the bytes of a row for
-every word.
+of counts in that order.  This moves far fewer bytes than a row for every word
+would.
 """
 
 from __future__ import annotations
