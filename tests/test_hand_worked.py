@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from logloom.plans import queries as Q
+from tests.fixtures import line
 
 UTC = dt.timezone.utc
 FILE = "web01/access-2024030117.log"
@@ -54,6 +55,17 @@ EXPECTED = {
     },
     "log_file_completeness": {(FILE, 7, 2, 6, 7, 1, 1)},
     "late_file_arrivals": {(FILE, at(17), at(19, 30), 90.0)},
+    "section_day_cube": {
+        (FIRST, None, False, False, 3), (SECOND, None, False, False, 1), (SECOND, "admin", False, False, 2),
+        (None, None, True, False, 4), (None, "admin", True, False, 2),
+        (FIRST, None, False, True, 3), (SECOND, None, False, True, 3), (None, None, True, True, 6),
+    },
+    "status_code_by_section": {(None, "200", 3), (None, "404", 1), ("admin", "200", 2)},
+    "daily_search_volume": {(FIRST, 1, 1, 1)},
+    "approx_daily_unique_visitors": {(FIRST, 2, 3), (SECOND, 3, 3)},
+    "approx_bytes_quantiles_by_section": {
+        (None, 0.5, 10), (None, 0.95, 100), (None, 0.99, 100), ("admin", 0.5, 5), ("admin", 0.95, 5), ("admin", 0.99, 5),
+    },
     # These count every delivered row, the copy of line 1 included.
     "search_term_visitors": {("x", 1, 1)},
     "top_search_terms": {(1, "x", 1)},
@@ -87,3 +99,14 @@ def test_query_gives_the_expected_rows(spark, data_dir, name):
 
     found = [tuple(map(plain, row)) for row in getattr(Q, name)(spark, data_dir).collect()]
     assert len(found) == len(EXPECTED[name]) and set(found) == EXPECTED[name]
+
+
+def test_profiles_and_blogs_name_their_owner(spark, tmp_path):
+    urls = [(ONE, "/space-uid-61.html"), (ONE, "/space-uid-61.html"), (TWO, "/space-uid-99.html"), (ONE, "/blog-61-1.html"), (TWO, "/blog-61-2.html")]
+    log = spark.createDataFrame([(FILE, k, at(19), line(ip, url)) for k, (ip, url) in enumerate(urls, 1)], "log_file string, line_no bigint, arrived_at timestamp, line string")
+    log.write.parquet(f"{tmp_path}/access_log.parquet")
+    members = spark.createDataFrame([(61, " Ann ", "vip")], "uid bigint, username string, member_group string")
+    members.write.parquet(f"{tmp_path}/members.parquet")
+    profiles = Q.profile_hits_with_members(spark, str(tmp_path)).collect()
+    assert set(map(tuple, profiles)) == {("61", 2, 61, " Ann ", "vip"), ("99", 1, None, None, None)}
+    assert list(map(tuple, Q.personal_blog_owner_hits(spark, str(tmp_path)).collect())) == [("61", 2, 2, " Ann ")]
