@@ -77,14 +77,17 @@ def _in_sessions(bucketed: DataFrame, gap_seconds: int, **aggregates: Column) ->
     )
 
 
-def visitor_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """(ip, session_start, session_end, hits, sections) per session."""
+def visitor_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, section_set: bool = False) -> DataFrame:
+    """(ip, session_start, session_end, hits, sections) per session, and with
+    ``section_set`` which sections these are, a bit for each, so that sessions
+    can be merged later."""
     bit = F.when(F.col("section").isNotNull(), F.call_function("shiftleft", F.lit(1), _section_code(F.col("section"))))
     bucketed = _bucketed(timed, gap_seconds, bit=F.coalesce(bit, F.lit(0)))
     return _in_sessions(bucketed, gap_seconds, mask=F.bit_or("bit")).groupBy("ip", "session_start").agg(
         F.max("end").alias("session_end"),
         F.sum("hits").cast("bigint").alias("hits"),
         F.bit_count(F.bit_or("mask")).cast("bigint").alias("sections"),
+        *([F.bit_or("mask").alias("section_set")] if section_set else []),
     )
 
 

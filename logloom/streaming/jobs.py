@@ -237,9 +237,9 @@ def stream_visitor_sessions(
     stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Stores each micro-batch's new positions, then folds its timed
-    requests into the session tables (see ``logloom.streaming.sessions``):
-    only sessions within the gap of a new request are rebuilt, so a late row
-    that bridges or splits sessions is reflected exactly and a busy address
+    requests into the session table (see ``logloom.streaming.sessions``):
+    a batch's own sessions are merged with the stored ones, so a late row
+    that bridges sessions is reflected exactly and a busy address
     does not make every batch re-read its whole history."""
     spark = stream.sparkSession
 

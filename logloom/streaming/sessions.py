@@ -1,20 +1,19 @@
 """Exact visitor sessions maintained batch by batch, late rows included.
 
-A new request at time t can only change sessions of its ip that come within
-the session gap of t.  Each batch therefore
-
-1. appends its new requests to a *timeline* dataset partitioned by (UTC day,
-   batch);
-2. finds the stored sessions a new request can touch (an equi-join on ip and
-   day, then the gap condition), and merges them with the new requests into
-   *affected intervals* per ip;
-3. reads the timeline rows of those intervals only (the days they span are a
-   partition filter), re-sessionises them, and writes the resulting sessions
-   plus a tombstone for every replaced session that no longer exists.
-
-Rows outside an affected interval are more than the gap away from it, so
-sessions there are unchanged.  The current sessions are the newest record
-of every (ip, session_start) that is not a tombstone.
+New requests never split a session; they start one, extend one or join several.
+So each batch
+
+1. builds the sessions of its own new requests;
+2. merges them with the stored sessions of the same ips wherever the two come
+   within the session gap of each other;
+3. writes the sessions that changed, plus a tombstone for every stored session
+   that became part of an earlier one.
+
+Only sessions are merged, never single requests, so an address that makes a
+tenth of all requests is a short list here.  A stored session keeps the set of
+its sections, so that merged sessions count each section once.  The current
+sessions are the newest record of every (ip, session_start) that is not a
+tombstone.
 """
 
 from __future__ import annotations
@@ -27,111 +26,66 @@ from pyspark.sql import functions as F
 from logloom.operators.sessions import SESSION_GAP_SECONDS, visitor_sessions
 from logloom.plans.ingest import _overwrite_partitions, read_stored
 
-_MICROS_PER_DAY = 86_400_000_000
 SESSIONS_SCHEMA = (
-    "ip string, session_start timestamp, session_end timestamp, hits bigint, sections bigint, deleted boolean, batch int"
+    "ip string, session_start timestamp, session_end timestamp, hits bigint, sections bigint, section_set int, deleted boolean, batch int"
 )
-TIMELINE_SCHEMA = "ip string, log_file string, line_no bigint, request_time timestamp, section string, day date, batch int"
 SESSION_COLUMNS = ("ip", "session_start", "session_end", "hits", "sections")
 
 
-def _utc_day(ts: F.Column) -> F.Column:
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
-
-
-def _shift(ts: F.Column, micros: int) -> F.Column:
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros))
-
-
 @dataclass
 class SessionStore:
-    """Timeline and session tables under ``root``."""
+    """The session table under ``root``."""
 
     spark: SparkSession
     root: str
     gap_seconds: int = SESSION_GAP_SECONDS
 
-    @property
-    def timeline_path(self) -> str:
-        return f"{self.root}/timeline"
-
     @property
     def sessions_path(self) -> str:
         return f"{self.root}/sessions"
 
-    def current(self, below: int | None = None, ips: DataFrame | None = None) -> DataFrame:
-        """Live sessions written by batches numbered below ``below``, of the
-        ips in ``ips`` when given."""
+    def _live(self, below: int | None = None, ips: DataFrame | None = None) -> DataFrame:
         rows = read_stored(self.spark, self.sessions_path, SESSIONS_SCHEMA)
         if below is not None:
             rows = rows.where(F.col("batch") < below)
         if ips is not None:
             rows = rows.join(ips, "ip", "left_semi")
-        newest = Window.partitionBy("ip", "session_start").orderBy(F.col("batch").desc())
-        latest = rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
-        return latest.where(~F.col("deleted")).select(*SESSION_COLUMNS)
+        newest = [F.max_by(c, "batch").alias(c) for c in ("session_end", "hits", "sections", "section_set", "deleted")]
+        return rows.groupBy("ip", "session_start").agg(*newest).where(~F.col("deleted")).drop("deleted")
+
+    def current(self, below: int | None = None, ips: DataFrame | None = None) -> DataFrame:
+        """Live sessions written by batches numbered below ``below``, of the
+        ips in ``ips`` when given."""
+        return self._live(below, ips).select(*SESSION_COLUMNS)
 
     def apply(self, new_rows: DataFrame, batch: int) -> None:
         """Fold one batch of new timed requests (ip, log_file, line_no,
         request_time, section; each position once) into the sessions."""
-        gap = self.gap_seconds * 1_000_000
-        t = F.col("request_time")
-        fresh = new_rows.select("ip", "log_file", "line_no", "request_time", "section").withColumn("day", _utc_day(t))
-        _overwrite_partitions(fresh.withColumn("batch", F.lit(batch)), self.timeline_path, "day", "batch")
-
-        points = fresh.select("ip", t.alias("lo"), t.alias("hi"))
-        live = self.current(below=batch, ips=fresh.select("ip").distinct())
-        near = fresh.select(
-            "ip",
-            "request_time",
-            F.explode(F.array_distinct(F.array(_utc_day(_shift(t, -gap)), _utc_day(_shift(t, gap))))).alias("day"),
+        fresh = visitor_sessions(new_rows, self.gap_seconds, section_set=True)
+        stored = self._live(below=batch, ips=new_rows.select("ip").distinct())
+        parts = fresh.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
+
+        by_ip = Window.partitionBy("ip").orderBy("session_start", "session_end")
+        reach = F.max(F.unix_micros("session_end")).over(by_ip.rowsBetween(Window.unboundedPreceding, -1))
+        apart = reach.isNull() | (F.unix_micros("session_start") - reach > F.lit(self.gap_seconds * 1_000_000))
+        merged_start = F.max(F.when(F.col("apart"), F.col("session_start"))).over(
+            by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        spans = live.select(
-            "ip",
-            "session_start",
-            "session_end",
-            F.explode(
-                F.sequence(_utc_day(_shift(F.col("session_start"), -gap)), _utc_day(_shift(F.col("session_end"), gap)))
-            ).alias("day"),
-        )
-        touching = (
-            spans.join(near, ["ip", "day"])
-            .where(
-                (F.unix_micros("request_time") >= F.unix_micros("session_start") - F.lit(gap))
-                & (F.unix_micros("request_time") <= F.unix_micros("session_end") + F.lit(gap))
+        parts = parts.withColumn("apart", apart).withColumn("merged_start", merged_start)
+
+        changed = (
+            parts.groupBy("ip", F.col("merged_start").alias("session_start"))
+            .agg(
+                F.max("session_end").alias("session_end"),
+                F.sum("hits").alias("hits"),
+                F.bit_or("section_set").alias("section_set"),
+                F.bool_and("stored").alias("unchanged"),
             )
-            .select("ip", "session_start", "session_end")
-            .distinct()
-        )
-        points = points.unionByName(
-            touching.select("ip", F.col("session_start").alias("lo"), F.col("session_end").alias("hi"))
-        )
-
-        by_ip = Window.partitionBy("ip").orderBy("lo", "hi")
-        reach = F.max(F.unix_micros("hi")).over(by_ip.rowsBetween(Window.unboundedPreceding, -1))
-        starts = reach.isNull() | (F.unix_micros("lo") - reach > F.lit(gap))
-        grouped = points.withColumn("_start", starts.cast("int")).withColumn(
-            "_group", F.sum("_start").over(by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-        intervals = grouped.groupBy("ip", "_group").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        intervals = intervals.withColumn("day", F.explode(F.sequence(_utc_day(F.col("lo")), _utc_day(F.col("hi")))))
-        intervals = intervals.persist()
-        days = [r[0] for r in intervals.select("day").distinct().collect()]
-
-        timeline = read_stored(self.spark, self.timeline_path, TIMELINE_SCHEMA).where(
-            F.col("day").isin(days) & (F.col("batch") <= batch)
-        )
-        rows = timeline.join(intervals, ["ip", "day"]).where(F.col("request_time").between(F.col("lo"), F.col("hi")))
-        rebuilt = visitor_sessions(rows.select("ip", "log_file", "line_no", "request_time", "section"), self.gap_seconds)
-        out = rebuilt.select(*SESSION_COLUMNS, F.lit(False).alias("deleted"))
-        gone = touching.join(rebuilt, ["ip", "session_start"], "left_anti").select(
-            "ip",
-            "session_start",
-            F.lit(None).cast("timestamp").alias("session_end"),
-            F.lit(None).cast("bigint").alias("hits"),
-            F.lit(None).cast("bigint").alias("sections"),
-            F.lit(True).alias("deleted"),
+            .where(~F.col("unchanged"))
+            .withColumns({"sections": F.bit_count("section_set").cast("bigint"), "deleted": F.lit(False)})
+            .drop("unchanged")
         )
-        out = out.unionByName(gone)
+        gone = parts.where(F.col("stored") & (F.col("session_start") > F.col("merged_start")))
+        gone = gone.select("ip", "session_start", F.lit(True).alias("deleted"))
+        out = changed.unionByName(gone, allowMissingColumns=True)
         _overwrite_partitions(out.withColumn("batch", F.lit(batch)), self.sessions_path, "batch")
-        intervals.unpersist()

@@ -116,6 +116,24 @@ def test_admin_alert_counts_late_rows_once(spark, scratch_dir):
     assert len(raised) == 1 and raised[0]["hits_when_raised"] == 22
 
 
+def test_session_store_keeps_sessions_and_not_their_requests(spark, scratch_dir):
+    import datetime as dt
+
+    from logloom.streaming.sessions import SessionStore
+
+    noon = dt.datetime(2024, 3, 5, 12, tzinfo=dt.timezone.utc)
+    store = SessionStore(spark, scratch_dir)
+    # A made-up busy address: 50 requests in one minute, 3 an hour later, then a late one between.
+    batches = [[(k, "admin") for k in range(50)], [(3600 + k, "share") for k in range(3)], [(1800, "admin")]]
+    for batch, requests in enumerate(batches, 1):
+        rows = [("10.0.0.1", f"file{batch}", k, noon + dt.timedelta(seconds=t), section) for k, (t, section) in enumerate(requests)]
+        store.apply(spark.createDataFrame(rows, "ip string, log_file string, line_no long, request_time timestamp, section string"), batch)
+    found = [(r.session_start.timestamp(), r.session_end.timestamp(), r.hits, r.sections) for r in store.current().collect()]
+    assert found == [(noon.timestamp(), noon.timestamp() + 3602, 54, 2)]
+    stored = spark.read.option("recursiveFileLookup", True).parquet(scratch_dir)
+    assert stored.count() == 4  # a session for each batch, and that the second is gone
+
+
 def test_session_store_matches_full_recount_after_every_batch(spark, scratch_dir):
     # Made-up requests for a few addresses, delivered in shuffled batches so
     # late rows bridge, extend and split sessions already stored.
