@@ -112,6 +112,20 @@ def test_segments_cover_each_ip_once_with_valid_labels(spark):
     assert (segs.hits > 0).all()
 
 
+def test_pagerank_with_links_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("logloom.operators.graph.TASK_LINKS", 2)
+    # Made-up pages that mostly lead to /out, which leads nowhere.
+    edges = [("/a", "/b", 1), ("/b", "/c", 1), ("/c", "/a", 1), ("/a", "/out", 9), ("/b", "/out", 9), ("/d", "/a", 2)]
+    got = {r[0]: r[1] for r in pagerank(spark.createDataFrame(edges, "src string, dst string, weight long")).collect()}
+    sent = {page: sum(w for u, _, w in edges if u == page) for page in got}
+    want = dict.fromkeys(got, 1 / 5)
+    for _ in range(200):
+        alike = 0.15 / 5 + 0.85 * want["/out"] / 5
+        want = {v: alike + 0.85 * sum(want[u] * w / sent[u] for u, t, w in edges if t == v) for v in want}
+    assert got.keys() == {"/a", "/b", "/c", "/d", "/out"}
+    assert all(abs(got[page] - want[page]) < 1e-9 for page in want)
+
+
 def test_pagerank_reports_that_it_has_not_converged(spark):
     import pytest
 
