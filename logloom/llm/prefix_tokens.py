@@ -10,8 +10,11 @@ what is left of one after a cut, without encoding anything again.
 
 from __future__ import annotations
 
+import operator
+import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -24,19 +27,23 @@ from tokenizers import Tokenizer
 
 from logloom.llm.packing import PATTERN, byte_level_encoding
 
+#: How ``PATTERN`` splits texts that are ASCII throughout.
+ASCII_PATTERN = r""" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 #: Counts of words that a task remembers; it starts afresh beyond.
 REMEMBERED = 1 << 23
-#: Characters whose counts are handed over together.
-CHARACTERS = 4_000_000
+#: Characters whose counts are worked out and handed over together.
+CHARACTERS = 2_000_000
 
 
 def piece_counts(encoding: tiktoken.Encoding) -> Callable[[bytes], list[int]]:
     """A function that counts the tokens of every prefix (in bytes, the empty
-    one first) of a piece that merges never cross."""
+    one first) of a piece that merges never cross.  What a piece has in common
+    with the one before it is not worked out again."""
     ranks = {t: encoding.encode_single_token(t) for t in encoding.token_byte_values()}
     never = len(ranks) + 1
-    #: Tokens that each opening of a token ends in, the longest first.
-    endings: dict[bytes, list[bytes]] = {t[:n]: [] for t in ranks for n in range(1, len(t) + 1)}
+    #: Tokens that each opening of a token ends in, the longest first, with
+    #: their lengths and the tokens known to stay apart from them or not.
+    endings: dict[bytes, list[tuple[int, bytes, dict[bytes, bool]]]] = {t[:n]: [] for t in ranks for n in range(1, len(t) + 1)}
 
     def apart(left: bytes, right: bytes, before: int = never) -> bool:
         """Whether no merge of a rank below ``before`` joins the end of one
@@ -61,29 +68,40 @@ def piece_counts(encoding: tiktoken.Encoding) -> Callable[[bytes], list[int]]:
                 return stood + [(p, min(until, rank)) for p, until in side(parts[end], end)]
         return stood
 
-    known: dict[tuple[bytes, bytes], bool] = {}
+    known: dict[bytes, dict[bytes, bool]] = {t: {} for t in ranks}
+    #: For every prefix of the latest piece its tokens, the last of them, and
+    #: where the opening of a token that it ends in starts.
+    latest, found, last, starts = b"", [0], [b""], [0]
 
     def counts(piece: bytes) -> list[int]:
-        found, last, start = [0], [b""], 0
-        for end in range(1, len(piece) + 1):
+        nonlocal latest
+        common = 0
+        for a, b in zip(latest, piece):
+            if a != b:
+                break
+            common += 1
+        del found[common + 1 :], last[common + 1 :], starts[common + 1 :]
+        latest, start = piece, starts[-1]
+        for end in range(common + 1, len(piece) + 1):
             while (opening := piece[start:end]) not in endings:
                 start += 1
             tokens = endings[opening]
             if not tokens:
-                tokens += [t for k in range(len(opening)) if (t := opening[k:]) in ranks]
-            for token in tokens:
-                before = end - len(token)
+                tokens += [(len(t), t, known[t]) for k in range(len(opening)) if (t := opening[k:]) in ranks]
+            for length, token, fitting in tokens:
+                before = end - length
                 if not before:
                     break
-                pair = last[before], token
-                fits = known.get(pair)
+                left = last[before]
+                fits = fitting.get(left)
                 if fits is None:
-                    fits = known[pair] = apart(*pair)
+                    fits = fitting[left] = apart(left, token)
                 if fits:
                     break
             found.append(found[before] + 1)
             last.append(token)
-        return found
+            starts.append(start)
+        return found[:]
 
     return counts
 
@@ -94,6 +112,7 @@ class PrefixCounter:
 
     def __init__(self, tokenizer: str) -> None:
         encoding = byte_level_encoding(tokenizer)
+        self.ascii_split = re.compile(ASCII_PATTERN, re.ASCII).findall
         self.fast_split = regex.compile(PATTERN).findall
         self.own_split = Tokenizer.from_file(tokenizer).pre_tokenizer.pre_tokenize_str
         self.blanks = regex.compile(r"\s{2,}").finditer
@@ -102,68 +121,80 @@ class PrefixCounter:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.counts, self.spans, self.used = np.zeros(1 << 16, np.int32), np.zeros((1 << 12, 2), np.int64), 0
+        self.steps: dict[str, bytes] = {}
+        self.used = 0
 
     def split(self, text: str) -> list[str]:
         """Pieces of a text.  Which characters are letters differs between
         versions of Unicode, so texts with newer ones are left to the
         tokenizer's own code."""
-        if text.isascii() or not any(unicodedata.ucd_3_2_0.category(c) == "Cn" for c in set(text)):
+        if text.isascii():
+            return self.ascii_split(text)
+        if not any(unicodedata.ucd_3_2_0.category(c) == "Cn" for c in set(text)):
             return self.fast_split(text)
         return [text[a:b] for _, (a, b) in self.own_split(text)]
 
-    def of_piece(self, piece: str) -> np.ndarray:
-        """Counts after each character of a piece."""
-        data = piece.encode("utf-8", "replace")
-        found = self.of_bytes(data)
-        if piece[0] == "'" and piece[1:].isalpha():
-            # Cut off, a contraction is an apostrophe and a word.
-            found[1:-1] = [1 + n for n in self.of_bytes(data[1:-1])]
-        if len(data) > len(piece):
-            found = [0, *(found[k] for k in range(1, len(data)) if data[k] & 0xC0 != 0x80), found[-1]]
-        return np.array(found[1:], np.int32)
-
-    def learn(self, piece: str) -> int:
-        new, k = self.of_piece(piece), len(self.place)
-        while self.used + len(new) > len(self.counts):
-            self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
-        if k == len(self.spans):
-            self.spans = np.concatenate([self.spans, np.zeros_like(self.spans)])
-        self.counts[self.used : self.used + len(new)] = new
-        self.spans[k] = self.used, len(new)
-        self.used += len(new)
-        self.place[piece] = k
-        return k
-
-    def of_plain(self, text: str) -> np.ndarray:
-        """Counts of all prefixes of a text in which no string is special."""
-        pieces = self.split(text)
-        if not pieces:
-            return np.zeros(1, np.int32)
+    def steps_of(self, piece: str) -> bytes:
+        """By how much the count changes with each character of a piece, as
+        16-bit numbers.  (No step is larger than a token is long.)"""
+        steps = self.steps.get(piece)
+        if steps is None:
+            data = piece.encode("utf-8", "replace")
+            found = self.of_bytes(data)
+            if piece[0] == "'" and piece[1:].isalpha():
+                # Cut off, a contraction is an apostrophe and a word.
+                found[1:-1] = [1 + n for n in self.of_bytes(data[1:-1])]
+            if len(data) > len(piece):
+                found = [0, *(found[k] for k in range(1, len(data)) if data[k] & 0xC0 != 0x80), found[-1]]
+            steps = self.steps[piece] = array("h", map(operator.sub, found[1:], found)).tobytes()
+            self.used += len(piece)
+        return steps
+
+    def learn(self, pieces: Iterable[list[str]]) -> None:
+        """Work out the pieces not met before, in order, so that each starts
+        like the one before it."""
         if self.used > REMEMBERED:
             self.forget()
-        place = self.place
-        which = [place[p] if p in place else self.learn(p) for p in pieces]
-        start, length = self.spans[which].T
-        whole = self.counts[start + length - 1]
-        ends = np.cumsum(length)
-        within = np.arange(ends[-1]) + np.repeat(start - ends + length, length)
-        found = np.concatenate([[0], self.counts[within] + np.repeat(np.cumsum(whole) - whole, length)])
+        for piece in sorted(set().union(*pieces).difference(self.steps)):
+            self.steps_of(piece)
+
+    def of_plain(self, text: str, pieces: list[str]) -> np.ndarray:
+        """Counts of all prefixes of a text in which no string is special."""
+        steps = b"".join(map(self.steps.__getitem__, pieces))
+        found = np.zeros(len(text) + 1, np.int32)
+        np.cumsum(np.frombuffer(steps, np.int16), dtype=np.int32, out=found[1:])
         for run in self.blanks(text):
             # A cut within or after white space leaves it as one piece.
-            found[run.start() + 1 : run.end() + 1] = found[run.start()] + self.of_piece(run.group())
-        return found.astype(np.int32)
+            within = np.frombuffer(self.steps_of(run.group()), np.int16)
+            found[run.start() + 1 : run.end() + 1] = found[run.start()] + np.cumsum(within, dtype=np.int32)
+        return found
 
-    def of_text(self, text: str) -> np.ndarray:
-        """Tokens of ``text[:k]`` for every k from 0 to the text's length.  A
-        special token's string counts as that token once it is whole."""
-        parts, done, before = [], 0, 0
+    def stretches(self, text: str) -> list[tuple[str, int]]:
+        """What stands between special tokens, and how long it is.  Each stretch
+        goes on into the special token after it, up to its last character."""
+        found, done = [], 0
         for special in self.special.finditer(text):
-            found = self.of_plain(text[done : special.end() - 1]) + before
-            parts.append(found)
-            before, done = found[special.start() - done] + 1, special.end()
-        return np.concatenate([*parts, self.of_plain(text[done:]) + before])
+            found.append((text[done : special.end() - 1], special.start() - done))
+            done = special.end()
+        return [*found, (text[done:], len(text) - done)]
+
+    def of_texts(self, texts: list[str]) -> list[np.ndarray]:
+        """Tokens of ``text[:k]`` for every text and every k from 0 to its
+        length.  A special token's string counts as that token once it is
+        whole."""
+        cut = [[(stretch, length, self.split(stretch)) for stretch, length in self.stretches(text)] for text in texts]
+        self.learn(pieces for stretches in cut for _, _, pieces in stretches)
+        counts = []
+        for stretches in cut:
+            parts, before = [], 0
+            for stretch, length, pieces in stretches:
+                parts.append(self.of_plain(stretch, pieces) + before)
+                before = parts[-1][length] + 1
+            counts.append(np.concatenate(parts))
+        return counts
+
+    def of_text(self, text: str) -> np.ndarray:
+        return self.of_texts([text])[0]
 
 
 def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -180,21 +211,21 @@ def prefix_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PrefixCounter(tokenizer)
-        rows, held = [], 0
+        doc_ids, texts, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                text = text or ""
-                rows.append((doc_id, len(text.encode("utf-8", "replace")), counter.of_text(text)))
-                held += len(text)
+                doc_ids.append(doc_id)
+                texts.append(text or "")
+                held += len(texts[-1])
                 if held >= CHARACTERS:
-                    yield table(rows)
-                    rows, held = [], 0
-        if rows:
-            yield table(rows)
-
-    def table(rows: list) -> pd.DataFrame:
-        made = pd.DataFrame(rows, columns=["doc_id", "n_bytes", "prefix_tokens"])
-        return made.astype({"doc_id": "Int64"})
+                    yield table(counter, doc_ids, texts)
+                    doc_ids, texts, held = [], [], 0
+        if texts:
+            yield table(counter, doc_ids, texts)
+
+    def table(counter: PrefixCounter, doc_ids: list, texts: list[str]) -> pd.DataFrame:
+        n_bytes = [len(text.encode("utf-8", "replace")) for text in texts]
+        return pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "n_bytes": n_bytes, "prefix_tokens": counter.of_texts(texts)})
 
     return docs.select("doc_id", "text").mapInPandas(counted, "doc_id long, n_bytes long, prefix_tokens array<int>")
 

@@ -7,7 +7,8 @@ import random
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logloom.llm.prefix_tokens import PrefixCounter, characters_within, prefix_tokens, tokens_of
+from logloom.llm.packing import byte_level_encoding
+from logloom.llm.prefix_tokens import PrefixCounter, characters_within, piece_counts, prefix_tokens, tokens_of
 from logloom.llm.queries import tokenizer_file
 from tests.llm.rows import ODD_TEXTS, documents, odd_documents
 
@@ -34,6 +35,30 @@ def test_very_long_pieces():
         assert counter.of_text(text)[-1] == in_full(tokenizer, text)
 
 
+def test_a_common_opening_is_worked_out_once():
+    class Watched(bytes):
+        read = 0
+
+        def __getitem__(self, part):
+            Watched.read += 1
+            return super().__getitem__(part)
+
+    tokenizer, counts = Tokenizer.from_file(FILE), piece_counts(byte_level_encoding(FILE))
+    opening = "unbelievable" * 50
+    for ending, most in (("s", 10_000), ("ness", 20), ("", 20), ("ly", 20)):
+        Watched.read = 0
+        found = counts(Watched((opening + ending).encode()))
+        assert Watched.read <= most
+        assert found == [in_full(tokenizer, (opening + ending)[:k]) for k in range(len(opening + ending) + 1)]
+
+
+def test_texts_counted_together_count_as_alone():
+    tokenizer, rnd = Tokenizer.from_file(FILE), random.Random(4)
+    texts = ["".join(rnd.choice(BITS) for _ in range(rnd.randint(0, 12))) for _ in range(300)]
+    found = PrefixCounter(FILE).of_texts(texts)
+    assert [f.tolist() for f in found] == [[in_full(tokenizer, t[:k]) for k in range(len(t) + 1)] for t in texts]
+
+
 def test_a_full_memory_changes_nothing(monkeypatch):
     monkeypatch.setattr("logloom.llm.prefix_tokens.REMEMBERED", 3)
     counter = PrefixCounter(FILE)
