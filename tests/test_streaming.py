@@ -134,6 +134,31 @@ def test_session_store_keeps_sessions_and_not_their_requests(spark, scratch_dir)
     assert stored.count() == 4  # a session for each batch, and that the second is gone
 
 
+def test_session_store_works_out_a_batch_once(spark, scratch_dir):
+    import datetime as dt
+
+    from logloom.streaming.sessions import SessionStore
+
+    noon = dt.datetime(2024, 3, 5, 12, tzinfo=dt.timezone.utc)
+    schema = "ip string, log_file string, line_no long, request_time timestamp, section string"
+    store, read = SessionStore(spark, scratch_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    # Made-up requests of two days, then one that exactly reaches both sessions of the first
+    # day, one without an address, and none at all.
+    batches = [[("10.0.0.1", 0), ("10.0.0.1", 60), ("10.0.0.1", 1440), (None, 0)], [("10.0.0.1", 30), (None, 10)], []]
+    for batch, requests in enumerate(batches, 1):
+        rows = [(ip, f"file{batch}", k, noon + dt.timedelta(minutes=t), None) for k, (ip, t) in enumerate(requests)]
+        store.apply(spark.createDataFrame(rows, schema).mapInArrow(counted, schema), batch)
+    assert read.value == 6
+    found = {(r.ip, (r.session_start.timestamp() - noon.timestamp()) / 60, (r.session_end.timestamp() - noon.timestamp()) / 60, r.hits) for r in store.current().collect()}
+    assert found == {("10.0.0.1", 0, 60, 3), ("10.0.0.1", 1440, 1440, 1), (None, 0, 0, 1), (None, 10, 10, 1)}
+
+
 def test_session_store_matches_full_recount_after_every_batch(spark, scratch_dir):
     # Made-up requests for a few addresses, delivered in shuffled batches so
     # late rows bridge, extend and split sessions already stored.
