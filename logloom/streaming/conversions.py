@@ -55,20 +55,23 @@ def _conversions(spark: SparkSession, root: str) -> BatchTable:
 def stream_search_conversions(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """After every micro-batch, match anew the searches near its searches and
     threads.  Events are stored by day, and a batch reads only the days that
-    its own events can reach."""
+    its own events can reach, once; its own events are kept until it is done."""
     spark = stream.sparkSession
     path, found = f"{root}/events", _conversions(spark, root)
     day = F.floor(F.col("stretch") * WAIT_SECONDS / 86400).cast("int")
 
     def tally(new: DataFrame, batch: int) -> None:
-        _overwrite_partitions(search_events(new).withColumns({"day": day, "batch": F.lit(batch)}), path, "day", "batch")
-        stored = read_stored(spark, path, f"{EVENT}, day int, batch int").where(F.col("batch") <= batch)
-        touched = stored.where(F.col("batch") == batch).select("ip", "stretch", "day")
-        days = {d + k for (d,) in touched.select("day").distinct().collect() for k in (-1, 0, 1)}
+        fresh = search_events(new).withColumns({"day": day, "batch": F.lit(batch)}).persist()
+        _overwrite_partitions(fresh, path, "day", "batch")
+        days = {d + k for (d,) in fresh.select("day").distinct().collect() for k in (-1, 0, 1)}
         # A new thread matters to the stretch before it, a new search needs the one after it.
-        near = touched.select("ip", F.explode(F.array(*(F.col("stretch") + k for k in (-1, 0, 1)))).alias("stretch"))
-        events = stored.where(F.col("day").isin(*days)).join(near, ["ip", "stretch"], "left_semi")
+        near = fresh.select("ip", F.explode(F.array(*(F.col("stretch") + k for k in (-1, 0, 1)))).alias("stretch"))
+        stored = read_stored(spark, path, f"{EVENT}, day int, batch int").where((F.col("batch") < batch) & F.col("day").isin(*days))
+        stored = stored.join(near, ["ip", "stretch"], "left_semi").persist()
+        events = fresh.where("ip IS NOT NULL").unionByName(stored)
         found.write(search_conversions(events.drop("day", "batch")), batch)
+        stored.unpersist()
+        fresh.unpersist()
 
     return _tally_new(stream, root, checkpoint, tally, trigger)
 

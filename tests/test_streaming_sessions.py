@@ -64,6 +64,27 @@ def test_searches_are_matched_with_the_next_thread_in_time(spark, scratch_dir):
     assert found == {(1, "spark", "6", 0, 4), (3, "spark", "6", 3, 4)}
 
 
+def test_stored_events_are_read_once_for_each_batch(spark, scratch_dir, monkeypatch):
+    read, read_stored = spark.sparkContext.accumulator(0), CV.read_stored
+
+    def counted(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    monkeypatch.setattr(CV, "read_stored", lambda *args: (found := read_stored(*args)).mapInArrow(counted, found.schema))
+    log = log_of(spark, [
+        ("10.0.0.1", 4, SEARCH, 10),
+        ("10.0.0.1", 4, SEARCH, 20),
+        ("10.0.0.1", 6, THREAD.format(7), 30),  # serves both searches of earlier landings
+        ("10.0.0.2", 6, THREAD.format(8), 40),
+    ])
+    out = _land_and_run(spark, log, scratch_dir, CV.stream_search_conversions)
+    assert {(r.line_no, r.thread_id) for r in CV.matched_searches(spark, out).collect()} == {(1, "7"), (2, "7")}
+    stored = [r["count"] for r in spark.read.parquet(f"{out}/events").groupBy("batch").count().orderBy("batch").collect()]
+    assert len(stored) > 1 and read.value == sum(sum(stored[:k]) for k in range(1, len(stored) + 1))
+
+
 @pytest.mark.parametrize("start, read, columns, sql", [
     (CS.stream_closed_sessions, CS.closed_sessions, "ip session_start session_end hits", CS.CLOSED_SESSIONS_SQL),
     (CV.stream_search_conversions, CV.matched_searches, "log_file line_no ip search_term searched_at thread_id opened_at", CV.SEARCH_CONVERSIONS_SQL),
