@@ -65,16 +65,19 @@ class Batch:
         self.word_hashes, self.lang_hashes = (pd.util.hash_array(x.astype(object), categorize=False) for x in (names, self.lang_names))
 
     def ngrams(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For phrases of one word, two and so on: (words, where one ends, its
-        hash, how often it occurs) of each that is ``wanted`` by its hash and
-        has only wanted parts.  Phrases of different languages differ."""
+        """For phrases of one word, two and so on: (words, where one first ends,
+        its hash, how often it occurs) of each that is ``wanted`` by its hash and
+        has only wanted parts, in the order in which they first occur.  Phrases of
+        different languages differ."""
         size = len(self.codes)
         before, hashed = self.lang_at.astype(np.int64), self.lang_hashes[self.lang_at]
         ends = np.flatnonzero(self.is_word)
         for n in range(1, LONGEST + 1):
             last = self.codes[ends]
             context = ends if n == 1 else ends - 1
-            _, first, which, counts = np.unique(before[context] * size + last, return_index=True, return_inverse=True, return_counts=True)
+            # Numbers are dealt in order, so an n-gram occurs first where the highest so far rises.
+            which = pd.factorize(before[context] * size + last)[0]
+            first, counts = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)), np.bincount(which)
             hashes = mixed(hashed[context[first]], self.word_hashes[last[first]])
             keep = wanted(hashes)
             yield n, ends[first[keep]], hashes[keep], counts[keep]
@@ -195,7 +198,8 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
             total = np.bincount(batch.lang_at[batch.is_word], minlength=len(batch.lang_names))
             yield pd.DataFrame({"lang": batch.lang_names, "phrase": None, "words": 0, "hits": total})
             for n, ends, _, hits in batch.ngrams(wanted):
-                phrases = [b" ".join(batch.names[batch.codes[e - n + 1 : e + 1]]).decode() for e in ends]
+                words = (batch.names[batch.codes[ends - k]] for k in reversed(range(n)))
+                phrases = [b" ".join(phrase).decode() for phrase in zip(*words)]
                 if phrases:
                     yield pd.DataFrame({"lang": batch.lang_names[batch.lang_at[ends]], "phrase": phrases, "words": n, "hits": hits})
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from logloom.llm import phrases
@@ -71,6 +72,18 @@ def test_equals_a_plain_count(spark, monkeypatch):
     assert found_rows(docs.repartition(4), least=7, top=25) == want
 
 
+def test_ngrams_come_in_the_order_of_their_first_occurrence():
+    rows = pd.DataFrame({"text": ["a b c a c", None, "a b, a b"], "lang": ["en", "en", "de"]})
+    (batch,) = phrases.in_batches(iter([rows]))
+    found = [
+        (b" ".join(batch.names[batch.codes[end - n + 1 : end + 1]]).decode(), int(hits))
+        for n, ends, _, counts in batch.ngrams(lambda hashes: np.ones(len(hashes), bool))
+        for end, hits in zip(ends, counts)
+        if n == 2
+    ]
+    assert found == [("a b", 1), ("b c", 1), ("c a", 1), ("a c", 1), ("a b", 2)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     want = plain_count([(r.lang, r.text) for r in docs.collect()], 30, 2000)
